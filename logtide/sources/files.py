@@ -37,7 +37,8 @@ def select_archive_files(lines: DataFrame, root: str, path: str = "file_path") -
 
 
 def read_log_files(spark: SparkSession, folder: str, glob: str = "*.log",
-                   stream: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
+                   stream: bool = False, max_files_per_trigger: int | None = None,
+                   options: dict | None = None) -> DataFrame:
     """Every line of the files matching ``glob`` directly in ``folder``: file_path, file_modified, value.
 
     ``folder`` may itself be a glob such as ``/srv/weblogs/*`` to read every
@@ -49,6 +50,8 @@ def read_log_files(spark: SparkSession, folder: str, glob: str = "*.log",
         reader = spark.readStream.format("text").option("lineSep", "\n")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        for k, v in (options or {}).items():
+            reader = reader.option(k, v)
         df = reader.load(path)
     else:
         df = spark.read.format("text").option("lineSep", "\n").load(path)
