@@ -16,7 +16,10 @@ LENIENT_WHEN = (
     r"^(\d{1,2})/([A-Za-z]+)/(\d{4}):(\d{1,2}):(\d{1,2}):(\d{1,2})\s([+\-])(\d{2})(\d{2})$"
 )
 
-_MONTH_MAP = F.create_map(*[F.lit(x) for pair in MONTHS.items() for x in pair])
+
+
+def _month_map() -> Column:
+    return F.create_map(*[F.lit(x) for pair in MONTHS.items() for x in pair])
 
 
 def lenient_instant(when: Column) -> Column:
@@ -30,7 +33,7 @@ def lenient_instant(when: Column) -> Column:
         return F.regexp_extract(when, LENIENT_WHEN, i)
 
     shaped = when.rlike(LENIENT_WHEN)
-    month = F.try_element_at(_MONTH_MAP, F.lower(g(2)))
+    month = F.try_element_at(_month_map(), F.lower(g(2)))
     year = g(3).try_cast("int")
     off_h, off_m = g(8).try_cast("int"), g(9).try_cast("int")
     offset = F.when(g(7) == "-", -1).otherwise(1) * (off_h * 3600 + off_m * 60)

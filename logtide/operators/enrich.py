@@ -26,7 +26,7 @@ def enrich_parsed(parsed: DataFrame, index: GeoIndex, extra=()) -> DataFrame:
 def enrich_lines(lines: DataFrame, index: GeoIndex, line: str = "value", extra=(),
                  only_hits: bool = True, lenient_dates: bool = False) -> DataFrame:
     """Accepted lines of ``lines`` as enriched records; hits only by default."""
-    parsed = accepted(check_lines(lines, line, lenient_dates=lenient_dates))
+    parsed = accepted(check_lines(lines.select(line, *extra), line, lenient_dates=lenient_dates))
     enriched = enrich_parsed(parsed, index, extra)
     return keep_located(enriched) if only_hits else enriched
 

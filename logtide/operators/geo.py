@@ -26,6 +26,7 @@ from logtide.functions.ip import (
     IPV4_CIDR_SHAPE, IPV6_CIDR_SHAPE, cidr_address, cidr_length, hex_network_bounds,
     ipv4_block_size, ipv4_network_start, ipv4_to_long, ipv6_to_hex)
 from logtide.schemas import GEO_COLUMNS, GEO_POINT_COLUMNS, GEO_STRING_COLUMNS
+from logtide.sinks.tables import materialize
 
 BUCKET_BITS = 16
 # Networks above this count are not broadcast; ranges are at most twice as many.
@@ -127,6 +128,7 @@ def build_geo_index(networks: DataFrame, broadcast_limit: int = DEFAULT_BROADCAS
 
     Counting the networks is the size check for broadcasting (a Parquet count
     reads only footers). The IPv6 prefix lengths are collected: a bounded list.
+    The disjoint ranges are computed once and checkpointed.
     """
     size = networks.count()
     use_broadcast = size <= broadcast_limit
@@ -135,7 +137,8 @@ def build_geo_index(networks: DataFrame, broadcast_limit: int = DEFAULT_BROADCAS
     if with_ipv6:
         lengths = sorted((r[0] for r in v6.select("length").distinct().collect()), reverse=True)
     attributes = networks.select("network", *GEO_COLUMNS)
-    return GeoIndex(load_geo_ranges(networks), v6, lengths, attributes, use_broadcast)
+    ranges = materialize(load_geo_ranges(networks))
+    return GeoIndex(ranges, v6, lengths, attributes, use_broadcast)
 
 
 def _maybe_broadcast(df: DataFrame, flag: bool) -> DataFrame:

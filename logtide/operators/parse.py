@@ -54,10 +54,15 @@ def check_lines(df: DataFrame, line: str = "line", strict: bool = False,
     """Adds the ten log columns and ``error`` (null for an accepted line).
 
     The grammar's regex runs once per line: its packed result is projected into
-    its own column before the fields are split out of it.
+    its own column before the fields are split out of it. Every column of
+    ``df`` is carried through, so select only what later steps need first.
     """
     trimmed = trim_controls(F.col(line))
     staged = df.withColumn("_trimmed", trimmed).withColumn("_packed", pack_groups(F.col("_trimmed")))
+    # Passing the row through a generator makes ``_packed`` an opaque column:
+    # filters on the parsed fields cannot be pushed below it, which would copy
+    # the regex into every predicate.
+    staged = staged.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in staged.columns]))))
     staged = staged.withColumn("_g", unpack_groups(F.col("_packed")))
     g = F.col("_g")
     instant = lenient_instant(g["when"]) if lenient_dates else strict_instant(g["when"])
@@ -89,7 +94,7 @@ def check_lines(df: DataFrame, line: str = "line", strict: bool = False,
 
 def parse_access_log(lines: DataFrame, line: str = "value", lenient_dates: bool = False) -> DataFrame:
     """Accepted lines as the ten typed log fields; rejected lines are dropped."""
-    checked = check_lines(lines, line, lenient_dates=lenient_dates)
+    checked = check_lines(lines.select(line), line, lenient_dates=lenient_dates)
     return checked.where(F.col("error").isNull()).select(*LOG_COLUMNS)
 
 
@@ -114,8 +119,9 @@ def fail_on_error(checked: DataFrame) -> DataFrame:
 
 def validate_records(records: DataFrame, strict: bool = False,
                      envelope_topics=ENVELOPE_TOPICS) -> DataFrame:
-    """Topic records with ``line`` (decoded, unwrapped), the log columns and ``error``."""
-    return check_lines(record_lines(records, envelope_topics), "line", strict=strict)
+    """Topic coordinates with ``line`` (decoded, unwrapped), the log columns and ``error``."""
+    lines = record_lines(records, envelope_topics).select(*TOPIC_ID_COLUMNS, "line")
+    return check_lines(lines, "line", strict=strict)
 
 
 def quarantine_rows(checked: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ LOCATED_COLUMNS = ENRICHED_COLUMNS + ["event_date"]
 def enrich_file_lines(lines: DataFrame, index: geo.GeoIndex,
                       lenient_dates: bool = False) -> tuple[DataFrame, DataFrame]:
     """(located rows with event_date, quarantine rows with file_path, line and reason)."""
-    checked = parse.check_lines(lines, "value", lenient_dates=lenient_dates)
+    checked = parse.check_lines(lines.select("file_path", "value"), "value", lenient_dates=lenient_dates)
     bad = parse.quarantined(checked).select("file_path", F.col("value").alias("line"),
                                             F.col("error").alias("reason"))
     located = geo.keep_located(enrich.enrich_parsed(parse.accepted(checked), index))

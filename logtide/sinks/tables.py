@@ -18,3 +18,15 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by=()) -> Non
     table holds each batch once: the write is idempotent per batch id.
     """
     df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path}/batch={batch_id}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Computes a small derived table once and cuts its lineage.
+
+    With a checkpoint folder (``spark.checkpoint.dir``, shared by the cluster)
+    the table is written there, so a lost executor does not recompute it;
+    otherwise it is cached.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.cache()

@@ -80,7 +80,7 @@ class FileEnrichment:
         self.index, self.table_path, self.quarantine_path = index, table_path, quarantine_path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        checked = parse.check_lines(batch, "value").persist()
+        checked = parse.check_lines(batch.select("file_path", "value"), "value").persist()
         try:
             bad = parse.quarantined(checked).select(
                 "file_path", F.col("value").alias("line"), F.col("error").alias("reason"))
