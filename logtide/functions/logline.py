@@ -47,15 +47,16 @@ def unpack_groups(packed: Column) -> Column:
     """Struct of the raw groups of a packed line; ``matched`` tells a match apart.
 
     Fields: matched, host, ident, user, method, url, protocol, status, size, when,
-    referrer, agent (all strings, ``when`` being group 4).
+    referrer, agent (all strings, ``when`` being group 4; null without a match).
+    The splits are not wrapped in conditionals, so Spark evaluates each once.
     """
     matched = packed.startswith(MATCH_MARK)
-    body = F.substring(packed, 2, 1 << 30)
+    body = F.when(matched, F.substring(packed, 2, 1 << 30))
     quoted = F.split(body, '"', 3)
     tokens = F.split(F.get(quoted, 2), "\n", 9)
 
     def tok(i: int) -> Column:
-        return F.when(matched, F.get(tokens, i))
+        return F.get(tokens, i)
 
     return F.struct(
         matched.alias("matched"),
@@ -68,8 +69,8 @@ def unpack_groups(packed: Column) -> Column:
         tok(6).alias("status"),
         tok(7).alias("size"),
         tok(8).alias("when"),
-        F.when(matched, F.get(quoted, 0)).alias("referrer"),
-        F.when(matched, F.get(quoted, 1)).alias("agent"),
+        F.get(quoted, 0).alias("referrer"),
+        F.get(quoted, 1).alias("agent"),
     )
 
 

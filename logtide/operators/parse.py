@@ -89,7 +89,10 @@ def check_lines(df: DataFrame, line: str = "line", strict: bool = False,
         "user_agent": g["agent"],
     }
     keep = [c for c in df.columns if c not in fields and c != "error"]
-    return staged.select(*keep, *[v.alias(k) for k, v in fields.items()], error.alias("error"))
+    out = staged.select(*keep, *[v.alias(k) for k, v in fields.items()], error.alias("error"))
+    # A second barrier: filters on ``error`` then run on computed columns
+    # instead of repeating the date parsing inside the filter.
+    return out.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in out.columns]))))
 
 
 def parse_access_log(lines: DataFrame, line: str = "value", lenient_dates: bool = False) -> DataFrame:

@@ -1,5 +1,6 @@
 """Table access, session settings and scratch folders shared by the jobs."""
 
+import os
 import tempfile
 import uuid
 
@@ -22,9 +23,23 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+_INDEXES: dict = {}
+
+
 def geo_index(spark: SparkSession, tables_dir: str) -> GeoIndex:
+    """The location database prepared for lookups, once per session and table version.
+
+    The version is the table file's modification time when it is a local file;
+    a replaced table is prepared again.
+    """
     ensure_checkpoint_dir(spark)
-    return build_geo_index(table(spark, tables_dir, "geo_networks"))
+    path = table_path(tables_dir, "geo_networks")
+    local = path[len("file:"):] if path.startswith("file:") else path
+    stamp = os.path.getmtime(local) if os.path.exists(local) else None
+    key = (spark.sparkContext.applicationId, path, stamp)
+    if stamp is None or key not in _INDEXES:
+        _INDEXES[key] = build_geo_index(table(spark, tables_dir, "geo_networks"))
+    return _INDEXES[key]
 
 
 def landed(spark: SparkSession, tables_dir: str) -> DataFrame:

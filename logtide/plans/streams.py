@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from logtide.operators import synth
 from logtide.operators.landed import parse_enriched_json
-from logtide.plans.common import scratch_dir, table, table_path, use_utc
+from logtide.plans.common import geo_index, scratch_dir, table_path, use_utc
 from logtide.plans.synthetic import DEFAULT_START
 from logtide.schemas import ENRICHED_COLUMNS, TOPIC_ID_COLUMNS
 from logtide.streaming import enrich as stream_enrich
@@ -41,9 +41,9 @@ def enrich_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both input topics enriched continuously; returns the output topic's JSON values."""
     use_utc(spark)
     work = scratch_dir(spark, "enrich-topic")
+    index = geo_index(spark, tables_dir)
     handler = stream_enrich.TopicEnrichment(
-        stream_enrich.static_index(table(spark, tables_dir, "geo_networks")),
-        quarantine_path=f"{work}/quarantine", values_path=f"{work}/values")
+        lambda: index, quarantine_path=f"{work}/quarantine", values_path=f"{work}/values")
     records = table_stream(spark, table_path(tables_dir, "http_log_records"))
     run_until_caught_up(records.writeStream.foreachBatch(handler), f"{work}/checkpoint")
     return read_appended(spark, f"{work}/values").select("value")
@@ -53,9 +53,9 @@ def enrich_topic_to_table_stream(spark: SparkSession, tables_dir: str) -> DataFr
     """Both input topics enriched into a date-partitioned table with exactly-once writes."""
     use_utc(spark)
     work = scratch_dir(spark, "enrich-topic-table")
+    index = geo_index(spark, tables_dir)
     handler = stream_enrich.TopicEnrichment(
-        stream_enrich.static_index(table(spark, tables_dir, "geo_networks")),
-        quarantine_path=f"{work}/quarantine", table_path=f"{work}/located")
+        lambda: index, quarantine_path=f"{work}/quarantine", table_path=f"{work}/located")
     records = table_stream(spark, table_path(tables_dir, "http_log_records"))
     run_until_caught_up(records.writeStream.foreachBatch(handler), f"{work}/checkpoint")
     return read_appended(spark, f"{work}/located").select(*ENRICHED_COLUMNS, "event_date")
