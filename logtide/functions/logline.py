@@ -23,9 +23,9 @@ to null for URL and protocol (those groups are never empty when they match).
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The accepted access-log line, as the original enrichment job matches it
-# (Java regex, ASCII classes, leftmost backtracking): host, ident, user,
-# [date offset], "method url protocol", status, size, optional referrer and agent.
+# The accepted access-log line (Java regex, ASCII classes, leftmost backtracking):
+# host, ident, user, [date offset], "method url protocol", status, size, then an
+# optional referrer and agent.
 ACCESS_LOG_PATTERN = (
     r'^(\S+) (\S+) (\S+) \[([\w:/]+\s[+\-]\d{4})\] "(\S+)\s?(\S+)?\s?(\S+)?" '
     r'(\d{3}|-) (\d+|-)\s?"?([^"]*)"?\s?"?([^"]*)?"?$'

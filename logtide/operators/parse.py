@@ -112,7 +112,7 @@ def accepted(checked: DataFrame) -> DataFrame:
 
 
 def fail_on_error(checked: DataFrame) -> DataFrame:
-    """Stops the job at the first malformed line, as the original job did.
+    """Stops the job at the first malformed line.
 
     The check sits in the filter condition so that the optimizer cannot prune it.
     """

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from logtide.functions import draws
 
-# The original generator's field distributions.
+# Field distributions of the synthetic traffic.
 METHODS = ["GET", "POST", "DELETE", "PUT"]
 METHOD_WEIGHTS = [0.8, 0.1, 0.05, 0.05]
 STATUSES = [200, 404, 500, 301]

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the location lookup, used to test the Spark jobs.
+"""DuckDB statements of the location lookup's results, used to test the Spark jobs.
 
 It states longest-prefix matching directly: an address lies in a network when
 the first ``length`` bits of both agree, comparing bit strings. That shares no

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for parsing log-file lines, used to test the Spark jobs."""
+"""A DuckDB statement of the parsed log-file lines, used to test the Spark jobs."""
 
 ACCESS_LOG_REGEX = (
     r'^(\S+) (\S+) (\S+) \[([\w:/]+\s[+\-]\d{4})\] "(\S+)\s?(\S+)?\s?(\S+)?" '

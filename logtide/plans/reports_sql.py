@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the traffic reports, used to test the Spark jobs.
+"""DuckDB statements of the traffic reports' results, used to test the Spark jobs.
 
 ``LANDED`` restates which located records land and how their fields are typed;
 each report is that common table expression plus its aggregation.
