@@ -83,15 +83,35 @@ def reprocess_topic_offsets(spark: SparkSession, tables_dir: str,
     return values
 
 
-def replay_quarantine_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records quarantined for bad timestamps, parsed again with lenient dates and located."""
+def replay_quarantine(quarantine: DataFrame, index: geo.GeoIndex) -> tuple[DataFrame, DataFrame]:
+    """Re-parses ``bad_timestamp`` quarantine rows with lenient dates.
+
+    ``quarantine`` has topic, partition, offset, value (the line) and error.
+    Returns (located rows of the lines now accepted: ids then the 21 enriched
+    columns; the quarantine without those lines). Lines still failing keep
+    their ``bad_timestamp`` row; rows quarantined for other reasons stay as
+    they are.
+    """
+    stuck = quarantine.where(F.col("error") == "bad_timestamp").select(*TOPIC_ID_COLUMNS, "value")
+    again = parse.accepted(parse.check_lines(stuck, "value", lenient_dates=True)).cache()
+    located = geo.keep_located(enrich.enrich_parsed(again, index, extra=TOPIC_ID_COLUMNS))
+    remaining = quarantine.join(again.select(*TOPIC_ID_COLUMNS), TOPIC_ID_COLUMNS, "left_anti")
+    return located, remaining
+
+
+def replay_quarantine_lenient(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replays the topic quarantine: writes the reduced quarantine, appends located rows."""
     use_utc(spark)
+    out_dir = out_dir or scratch_dir(spark, "replay")
     records = table(spark, tables_dir, "http_log_records")
-    checked = parse.validate_records(records)
-    stuck = checked.where(F.col("error") == "bad_timestamp").select(*TOPIC_ID_COLUMNS, "line")
-    again = parse.accepted(parse.check_lines(stuck, "line", lenient_dates=True))
-    located = geo.keep_located(enrich.enrich_parsed(again, geo_index(spark, tables_dir),
-                                                    extra=TOPIC_ID_COLUMNS))
+    quarantine = parse.quarantine_rows(parse.validate_records(records))
+    sink.replace_partitions(quarantine, f"{out_dir}/quarantine", [])
+    located, remaining = replay_quarantine(spark.read.parquet(f"{out_dir}/quarantine"),
+                                           geo_index(spark, tables_dir))
+    located = located.cache()
+    sink.replace_partitions(remaining, f"{out_dir}/quarantine_next", [])
+    enrich.with_event_date(located).write.mode("append").partitionBy("event_date").parquet(
+        f"{out_dir}/located")
     return located
 
 
