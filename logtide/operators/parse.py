@@ -147,3 +147,21 @@ def strip_vhost_prefix(lines: DataFrame, value: str = "value") -> DataFrame:
 def client_token(value: Column) -> Column:
     """The client field of a raw line: first non-blank run of the trimmed line."""
     return first_token(trim_controls(value))
+
+
+def validate_logs(df: DataFrame, line: str = "line", on_error: str = "quarantine",
+                  strict: bool = False, lenient_dates: bool = False):
+    """Checks lines and acts on malformed ones.
+
+    ``on_error="quarantine"`` returns (accepted rows, quarantined rows with
+    ``error``); ``"drop"`` returns the accepted rows; ``"fail"`` returns the
+    accepted rows of a plan that stops at the first malformed line.
+    """
+    checked = check_lines(df, line, strict=strict, lenient_dates=lenient_dates)
+    if on_error == "quarantine":
+        return accepted(checked), quarantined(checked)
+    if on_error == "drop":
+        return accepted(checked)
+    if on_error == "fail":
+        return fail_on_error(checked)
+    raise ValueError(f"on_error must be quarantine, drop or fail, not {on_error!r}")

@@ -52,3 +52,9 @@ def write_topic(records: DataFrame, brokers: str, topic: str, checkpoint: str |
     (records.write.format("kafka").option("kafka.bootstrap.servers", brokers)
      .option("topic", topic).save())
     return None
+
+
+def publish_lines(lines: DataFrame, brokers: str, topic: str, key: str | None = None,
+                  value: str = "value", checkpoint: str | None = None):
+    """Sends each line as one record (UTF-8 plus LF), unkeyed unless ``key``; batch or stream."""
+    return write_topic(publish_records(lines, value, key), brokers, topic, checkpoint)

@@ -112,3 +112,31 @@ class Landing:
             write_idempotent(bad, self.quarantine_path, batch_id)
         finally:
             parsed.unpersist()
+
+
+def enrich_stream(records: DataFrame, networks: DataFrame, checkpoint: str, quarantine_path: str,
+                  brokers: str | None = None, output_topic: str | None = None,
+                  values_path: str | None = None, table_path: str | None = None,
+                  trigger: dict | None = None):
+    """Starts the continuous enrichment of topic records; returns the running query.
+
+    Located records go to a Kafka topic, a table of JSON values and/or a table of
+    typed rows; malformed lines go to the quarantine. The query resumes from
+    ``checkpoint`` after a restart.
+    """
+    handler = TopicEnrichment(static_index(networks), quarantine_path, values_path, table_path,
+                              brokers, output_topic)
+    writer = records.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
+def land_enriched(records: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
+                  trigger: dict | None = None):
+    """Starts landing output-topic JSON into a date-partitioned table; returns the query."""
+    writer = (records.writeStream.foreachBatch(Landing(table_path, quarantine_path))
+              .option("checkpointLocation", checkpoint))
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()

@@ -130,3 +130,13 @@ def test_single_regex_pass(spark):
     df = spark.createDataFrame([(BASE,)], "value string")
     plan = parse.parse_access_log(df)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("regexp_replace") <= 2
+
+
+def test_error_modes(spark):
+    df = spark.createDataFrame([(BASE,), ("garbage",)], "line string")
+    good, bad = parse.validate_logs(df)
+    assert good.count() == 1 and [r.error for r in bad.collect()] == ["no_match"]
+    assert parse.validate_logs(df, on_error="drop").count() == 1
+    with pytest.raises(Exception, match="malformed log line"):
+        parse.validate_logs(df, on_error="fail").collect()
+    assert parse.validate_logs(df.limit(1), on_error="fail").count() == 1

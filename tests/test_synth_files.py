@@ -70,3 +70,36 @@ def test_write_and_read_log_folders(spark, tmp_path):
     assert chosen == ["a/access.log", "a/error.log"]
     archive = sorted(r.file_path[20:] for r in files.select_archive_files(table, "file:///srv/weblogs").collect())
     assert archive == ["a/access-20260301.log.gz", "a/access.log", "a/access.log.1"]
+
+
+def test_rate_paced_stream_matches_batch(spark, tmp_path):
+    from logtide.streaming.sinks import read_appended, write_idempotent
+    from logtide.streaming.synthetic import synthesize_log_stream
+    stream = synthesize_log_stream(spark, rows_per_batch=15, seed=3, start=START, step=1.0)
+    out = str(tmp_path / "rows")
+    query = (stream.writeStream.foreachBatch(lambda df, i: write_idempotent(df, out, i))
+             .option("checkpointLocation", str(tmp_path / "ck")).trigger(processingTime="100 milliseconds").start())
+    try:
+        import time
+        deadline = time.time() + 60
+        while time.time() < deadline:
+            done = query.lastProgress
+            if done and int(done["batchId"]) >= 3:
+                break
+            time.sleep(0.2)
+    finally:
+        query.stop()
+    got = read_appended(spark, out)
+    n = got.count()
+    assert n >= 45 and n % 15 == 0
+    want = synth.synthesize_logs(spark.range(0, n), seed=3, start=START, step=1.0)
+    assert got.exceptAll(want).count() == 0
+
+
+def test_strftime_patterns():
+    from logtide.operators.render import spark_date_pattern
+    assert spark_date_pattern("%d/%b/%Y:%H:%M:%S") == "dd/MMM/yyyy:HH:mm:ss"
+    assert spark_date_pattern("%Y-%m-%dT%H:%M:%S at %%") == "yyyy-MM-dd'T'HH:mm:ss' at %'"
+    import pytest
+    with pytest.raises(ValueError):
+        spark_date_pattern("%Q")
