@@ -38,14 +38,16 @@ def landed_records(records: DataFrame, distinct_values: bool = True) -> DataFram
     """The 21 enriched columns of every landed record.
 
     With ``distinct_values`` byte-identical values count once (redeliveries of an
-    at-least-once sink); duplicates are removed on the raw bytes before any JSON
-    is parsed, with a map-side partial aggregation ahead of the shuffle.
+    at-least-once sink). Rows are deduplicated on the SHA-256 digest of the raw
+    value after parsing, so the shuffle carries the 32-byte digest and only the
+    parsed columns a query goes on to use, not the JSON text.
     """
     values = records.select("value").where(F.col("value").isNotNull())
+    parsed = parse_enriched_json(values).where("landed")
     if distinct_values:
-        values = values.distinct()
-    parsed = parse_enriched_json(values)
-    return parsed.where("landed").select(*ENRICHED_COLUMNS)
+        parsed = (parsed.withColumn("_digest", F.unhex(F.sha2(F.col("value"), 256)))
+                  .dropDuplicates(["_digest"]))
+    return parsed.select(*ENRICHED_COLUMNS)
 
 
 def landed_with_ids(records: DataFrame) -> DataFrame:

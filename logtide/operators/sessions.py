@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtide.functions.timeparts import utc_date
+from logtide.sinks.tables import materialize
 
 
 def sessionize(events: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 3600,
@@ -32,9 +33,14 @@ def sessionize(events: DataFrame, gap_seconds: int = 1800, bucket_seconds: int =
     ev = ev.withColumn("_local", F.sum("_new").over(
         in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - 1)
 
-    local = ev.groupBy("_k", "_b", "_local").agg(
+    # The one pass over the requests: a row per (key, bucket, piece, url), small
+    # next to the requests and stored once; everything after reads only it.
+    pieces = materialize(ev.groupBy("_k", "_b", "_local", "req_url").agg(
         F.min("_t").alias("_ls"), F.max("_t").alias("_le"),
-        F.count("*").alias("_n"), F.sum("bytes").alias("_bytes"))
+        F.count("*").alias("_n"), F.sum("bytes").alias("_bytes")))
+    local = pieces.groupBy("_k", "_b", "_local").agg(
+        F.min("_ls").alias("_ls"), F.max("_le").alias("_le"),
+        F.sum("_n").alias("_n"), F.sum("_bytes").alias("_bytes"))
     buckets = local.groupBy("_k", "_b").agg(
         F.min("_ls").alias("_first"), F.max("_le").alias("_last"),
         F.count("*").alias("_pieces"), F.max_by("_ls", "_local").alias("_last_start"))
@@ -54,7 +60,7 @@ def sessionize(events: DataFrame, gap_seconds: int = 1800, bucket_seconds: int =
         F.max("_le").alias("session_end"), F.sum("_n").alias("requests"),
         F.coalesce(F.sum("_bytes"), F.lit(0)).cast("bigint").alias("bytes"))
 
-    urls = (ev.where(F.col("req_url").isNotNull()).select("_k", "_b", "_local", "req_url").distinct()
+    urls = (pieces.where(F.col("req_url").isNotNull()).select("_k", "_b", "_local", "req_url")
             .join(mapping.select("_k", "_b", "_local", "session_start"), ["_k", "_b", "_local"])
             .groupBy("_k", "session_start").agg(F.countDistinct("req_url").alias("distinct_urls")))
     out = sessions.join(urls, ["_k", "session_start"], "left")
