@@ -1,8 +1,9 @@
 """Custom stateful stream operators on ``applyInPandasWithState``.
 
 * ``dedupe_redelivered`` keeps the first arriving copy of each value and drops
-  copies arriving within a horizon after it; the state of a value expires
-  through an event-time timeout one horizon after its first arrival.
+  copies arriving within a horizon after it; a value's entry expires one
+  horizon after its first arrival. State is grouped by hash bucket so each
+  Python call handles many values at once.
 * ``client_sessions`` keeps each client's open sessions. Every micro-batch
   emits the sessions it created or changed, and a retraction for a session that
   merged into an earlier one, so a changelog sink holds every session, open or
@@ -18,34 +19,61 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 DEDUPE_OUTPUT = "topic string, partition int, offset bigint, value string"
-DEDUPE_STATE = "first_us bigint"
+DEDUPE_STATE = "digests array<binary>, firsts array<bigint>"
+DEDUPE_BUCKETS = 256
 
 
 def _dedupe_fn(horizon_us: int):
+    """Per hash bucket: keep each value's first arriving copy, vectorised with pandas."""
     def fn(key, batches, state):
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        seen = {}
+        if state.exists:
+            digests, firsts = state.get
+            seen = {bytes(d): f for d, f in zip(digests, firsts) if f + horizon_us >= watermark_us}
         if state.hasTimedOut:
+            pdf = None
+        else:
+            pdf = pd.concat(list(batches), ignore_index=True)
+        if pdf is not None and len(pdf):
+            pdf["_digest"] = pdf["_digest"].map(bytes)
+            firsts = (pdf.sort_values(["_arrival_us", "partition", "offset"])
+                      .drop_duplicates("_digest", keep="first"))
+            fresh = firsts[~firsts["_digest"].isin(seen.keys())]
+            for d, f in zip(fresh["_digest"], fresh["_arrival_us"]):
+                seen[d] = int(f)
+            if len(fresh):
+                yield pd.DataFrame({"topic": fresh["topic"].values,
+                                    "partition": fresh["partition"].astype("int32").values,
+                                    "offset": fresh["offset"].astype("int64").values,
+                                    "value": fresh["value_text"].values})
+        if seen:
+            state.update((list(seen.keys()), list(seen.values())))
+            state.setTimeoutTimestamp(int((min(seen.values()) + horizon_us) // 1000) + 1)
+        elif state.exists:
             state.remove()
-            return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if state.exists:
-            return
-        first = pdf.sort_values(["_arrival_us", "partition", "offset"]).iloc[0]
-        state.update((int(first["_arrival_us"]),))
-        state.setTimeoutTimestamp(int((first["_arrival_us"] + horizon_us) // 1000))
-        yield pd.DataFrame({"topic": [first["topic"]], "partition": [int(first["partition"])],
-                            "offset": [int(first["offset"])], "value": [first["value_text"]]})
     return fn
 
 
-def dedupe_redelivered(records: DataFrame, horizon: str = "1 hour", horizon_us: int = 3_600_000_000,
-                       delay: str = "1 minute") -> DataFrame:
-    """First arriving copy of each non-null value; copies within ``horizon`` after it dropped."""
+def dedupe_redelivered(records: DataFrame, horizon_us: int = 3_600_000_000, delay: str = "1 minute",
+                       buckets: int = DEDUPE_BUCKETS) -> DataFrame:
+    """First arriving copy of each non-null value; copies within the horizon after it dropped.
+
+    State is kept per hash bucket of the value's SHA-256 digest, holding the
+    digests first seen within the horizon; each call deduplicates a whole bucket
+    of the micro-batch at once. Entries expire once the watermark on arrival time
+    passes their first arrival plus the horizon.
+    """
+    digest = F.unhex(F.sha2(F.col("value"), 256))
     staged = (records.where(F.col("value").isNotNull())
               .withColumn("_arrival_us", F.unix_micros("timestamp"))
+              .withColumn("_digest", digest)
+              .withColumn("_bucket", F.pmod(F.xxhash64("_digest"), F.lit(buckets)))
               .withColumn("value_text", F.make_valid_utf8(F.col("value").cast("string")))
               .withWatermark("timestamp", delay))
-    return (staged.select("value", "topic", "partition", "offset", "_arrival_us", "value_text", "timestamp")
-            .groupBy("value")
+    return (staged.select("_bucket", "_digest", "topic", "partition", "offset", "_arrival_us",
+                          "value_text", "timestamp")
+            .groupBy("_bucket")
             .applyInPandasWithState(_dedupe_fn(horizon_us), DEDUPE_OUTPUT, DEDUPE_STATE, "append",
                                     GroupStateTimeout.EventTimeTimeout))
 
