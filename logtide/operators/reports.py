@@ -184,13 +184,20 @@ def bytes_rollup_country_region_city(landed: DataFrame) -> DataFrame:
     return rolled.select("level", "countryCode", "region", "city", "requests", "bytes")
 
 
-def approx_unique_clients_by_country(landed: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct(col: str, lg_k: int = 14):
+    """Estimated distinct non-null values: a mergeable HLL sketch of 2^lg_k buckets.
+
+    Small groups are counted exactly (the sketch keeps coupons until it fills);
+    larger ones have a relative standard error of about 1.04 / sqrt(2^lg_k).
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).cast("double")
+
+
+def approx_unique_clients_by_country(landed: DataFrame, lg_k: int = 14) -> DataFrame:
     return landed.groupBy("countryCode").agg(
-        F.count("*").alias("requests"),
-        F.approx_count_distinct("host", rsd).cast("double").alias("approx_hosts"))
+        F.count("*").alias("requests"), approx_distinct("host", lg_k).alias("approx_hosts"))
 
 
-def approx_unique_urls_hourly(landed: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_unique_urls_hourly(landed: DataFrame, lg_k: int = 14) -> DataFrame:
     return landed.groupBy(utc_hour(F.col("datetime")).alias("hour")).agg(
-        F.count("*").alias("requests"),
-        F.approx_count_distinct("req_url", rsd).cast("double").alias("approx_urls"))
+        F.count("*").alias("requests"), approx_distinct("req_url", lg_k).alias("approx_urls"))
