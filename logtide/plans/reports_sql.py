@@ -39,7 +39,7 @@ landed AS (
 
 TRAFFIC_BY_COUNTRY_HOURLY = LANDED + """
 SELECT date_trunc('hour', datetime) AS hour, countryCode, count(*) AS requests,
-       coalesce(sum(bytes), 0) AS bytes, count(DISTINCT host) AS distinct_hosts
+       CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes, count(DISTINCT host) AS distinct_hosts
 FROM landed GROUP BY ALL
 """
 
@@ -62,7 +62,7 @@ ORDER BY rank LIMIT 100
 TOP_CLIENT_HOSTS = LANDED + """
 SELECT CAST(row_number() OVER (ORDER BY requests DESC, host) AS INTEGER) AS rank,
        host, requests, bytes, error_requests, distinct_urls
-FROM (SELECT host, count(*) AS requests, coalesce(sum(bytes), 0) AS bytes,
+FROM (SELECT host, count(*) AS requests, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes,
              count(*) FILTER (WHERE status >= 400) AS error_requests,
              count(DISTINCT req_url) AS distinct_urls
       FROM landed GROUP BY host)
@@ -77,7 +77,7 @@ GROUP BY domain
 """
 
 METHOD_STATUS_MATRIX = LANDED + """
-SELECT req_method, status, count(*) AS requests, coalesce(sum(bytes), 0) AS bytes
+SELECT req_method, status, count(*) AS requests, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes
 FROM landed GROUP BY ALL
 """
 
@@ -105,7 +105,7 @@ GROUP BY day
 
 CLIENT_FIRST_LAST_SEEN = LANDED + """
 SELECT host, min(datetime) AS first_seen, max(datetime) AS last_seen, count(*) AS requests,
-       coalesce(sum(bytes), 0) AS bytes, count(DISTINCT CAST(datetime AS DATE)) AS active_days,
+       CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes, count(DISTINCT CAST(datetime AS DATE)) AS active_days,
        count(*) FILTER (WHERE status >= 400) AS error_requests
 FROM landed GROUP BY host
 """
@@ -121,7 +121,7 @@ numbered AS (
                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no
   FROM marked)
 SELECT host, min(datetime) AS session_start, max(datetime) AS session_end, count(*) AS requests,
-       count(DISTINCT req_url) AS distinct_urls, coalesce(sum(bytes), 0) AS bytes
+       count(DISTINCT req_url) AS distinct_urls, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes
 FROM numbered GROUP BY host, session_no
 """
 
@@ -177,7 +177,7 @@ FROM ranked GROUP BY countryCode
 
 BYTES_ROLLUP_COUNTRY_REGION_CITY = LANDED + """
 SELECT CAST(bit_count(CAST(grouping(countryCode, region, city) AS INTEGER)) AS INTEGER) AS level,
-       countryCode, region, city, count(*) AS requests, coalesce(sum(bytes), 0) AS bytes
+       countryCode, region, city, count(*) AS requests, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes
 FROM landed GROUP BY ROLLUP (countryCode, region, city)
 """
 
