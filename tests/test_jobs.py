@@ -2,7 +2,6 @@
 
 import hashlib
 import json
-import os
 
 from pyspark.sql import functions as F
 
@@ -87,3 +86,35 @@ def test_replay_quarantine(spark, sf001, tmp_path):
     assert after.join(replayed_ids, ["topic", "partition", "offset"]).count() == 0
     assert after.where("error <> 'bad_timestamp'").count() == before.where("error <> 'bad_timestamp'").count()
     assert spark.read.parquet(f"{out}/located").count() == located.count()
+
+
+def test_network_traffic_shares(spark, sf001):
+    import ipaddress
+    from logtide.operators import geo
+    n = 1_000_000
+    rows = synthetic.synthesize_traffic_for_networks(spark, sf001, n=n, seed=4)
+    ranges = geo.load_geo_ranges(spark.read.parquet(f"{sf001}/geo_networks.parquet"))
+    sizes = {r.network: r.size for r in ranges.groupBy("network").agg(
+        F.sum(F.col("ip_end") - F.col("ip_start") + 1).alias("size")).collect()}
+    total = sum(sizes.values())
+    from logtide.plans.common import geo_index
+    located = geo.find_network(rows.select("host"), F.col("host"), geo_index(spark, sf001))
+    counts = {r.network: r["count"] for r in located.groupBy("network").count().collect()}
+    assert None not in counts
+    assert all(abs(counts.get(k, 0) / n - v / total) <= 0.005 for k, v in sizes.items())
+
+
+def test_clusters_and_forecast_laws(spark, sf001):
+    clusters = models.client_behavior_clusters(spark, sf001, k=5).collect()
+    hosts = {r.host for r in parse_enriched_json(
+        spark.read.parquet(f"{sf001}/located_records.parquet")).where("landed").select("host").collect()}
+    assert {r.host for r in clusters} == hosts and len(clusters) == len(hosts)
+    assert all(0 <= r.cluster < 5 for r in clusters)
+    fc = models.traffic_forecast_hourly(spark, sf001, horizon_hours=24).collect()
+    last = max(r.datetime for r in parse_enriched_json(
+        spark.read.parquet(f"{sf001}/located_records.parquet")).where("landed").select("datetime").collect())
+    per_country = {}
+    for r in fc:
+        per_country.setdefault(r.countryCode, []).append(r)
+        assert r.forecast_requests >= 0 and r.hour > last.replace(minute=0, second=0, microsecond=0)
+    assert all(len(v) == 24 for v in per_country.values())

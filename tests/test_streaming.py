@@ -130,3 +130,28 @@ def test_tail_emits_complete_lines_once(spark, tmp_path):
         query.stop()
     got = sorted(r.value for r in read_appended(spark, out, stream.schema).collect())
     assert got == sorted(["one", "two\r", "three", "four", "five", "six"])
+
+
+def test_alerts_and_sliding_error_rate(spark, tmp_path):
+    t = datetime(2026, 3, 2, 10)
+    rows = [(0, i, t + timedelta(seconds=i), "busy", t + timedelta(seconds=i), 500 if i % 4 == 0 else 200)
+            for i in range(130)]
+    rows += [(1, i, t + timedelta(seconds=i), "calm", t + timedelta(seconds=3 * i), 200) for i in range(30)]
+    path = _located_records(spark, rows, str(tmp_path / "in"))
+    from logtide.operators.landed import parse_enriched_json
+    landed = parse_enriched_json(table_stream(spark, path)).where("landed")
+
+    alerts = ChangelogTable(str(tmp_path / "a"), ["window_start", "host"])
+    run_until_caught_up(windows.hot_clients(landed, limit=100).writeStream.outputMode("update")
+                        .foreachBatch(alerts.write), str(tmp_path / "ck1"))
+    assert [(r.host, r.requests) for r in alerts.read(spark).collect()] == [("busy", 130)]
+
+    rates = ChangelogTable(str(tmp_path / "r"), ["window_start"])
+    run_until_caught_up(windows.sliding_error_rate(landed).writeStream.outputMode("update")
+                        .foreachBatch(rates.write), str(tmp_path / "ck2"))
+    batch = parse_enriched_json(spark.read.parquet(path)).where("landed").collect()
+    for r in rates.read(spark).collect():
+        inside = [b for b in batch if r.window_start <= b.datetime < r.window_start + timedelta(minutes=5)]
+        assert r.requests == len(inside)
+        assert r.server_errors == sum(1 for b in inside if b.status >= 500)
+        assert abs(r.error_share - r.server_errors / r.requests) < 1e-12
