@@ -65,10 +65,11 @@ def load_geo_ranges(networks: DataFrame) -> DataFrame:
     masked to each shorter prefix length. A network's own addresses are its block
     minus its direct children, so its ranges are the gaps around those children:
     a window over the children of one parent (never over the whole table).
+    The parsed networks and the parent links are each computed once.
     """
     nets = ipv4_networks(networks)
     # Two rows naming the same block (host bits set): the smallest name owns it.
-    nets = (nets.withColumn("_rank", F.row_number().over(
+    nets = materialize(nets.withColumn("_rank", F.row_number().over(
         Window.partitionBy("start", "length").orderBy("network")))
         .where(F.col("_rank") == 1).drop("_rank"))
     blocks = nets.select("start", "end", "length")
@@ -85,7 +86,7 @@ def load_geo_ranges(networks: DataFrame) -> DataFrame:
                               F.col("p.p_len").alias("p_len"))
     parent_blocks = blocks.select(F.col("start").alias("p_start"), F.col("length").alias("p_len"),
                                   F.col("end").alias("p_end"))
-    children = children.join(parent_blocks, ["p_start", "p_len"])
+    children = materialize(children.join(parent_blocks, ["p_start", "p_len"]))
 
     by_parent = Window.partitionBy("p_start", "p_len").orderBy("c_start")
     before = children.select(
