@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from logtide.operators import parse
 from logtide.plans.common import scratch_dir, table, use_utc
-from logtide.schemas import LOG_COLUMNS, TOPIC_ID_COLUMNS
 from logtide.sources import files, topics
 
 # Where the log folders of the servers live in the log-file table.
@@ -110,5 +109,3 @@ def write_log_files(spark: SparkSession, tables_dir: str, out: str | None = None
     files.write_log_files(_lines(spark, tables_dir), out)
     return spark.read.option("lineSep", "\n").text(out)
 
-
-__all__ = ["LOG_COLUMNS", "TOPIC_ID_COLUMNS"]

@@ -22,6 +22,6 @@ def render_log_lines(spark: SparkSession, tables_dir: str, layout: str = "elf")
 
 def render_custom_pattern(spark: SparkSession, tables_dir: str,
                           pattern: str = DEFAULT_TEMPLATE) -> DataFrame:
-    template = render.compile_pattern(pattern, render.token_columns())
-    del template  # an unknown token has failed by now, before any data is read
+    """Landed records through a %-token template; an unknown token fails before any table is opened."""
+    render.compile_pattern(pattern, render.token_columns())
     return render.render_custom_pattern(landed(spark, tables_dir), pattern)

@@ -5,7 +5,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from logtide.operators import clients, profiles
+from logtide.operators import profiles
 from logtide.operators.landed import landed_with_ids, parse_enriched_json
 from logtide.plans import batch, models, render, reports, synthetic
 
@@ -89,7 +89,6 @@ def test_replay_quarantine(spark, sf001, tmp_path):
 
 
 def test_network_traffic_shares(spark, sf001):
-    import ipaddress
     from logtide.operators import geo
     n = 1_000_000
     rows = synthetic.synthesize_traffic_for_networks(spark, sf001, n=n, seed=4)

@@ -2,7 +2,6 @@ import os
 import time
 from datetime import datetime, timedelta
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from logtide.operators import geo, parse, sessions
@@ -12,7 +11,6 @@ from logtide.streaming import enrich as stream_enrich
 from logtide.streaming import stateful, windows
 from logtide.streaming.sinks import ChangelogTable, read_appended, run_until_caught_up, write_idempotent
 from logtide.streaming.sources import table_stream
-from logtide.schemas import TOPIC_ID_COLUMNS
 
 
 def test_enrichment_resumes_without_loss_or_repeats(spark, sf001, tmp_path):
