@@ -201,3 +201,24 @@ def approx_unique_clients_by_country(landed: DataFrame, lg_k: int = 14) -> DataF
 def approx_unique_urls_hourly(landed: DataFrame, lg_k: int = 14) -> DataFrame:
     return landed.groupBy(utc_hour(F.col("datetime")).alias("hour")).agg(
         F.count("*").alias("requests"), approx_distinct("req_url", lg_k).alias("approx_urls"))
+
+
+def robot_traffic_daily(landed: DataFrame, robot_pattern: str) -> DataFrame:
+    """Per UTC day: requests, those whose user agent names an automated client, and their share."""
+    robot = F.coalesce(F.col("user_agent").rlike(robot_pattern), F.lit(False))
+    out = landed.groupBy(utc_date(F.col("datetime")).alias("day")).agg(
+        F.count("*").alias("requests"), F.count(F.when(robot, 1)).alias("robot_requests"),
+        F.countDistinct(F.when(robot, F.col("host"))).alias("robot_hosts"))
+    return out.withColumn("robot_share", F.col("robot_requests") / F.col("requests"))
+
+
+def broken_links(landed: DataFrame, k: int = 100) -> DataFrame:
+    """URLs most often answered 404, with the clients and referring domains that hit them."""
+    missing = landed.where((F.col("status") == 404) & F.col("req_url").isNotNull())
+    domain = referrer_domain(F.col("referrer"))
+    grouped = missing.groupBy("req_url").agg(
+        F.count("*").alias("not_found"), F.countDistinct("host").alias("distinct_hosts"),
+        F.countDistinct(F.when(F.col("referrer").contains("://") & (domain != ""), domain))
+        .alias("referring_domains"))
+    top = _ranked_top(grouped, [F.desc("not_found"), F.asc("req_url")], k)
+    return top.select("rank", "req_url", "not_found", "distinct_hosts", "referring_domains")

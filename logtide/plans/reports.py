@@ -109,3 +109,13 @@ def sample_records_by_status(spark: SparkSession, tables_dir: str, fraction_ok:
     keep = F.when(F.col("status") == 200, draw < fraction_ok).otherwise(F.lit(True))
     return recs.where(keep).select("topic", "partition", "offset", "status",
                                    F.make_valid_utf8(F.col("value").cast("string")).alias("value"))
+
+
+def robot_traffic_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily share of requests from automated clients, by their user-agent words."""
+    from logtide.operators.clients import ROBOT_AGENTS
+    return reports.robot_traffic_daily(landed(spark, tables_dir), ROBOT_AGENTS)
+
+
+def broken_links(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    return reports.broken_links(landed(spark, tables_dir), k)

@@ -4,6 +4,8 @@
 each report is that common table expression plus its aggregation.
 """
 
+from logtide.operators.clients import ROBOT_AGENTS
+
 LANDED = r"""
 WITH _values AS (SELECT DISTINCT value FROM located_records WHERE value IS NOT NULL),
 _text AS (SELECT try(decode(value)) AS s FROM _values),
@@ -197,3 +199,24 @@ SELECT CAST(dt AS DATE) AS day, count(*) AS records,
        CAST(floor(max(delay_us) / 1000000) AS BIGINT) AS max_delay_seconds
 FROM delays GROUP BY ALL
 """
+
+ROBOT_TRAFFIC_DAILY = LANDED + r"""
+SELECT day, requests, robot_requests, robot_hosts, robot_requests / requests AS robot_share
+FROM (SELECT CAST(datetime AS DATE) AS day, count(*) AS requests,
+             count(*) FILTER (WHERE coalesce(regexp_matches(user_agent, '{robots}'), false)) AS robot_requests,
+             count(DISTINCT host) FILTER (WHERE coalesce(regexp_matches(user_agent, '{robots}'), false))
+               AS robot_hosts
+      FROM landed GROUP BY ALL)
+""".replace("{robots}", ROBOT_AGENTS.replace("'", "''"))
+
+BROKEN_LINKS = LANDED + r"""
+SELECT CAST(row_number() OVER (ORDER BY not_found DESC, req_url) AS INTEGER) AS rank,
+       req_url, not_found, distinct_hosts, referring_domains
+FROM (SELECT req_url, count(*) AS not_found, count(DISTINCT host) AS distinct_hosts,
+             count(DISTINCT CASE WHEN contains(referrer, '://')
+                                  AND lower(regexp_extract(referrer, '://([^/?#:]*)', 1)) <> ''
+                                 THEN lower(regexp_extract(referrer, '://([^/?#:]*)', 1)) END)
+               AS referring_domains
+      FROM landed WHERE status = 404 AND req_url IS NOT NULL GROUP BY req_url)
+ORDER BY rank LIMIT 100
+"""
