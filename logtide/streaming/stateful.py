@@ -13,6 +13,7 @@
 Both are keyed, so Spark shuffles rows by key and state is partitioned with them.
 """
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -93,9 +94,17 @@ def _sessions_fn(gap_us: int):
         if state.exists:
             starts, ends, counts = state.get
             old = list(zip(starts, ends, counts))
-        times = pd.concat([b["_t_us"] for b in batches], ignore_index=True)
-        times = times[times >= watermark_us]
-        items = sorted(old + [(int(t), int(t), 1) for t in times])
+        times = pd.concat([b["_t_us"] for b in batches], ignore_index=True).to_numpy(dtype="int64")
+        times = np.sort(times[times >= watermark_us])
+        # Runs of this batch's times without a gap above the limit, vectorised;
+        # only these runs and the open sessions are merged one by one.
+        items = list(old)
+        if len(times):
+            cuts = np.flatnonzero(np.diff(times) > gap_us) + 1
+            starts = np.concatenate(([0], cuts))
+            ends = np.concatenate((cuts, [len(times)])) - 1
+            items += [(int(times[a]), int(times[b]), int(b - a + 1)) for a, b in zip(starts, ends)]
+        items.sort()
         merged = []
         for s, e, c in items:
             if merged and s - merged[-1][1] <= gap_us:
