@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtide.functions import draws
+from logtide.sinks.tables import materialize
 
 # Field distributions of the synthetic traffic.
 METHODS = ["GET", "POST", "DELETE", "PUT"]
@@ -89,19 +90,25 @@ def assign_weighted(df: DataFrame, row_key: Column, out: str, values: list, weig
     return df.withColumn(out, draws.weighted_pick(draw, values, weights))
 
 
-def prefix_sum(df: DataFrame, block: list, order: list, value: Column, out: str) -> DataFrame:
+def prefix_sum(df: DataFrame, block: list, order: list, value: Column, out: str,
+               broadcast_limit: int = 2_000_000) -> DataFrame:
     """Adds ``out``: the running sum of ``value`` over rows ordered by ``block`` then ``order``.
 
-    Sums run inside each block with a window; each block then adds the total
-    of all earlier blocks, found from one row per block.
+    Sums run inside each block with a window; each block then adds the total of
+    all earlier blocks, found from one row per block. That table of block
+    offsets is computed once; it is broadcast when its row count is within
+    ``broadcast_limit`` and joined by a shuffle otherwise.
     """
     df = df.withColumn("_v", value)
     inner = Window.partitionBy(*block).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     df = df.withColumn("_inner", F.sum("_v").over(inner))
     totals = df.groupBy(*block).agg(F.sum("_v").alias("_total"))
     earlier = Window.orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_before", F.coalesce(F.sum("_total").over(earlier), F.lit(0)))
-    joined = df.join(F.broadcast(offsets.select(*block, "_before")), block)
+    offsets = materialize(totals.withColumn(
+        "_before", F.coalesce(F.sum("_total").over(earlier), F.lit(0))).select(*block, "_before"))
+    if offsets.count() <= broadcast_limit:
+        offsets = F.broadcast(offsets)
+    joined = df.join(offsets, block)
     return joined.withColumn(out, F.col("_before") + F.col("_inner")).drop("_v", "_inner", "_before")
 
 

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from logtide.functions import draws
 from logtide.functions.ip import long_to_ipv4
 from logtide.operators import geo, render, synth
-from logtide.plans.common import scratch_dir, table, use_utc
+from logtide.plans.common import ensure_checkpoint_dir, scratch_dir, table, use_utc
+from logtide.sinks.tables import materialize
 from logtide.sources import files
 
 DEFAULT_START = datetime(2026, 3, 2, tzinfo=timezone.utc)
+BROADCAST_LOOKUP_ROWS = 4_000_000
 
 
 def _topic_key():
@@ -68,6 +70,7 @@ def synthesize_traffic_for_networks(spark: SparkSession, tables_dir: str, n: int
     offset into that line is mapped back to its range with a bucketed join.
     """
     use_utc(spark)
+    ensure_checkpoint_dir(spark)
     networks = table(spark, tables_dir, "geo_networks")
     if n is None:
         n = 100 * networks.count()
@@ -80,13 +83,16 @@ def synthesize_traffic_for_networks(spark: SparkSession, tables_dir: str, n: int
     if total == 0:
         raise ValueError("the location database covers no IPv4 address")
     bits = 20
-    lookup = ranges.select(
+    lookup = materialize(ranges.select(
         F.explode(F.sequence(F.shiftright("_from", bits), F.shiftright(F.col("_upto") - 1, bits))).alias("_bk"),
-        "_from", "_upto", "ip_start")
+        "_from", "_upto", "ip_start"))
+    # At most ranges + 4,096 rows (2^32 offsets in 2^20-wide buckets); checked anyway.
+    if lookup.count() <= BROADCAST_LOOKUP_ROWS:
+        lookup = F.broadcast(lookup)
     ids = synth.synthesize_ids(spark, n)
     ids = ids.withColumn("_u", F.floor(draws.uniform_draw(seed, "client", F.col("id")) * total).cast("bigint"))
     ids = ids.withColumn("_bk", F.shiftright("_u", bits))
-    placed = ids.join(F.broadcast(lookup), "_bk").where(
+    placed = ids.join(lookup, "_bk").where(
         (F.col("_u") >= F.col("_from")) & (F.col("_u") < F.col("_upto")))
     placed = placed.withColumn("_addr", long_to_ipv4(F.col("ip_start") + F.col("_u") - F.col("_from")))
     return synth.synthesize_logs(placed.select("id", "_addr"), seed, start, host=F.col("_addr"))
