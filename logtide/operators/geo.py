@@ -176,7 +176,7 @@ def find_network(df: DataFrame, host: Column, index: GeoIndex, out: str = "netwo
         staged = staged.withColumn(out, result).drop("_ip6", *found)
     else:
         staged = staged.withColumn(out, result)
-    return staged.drop("_ip4", "_net4") if out != "_net4" else staged.drop("_ip4")
+    return staged.drop("_ip4", "_net4")
 
 
 def locate(df: DataFrame, host: Column, index: GeoIndex, network: str = "network") -> DataFrame:
