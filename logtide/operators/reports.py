@@ -155,18 +155,30 @@ def request_rate_spikes(landed: DataFrame, sigmas: float = 3.0) -> DataFrame:
             .select("minute", "requests", z.alias("zscore")))
 
 
-def bytes_percentiles_exact(landed: DataFrame) -> DataFrame:
-    """Smallest size v with at least q of the group at or below it (``percentile_disc``).
+def bytes_percentiles_exact(landed: DataFrame, block_bits: int = 16) -> DataFrame:
+    """Per countryCode: the smallest size v with at least q of the group at or below it.
 
-    The aggregate keeps a frequency map of distinct sizes per group, so memory
-    follows the number of distinct sizes, not of rows.
+    Sizes are counted per (country, size); a running count over sizes comes
+    from a prefix sum within blocks of 2^block_bits sizes plus the totals of
+    earlier blocks, so no task holds all of one country's sizes. Each quantile
+    is then the least size whose running count reaches q times the total.
     """
-    def disc(q):
-        return F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY bytes)").cast("bigint")
-
-    return (landed.where(F.col("bytes").isNotNull()).groupBy("countryCode")
-            .agg(F.count("*").alias("requests"), disc(0.5).alias("p50"),
-                 disc(0.9).alias("p90"), disc(0.99).alias("p99")))
+    from logtide.operators.synth import prefix_sum
+
+    sizes = (landed.where(F.col("bytes").isNotNull()).groupBy("countryCode", "bytes")
+             .agg(F.count("*").alias("_n")))
+    sizes = sizes.withColumn("_block", F.shiftright("bytes", block_bits))
+    running = prefix_sum(sizes, ["countryCode", "_block"], ["bytes"], F.col("_n"), "_upto",
+                         partition=["countryCode"])
+    totals = sizes.groupBy(F.col("countryCode").alias("_c")).agg(F.sum("_n").alias("requests"))
+    joined = running.join(totals, F.col("countryCode").eqNullSafe(F.col("_c")))
+
+    def least(q):
+        return F.min(F.when(F.col("_upto") >= F.lit(q) * F.col("requests"), F.col("bytes")))
+
+    return joined.groupBy("countryCode").agg(
+        F.first("requests").alias("requests"),
+        least(0.5).alias("p50"), least(0.9).alias("p90"), least(0.99).alias("p99"))
 
 
 def approx_bytes_quantiles(landed: DataFrame, accuracy: int = 10000) -> DataFrame:

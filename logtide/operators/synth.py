@@ -91,24 +91,29 @@ def assign_weighted(df: DataFrame, row_key: Column, out: str, values: list, weig
 
 
 def prefix_sum(df: DataFrame, block: list, order: list, value: Column, out: str,
-               broadcast_limit: int = 2_000_000) -> DataFrame:
+               broadcast_limit: int = 2_000_000, partition: list = ()) -> DataFrame:
     """Adds ``out``: the running sum of ``value`` over rows ordered by ``block`` then ``order``.
 
     Sums run inside each block with a window; each block then adds the total of
-    all earlier blocks, found from one row per block. That table of block
-    offsets is computed once; it is broadcast when its row count is within
-    ``broadcast_limit`` and joined by a shuffle otherwise.
+    all earlier blocks, found from one row per block. With ``partition`` (a
+    prefix of ``block``) the sum restarts for each partition value. The table
+    of block offsets is computed once; it is broadcast when its row count is
+    within ``broadcast_limit`` and joined by a shuffle otherwise. Block keys
+    may be null.
     """
     df = df.withColumn("_v", value)
     inner = Window.partitionBy(*block).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     df = df.withColumn("_inner", F.sum("_v").over(inner))
     totals = df.groupBy(*block).agg(F.sum("_v").alias("_total"))
-    earlier = Window.orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = materialize(totals.withColumn(
-        "_before", F.coalesce(F.sum("_total").over(earlier), F.lit(0))).select(*block, "_before"))
+    rest = [c for c in block if c not in partition]
+    earlier = Window.partitionBy(*partition).orderBy(*rest).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = materialize(totals.select(
+        *[F.col(c).alias(f"_o_{c}") for c in block],
+        F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_before")))
     if offsets.count() <= broadcast_limit:
         offsets = F.broadcast(offsets)
-    joined = df.join(offsets, block)
+    cond = [F.col(c).eqNullSafe(F.col(f"_o_{c}")) for c in block]
+    joined = df.join(offsets, cond).drop(*[f"_o_{c}" for c in block])
     return joined.withColumn(out, F.col("_before") + F.col("_inner")).drop("_v", "_inner", "_before")
 
 

@@ -36,3 +36,23 @@ def test_approximate_reports_within_bounds(spark, sf001):
         for q, x in [(0.5, r.p50), (0.9, r.p90), (0.99, r.p99)]:
             assert sum(b < x for b in v) <= (q + 0.01) * len(v)
             assert sum(b <= x for b in v) >= (q - 0.01) * len(v)
+
+
+def test_exact_percentiles_across_blocks(spark):
+    import math
+    import random
+
+    from logtide.operators.reports import bytes_percentiles_exact
+    rng = random.Random(2)
+    # Made-up sizes: a hot country, a small one, a null country and absent sizes.
+    rows = [("HOT", rng.randint(0, 60)) for _ in range(3000)] + [("S", rng.randint(5, 9)) for _ in range(7)]
+    rows += [(None, rng.randint(0, 30)) for _ in range(40)] + [("HOT", None), (None, None)]
+    df = spark.createDataFrame(rows, "countryCode string, bytes bigint")
+    got = {r.countryCode: r for r in bytes_percentiles_exact(df, block_bits=2).collect()}
+    for country in ("HOT", "S", None):
+        values = sorted(b for c, b in rows if c == country and b is not None)
+        n = len(values)
+        assert got[country].requests == n
+        for q, field in [(0.5, "p50"), (0.9, "p90"), (0.99, "p99")]:
+            want = values[max(0, math.ceil(q * n - 1e-9) - 1)]
+            assert got[country][field] == want
