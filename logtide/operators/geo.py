@@ -69,9 +69,9 @@ def load_geo_ranges(networks: DataFrame) -> DataFrame:
     """
     nets = ipv4_networks(networks)
     # Two rows naming the same block (host bits set): the smallest name owns it.
-    nets = materialize(nets.withColumn("_rank", F.row_number().over(
+    nets = (nets.withColumn("_rank", F.row_number().over(
         Window.partitionBy("start", "length").orderBy("network")))
-        .where(F.col("_rank") == 1).drop("_rank"))
+        .where(F.col("_rank") == 1).drop("_rank")).cache()
     blocks = nets.select("start", "end", "length")
 
     shorter = blocks.select(
@@ -86,7 +86,7 @@ def load_geo_ranges(networks: DataFrame) -> DataFrame:
                               F.col("p.p_len").alias("p_len"))
     parent_blocks = blocks.select(F.col("start").alias("p_start"), F.col("length").alias("p_len"),
                                   F.col("end").alias("p_end"))
-    children = materialize(children.join(parent_blocks, ["p_start", "p_len"]))
+    children = children.join(parent_blocks, ["p_start", "p_len"]).cache()
 
     by_parent = Window.partitionBy("p_start", "p_len").orderBy("c_start")
     before = children.select(
