@@ -89,3 +89,40 @@ def test_parse_fields_match_groups(spark, data_root, folder):
         assert r.status == (None if g[7] == "-" else int(g[7]))
         assert r.bytes == (None if g[8] == "-" else int(g[8]))
         assert (r.referrer, r.user_agent) == (g[9] or "", g[10] or "")
+
+
+FULL_MONTHS = ["january", "february", "march", "april", "may", "june", "july", "august",
+               "september", "october", "november", "december"]
+
+
+def _lenient_instant(when):
+    from datetime import timedelta
+    m = re.fullmatch(r"(\d{1,2})/([A-Za-z]+)/(\d{4}):(\d{1,2}):(\d{1,2}):(\d{1,2})\s([+\-])(\d{2})(\d{2})",
+                     when, re.ASCII)
+    if not m:
+        return None
+    day, word, year, hh, mm, ss, sign, oh, om = m.groups()
+    word = word.lower()
+    month = MONTHS.index(word) + 1 if word in MONTHS else (
+        FULL_MONTHS.index(word) + 1 if word in FULL_MONTHS else None)
+    if month is None or int(year) < 1 or int(oh) > 18 or int(om) > 59:
+        return None
+    offset = (1 if sign == "+" else -1) * (int(oh) * 3600 + int(om) * 60)
+    return (datetime(int(year), month, 1) + timedelta(days=int(day) - 1, hours=int(hh), minutes=int(mm),
+                                                       seconds=int(ss) - offset))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_lenient_dates_on_real_lines(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    rows = spark.read.parquet(f"{path}/log_file_lines.parquet").select("value").collect()
+    want = []
+    for r in rows:
+        trimmed = r.value.strip(CONTROLS)
+        m = PATTERN.match(trimmed) if trimmed else None
+        if m:
+            instant = _lenient_instant(m.group(4))
+            if instant is not None:
+                want.append((m.group(1), instant))
+    got = [(r.host, r.datetime) for r in lines.type_log_fields_lenient(spark, path).collect()]
+    assert sorted(got) == sorted(want)
