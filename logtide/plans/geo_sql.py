@@ -5,7 +5,7 @@ the first ``length`` bits of both agree, comparing bit strings. That shares no
 code or method with the range join of the Spark jobs.
 """
 
-from logtide.plans.parse_sql import PARSED_LINES
+from logtide.plans.parse_sql import ARCHIVE_FILES, LOG_FILES, parsed_lines
 
 _V4_BITS = r"""CASE WHEN regexp_matches({t}, '^\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}$')
    AND list_bool_and(list_transform(string_split({t}, '.'), lambda o: CAST(o AS INTEGER) <= 255))
@@ -98,7 +98,7 @@ IPV6_GEOLOCATION = "WITH " + NETWORK_BITS + "," + _LINE_HOSTS + f"""
 SELECT host, network, {_FILLED} FROM located WHERE fam = 6
 """
 
-_ENRICHED = PARSED_LINES + "," + NETWORK_BITS + """,
+_ENRICHED = parsed_lines("{files}") + "," + NETWORK_BITS + """,
 hosts AS (""" + _address_bits("(SELECT row_number() OVER () AS rid, * FROM accepted)", "host",
                               "rid, host, user_id, datetime, req_method, req_url, req_protocol, "
                               "status, bytes, referrer, user_agent") + """),
@@ -114,8 +114,17 @@ enriched AS (
          user_agent, """ + _FILLED + """ FROM located)
 """
 
-SELECT_ENRICHED = _ENRICHED + "SELECT * FROM enriched"
-KEEP_LOCATED = _ENRICHED + "SELECT * FROM enriched WHERE countryCode IS NOT NULL"
+def enriched(files: str = "TRUE") -> str:
+    """The enriched-lines statement over the log-file lines chosen by the SQL condition ``files``."""
+    return _ENRICHED.replace("{files}", files)
+
+
+SELECT_ENRICHED = enriched() + "SELECT * FROM enriched"
+KEEP_LOCATED = enriched() + "SELECT * FROM enriched WHERE countryCode IS NOT NULL"
+ENRICH_LOG_FILES_BATCH = enriched(LOG_FILES) + (
+    "SELECT *, CAST(datetime AS DATE) AS event_date FROM enriched WHERE countryCode IS NOT NULL")
+BACKFILL_ROTATED_LOG_FILES = enriched(ARCHIVE_FILES) + (
+    "SELECT *, CAST(datetime AS DATE) AS event_date FROM enriched WHERE countryCode IS NOT NULL")
 
 # Disjoint ranges: cut the address line at every network start and end + 1; each
 # piece belongs to the longest network holding its first address.

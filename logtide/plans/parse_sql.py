@@ -11,7 +11,7 @@ PARSED_LINES = r"""
 WITH _trimmed AS (
   SELECT file_path, value,
          regexp_replace(value, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS line
-  FROM log_file_lines),
+  FROM log_file_lines WHERE {files}),
 _groups AS (
   SELECT *, regexp_matches(line, '{re}') AS matched,
          regexp_extract(line, '{re}',
@@ -30,7 +30,29 @@ parsed AS (
 accepted AS (SELECT * FROM parsed WHERE line <> '' AND matched AND datetime IS NOT NULL)
 """.replace("{re}", ACCESS_LOG_REGEX.replace("'", "''"))
 
-PARSE_ACCESS_LOG = PARSED_LINES + """
+ALL_FILES = "TRUE"
+# Files directly in a server folder whose names end in .log.
+LOG_FILES = r"regexp_matches(file_path, '^file:///srv/weblogs/[^/]+/[^/]*\.log$')"
+# access.log, access.log.N and access-YYYYMMDD.log.gz directly in a server folder.
+ARCHIVE_FILES = (r"regexp_matches(file_path, "
+                 r"'^file:///srv/weblogs/[^/]+/(access\.log|access\.log\.\d+|access-\d{8}\.log\.gz)$')")
+ACCESS_LOG_FILES = r"regexp_matches(file_path, '^file:///srv/weblogs/[^/]+/access\.log$')"
+
+
+def parsed_lines(files: str = ALL_FILES) -> str:
+    """The parsed-lines statement over the log-file lines chosen by the SQL condition ``files``."""
+    return PARSED_LINES.replace("{files}", files)
+
+PARSE_ACCESS_LOG = parsed_lines() + """
 SELECT host, user_id, datetime, req_method, req_url, req_protocol, status, bytes, referrer, user_agent
 FROM accepted
 """
+
+READ_LOG_FILES = f"SELECT file_path, value FROM log_file_lines WHERE {LOG_FILES}"
+
+WRITE_LOG_FILES = "SELECT value FROM log_file_lines"
+
+SHIP_LOG_FILES_TO_TOPIC = (f"SELECT CAST(NULL AS BLOB) AS key, encode(value || chr(10)) AS value "
+                           f"FROM log_file_lines WHERE {LOG_FILES}")
+
+TAIL_GROWING_LOG_FILES = f"SELECT file_path, value FROM log_file_lines WHERE {ACCESS_LOG_FILES}"

@@ -32,7 +32,11 @@ landed AS (
          THEN CAST(json_extract(s, '$.latitude') AS DOUBLE) END AS latitude,
     CASE WHEN json_type(s, '$.longitude') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
          THEN CAST(json_extract(s, '$.longitude') AS DOUBLE) END AS longitude,
-    json_extract_string(s, '$.continentCode') AS continentCode
+    json_extract_string(s, '$.postalCode') AS postalCode,
+    json_extract_string(s, '$.continent') AS continent,
+    json_extract_string(s, '$.regionCode') AS regionCode,
+    json_extract_string(s, '$.continentCode') AS continentCode,
+    json_extract_string(s, '$.timezone') AS timezone
   FROM _objects
   WHERE regexp_matches(json_extract_string(s, '$.datetime'),
                        '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z$')
@@ -220,3 +224,8 @@ FROM (SELECT req_url, count(*) AS not_found, count(DISTINCT host) AS distinct_ho
       FROM landed WHERE status = 404 AND req_url IS NOT NULL GROUP BY req_url)
 ORDER BY rank LIMIT 100
 """
+
+LAND_LOCATED_RECORDS = LANDED.replace(
+    "SELECT DISTINCT value FROM located_records", "SELECT value FROM located_records") + """
+SELECT *, CAST(datetime AS DATE) AS event_date FROM landed
+"""
