@@ -56,3 +56,33 @@ SHIP_LOG_FILES_TO_TOPIC = (f"SELECT CAST(NULL AS BLOB) AS key, encode(value || c
                            f"FROM log_file_lines WHERE {LOG_FILES}")
 
 TAIL_GROWING_LOG_FILES = f"SELECT file_path, value FROM log_file_lines WHERE {ACCESS_LOG_FILES}"
+
+# Lenient dates: any one- or two-digit day, abbreviated or full English month
+# names, rolled over from the first of the month.
+TYPE_LOG_FIELDS_LENIENT = parsed_lines().replace(
+    "try_strptime(regexp_replace(g.at, '\\s', ' '), '%d/%b/%Y:%H:%M:%S %z') AT TIME ZONE 'UTC' AS datetime",
+    "g.at AS when_text, CAST(NULL AS TIMESTAMP) AS datetime") + r"""
+, dated AS (
+  SELECT *, regexp_extract(when_text, '^(\d{1,2})/([A-Za-z]+)/(\d{4}):(\d{1,2}):(\d{1,2}):(\d{1,2})\s([+\-])(\d{2})(\d{2})$',
+                           ['d', 'mon', 'y', 'h', 'mi', 's', 'sign', 'oh', 'om']) AS p
+  FROM parsed WHERE line <> '' AND matched),
+months AS (
+  SELECT * EXCLUDE (datetime), CASE lower(p.mon)
+      WHEN 'jan' THEN 1 WHEN 'january' THEN 1 WHEN 'feb' THEN 2 WHEN 'february' THEN 2
+      WHEN 'mar' THEN 3 WHEN 'march' THEN 3 WHEN 'apr' THEN 4 WHEN 'april' THEN 4 WHEN 'may' THEN 5
+      WHEN 'jun' THEN 6 WHEN 'june' THEN 6 WHEN 'jul' THEN 7 WHEN 'july' THEN 7
+      WHEN 'aug' THEN 8 WHEN 'august' THEN 8 WHEN 'sep' THEN 9 WHEN 'september' THEN 9
+      WHEN 'oct' THEN 10 WHEN 'october' THEN 10 WHEN 'nov' THEN 11 WHEN 'november' THEN 11
+      WHEN 'dec' THEN 12 WHEN 'december' THEN 12 END AS month
+  FROM dated WHERE p.d <> '')
+SELECT host, user_id,
+       make_timestamp(CAST(p.y AS BIGINT), month, 1, 0, 0, 0)
+         + to_seconds((CAST(p.d AS BIGINT) - 1) * 86400 + CAST(p.h AS BIGINT) * 3600
+                      + CAST(p.mi AS BIGINT) * 60 + CAST(p.s AS BIGINT)
+                      - (CASE p.sign WHEN '-' THEN -1 ELSE 1 END)
+                        * (CAST(p.oh AS BIGINT) * 3600 + CAST(p.om AS BIGINT) * 60)) AS datetime,
+       req_method, req_url, req_protocol, status, bytes, referrer, user_agent
+FROM months
+WHERE month IS NOT NULL AND CAST(p.y AS INTEGER) >= 1 AND CAST(p.oh AS INTEGER) <= 18
+  AND CAST(p.om AS INTEGER) <= 59
+"""

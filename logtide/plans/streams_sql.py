@@ -89,3 +89,19 @@ SELECT host, min(datetime) AS first_seen, max(datetime) AS last_seen, count(*) A
        max(arrived) AS last_batch
 FROM landed GROUP BY host
 """
+
+# Every decodable record with its coordinates; 200s kept when their keyed draw is below 0.01.
+SAMPLE_RECORDS_BY_STATUS = LANDED.replace(
+    "SELECT DISTINCT value FROM located_records WHERE value IS NOT NULL",
+    'SELECT topic, "partition", "offset", value FROM located_records WHERE value IS NOT NULL').replace(
+    "SELECT try(decode(value)) AS s FROM _values",
+    'SELECT topic, "partition", "offset", try(decode(value)) AS s FROM _values').replace(
+    "_objects AS (SELECT s FROM _text", '_objects AS (SELECT topic, "partition", "offset", s FROM _text').replace(
+    "    json_extract_string(s, '$.host') AS host,",
+    '    topic, "partition", "offset", s AS text, json_extract_string(s, \'$.host\') AS host,') + """
+SELECT topic, "partition", "offset", status, text AS value
+FROM landed
+WHERE status IS DISTINCT FROM 200
+   OR CAST(('0x' || substr(md5('0:sample:' || topic || ':' || "partition" || ':' || "offset"), 1, 8)) AS BIGINT)
+      / 4294967296.0 < 0.01
+"""
