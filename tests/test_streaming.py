@@ -173,3 +173,20 @@ def test_dedupe_across_micro_batches(spark, tmp_path):
     assert got == [(0, 1), (0, 2), (1, 1)]
     batches = {r._batch_id for r in spark.read.parquet(out).collect()}
     assert len(batches) >= 2
+
+
+def test_sessions_merge_and_retract_across_batches(spark, tmp_path):
+    t = datetime(2026, 3, 2, 10)
+    inbox = str(tmp_path / "in")
+    # Batch 1 holds two sessions 50 minutes apart; batch 2 brings a record in the
+    # gap (on time under the one-hour allowance) that joins them into one.
+    _located_records(spark, [(0, 1, t, "h", t, 200), (0, 2, t, "h", t + timedelta(minutes=50), 200)],
+                     f"{inbox}/part=1")
+    _located_records(spark, [(0, 3, t, "h", t + timedelta(minutes=25), 200)], f"{inbox}/part=2")
+    from logtide.operators.landed import parse_enriched_json
+    landed = parse_enriched_json(table_stream(spark, inbox, max_files_per_trigger=1)).where("landed")
+    table = ChangelogTable(str(tmp_path / "s"), ["host", "session_start"], deleted="deleted")
+    run_until_caught_up(stateful.client_sessions(landed).writeStream.outputMode("update")
+                        .foreachBatch(table.write), str(tmp_path / "ck"))
+    assert [tuple(r) for r in table.read(spark).collect()] == [("h", t, t + timedelta(minutes=50), 3)]
+    assert spark.read.parquet(str(tmp_path / "s")).where("deleted").count() >= 1
