@@ -190,3 +190,21 @@ def test_sessions_merge_and_retract_across_batches(spark, tmp_path):
                         .foreachBatch(table.write), str(tmp_path / "ck"))
     assert [tuple(r) for r in table.read(spark).collect()] == [("h", t, t + timedelta(minutes=50), 3)]
     assert spark.read.parquet(str(tmp_path / "s")).where("deleted").count() >= 1
+
+
+def test_window_counts_with_late_records(spark, tmp_path):
+    t = datetime(2026, 3, 2, 10)
+    inbox = str(tmp_path / "in")
+    _located_records(spark, [(0, i, t, "h", t + timedelta(minutes=m), 200) for i, m in enumerate([0, 5, 30])],
+                     f"{inbox}/part=1")
+    # Second batch: 10:05 is behind the watermark (10:30 - 10 min), 10:25 is on time.
+    _located_records(spark, [(0, 10, t, "h", t + timedelta(minutes=5), 200),
+                             (0, 11, t, "h", t + timedelta(minutes=25), 200)], f"{inbox}/part=2")
+    from logtide.operators.landed import parse_enriched_json
+    landed = parse_enriched_json(table_stream(spark, inbox, max_files_per_trigger=1)).where("landed")
+    counts = ChangelogTable(str(tmp_path / "w"), ["window_start"])
+    run_until_caught_up(windows.windowed_counts(landed).writeStream.outputMode("update")
+                        .foreachBatch(counts.write), str(tmp_path / "ck"))
+    got = {r.window_start: r.requests for r in counts.read(spark).collect()}
+    assert got[t] == 1 and got[t + timedelta(minutes=30)] == 1 and got[t + timedelta(minutes=25)] == 1
+    assert got[t + timedelta(minutes=5)] in (1, 2)
