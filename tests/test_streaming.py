@@ -59,7 +59,8 @@ def _located_records(spark, rows, path):
         data.append((None, bytearray(value.encode()), "access_located", part, off, arrival, 0))
     df = spark.createDataFrame(data, "key binary, value binary, topic string, partition int, offset bigint, "
                                      "timestamp timestamp, timestampType int")
-    df.write.parquet(path)
+    df.coalesce(1).write.parquet(path)
+    time.sleep(1.1)  # later folders get later modification times: the file source's order
     return path
 
 
