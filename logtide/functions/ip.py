@@ -36,8 +36,17 @@ def long_to_ipv4(value: Column) -> Column:
 
 
 def ipv6_to_hex(host: Column) -> Column:
-    """IPv6 in standard text form (compressed or not, any case) to 32 hex digits."""
-    s = F.lower(host)
+    """IPv6 in standard text form (compressed or not, any case) to 32 hex digits.
+
+    A trailing dotted IPv4 part (``::ffff:192.0.2.1``) stands for the last two groups.
+    """
+    raw = F.lower(host)
+    quad = F.regexp_extract(raw, r":(\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})$", 1)
+    quad_value = ipv4_to_long(quad)
+    as_groups = F.concat(F.lower(F.hex(F.shiftright(quad_value, 16))), F.lit(":"),
+                         F.lower(F.hex(quad_value.bitwiseAND(65535))))
+    s = F.when(quad != "", F.when(quad_value.isNotNull(), F.concat(
+        raw.substr(F.lit(1), F.length(raw) - F.length(quad)), as_groups))).otherwise(raw)
     gaps = (F.length(s) - F.length(F.replace(s, F.lit("::"), F.lit("")))) / 2
     has_gap = F.instr(s, "::") > 0
     empty = F.array().cast("array<string>")

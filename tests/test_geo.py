@@ -21,9 +21,11 @@ def test_ip_parsing_matches_ipaddress(spark):
     v4 = [str(ipaddress.IPv4Address(rng.getrandbits(32))) for _ in range(200)]
     v6 = [str(ipaddress.IPv6Address(rng.getrandbits(128))) for _ in range(200)]
     v6 += [ipaddress.IPv6Address(rng.getrandbits(128)).exploded.upper() for _ in range(50)]
-    v6 += ["::", "::1", "1::", "2001:db8::", "fe80::1:2", "2001:DB8:0:0:8:800:200C:417A"]
+    v6 += ["::", "::1", "1::", "2001:db8::", "fe80::1:2", "2001:DB8:0:0:8:800:200C:417A",
+           "::ffff:192.0.2.128", "64:ff9b::192.0.2.33", "1:2:3:4:5:6:1.2.3.4", "::1.2.3.4"]
     odd = ["999.1.1.1", "1.2.3", "1.2.3.4.5", "01.2.3.4x", "host.example", "web:1.2.3.4", "",
-           "1:2:3:4:5:6:7:8:9", "1::2::3", ":::", "12345::", "g::1", None]
+           "1:2:3:4:5:6:7:8:9", "1::2::3", ":::", "12345::", "g::1", "::ffff:999.1.1.1",
+           "1:2:3:4:5:6:7:1.2.3.4", None]
     df = spark.createDataFrame([(h,) for h in v4 + v6 + odd], "h string")
     got = {r.h: (r.a, r.b) for r in df.select("h", ipv4_to_long(F.col("h")).alias("a"),
                                                ipv6_to_hex(F.col("h")).alias("b")).collect()}
