@@ -35,18 +35,32 @@ def long_to_ipv4(value: Column) -> Column:
     )
 
 
+def _let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` evaluated once, however often ``body`` refers to it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def _embedded_quad_as_groups(raw: Column) -> Column:
+    """A trailing dotted IPv4 part rewritten as two hex groups; null if that part is invalid."""
+    def with_quad(quad):
+        def with_value(value):
+            groups = F.concat(F.lower(F.hex(F.shiftright(value, 16))), F.lit(":"),
+                              F.lower(F.hex(value.bitwiseAND(65535))))
+            return F.when(quad == "", raw).when(value.isNotNull(), F.concat(
+                raw.substr(F.lit(1), F.length(raw) - F.length(quad)), groups))
+        return _let(ipv4_to_long(quad), with_value)
+    return _let(F.regexp_extract(raw, r":(\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})$", 1), with_quad)
+
+
 def ipv6_to_hex(host: Column) -> Column:
     """IPv6 in standard text form (compressed or not, any case) to 32 hex digits.
 
     A trailing dotted IPv4 part (``::ffff:192.0.2.1``) stands for the last two groups.
     """
-    raw = F.lower(host)
-    quad = F.regexp_extract(raw, r":(\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})$", 1)
-    quad_value = ipv4_to_long(quad)
-    as_groups = F.concat(F.lower(F.hex(F.shiftright(quad_value, 16))), F.lit(":"),
-                         F.lower(F.hex(quad_value.bitwiseAND(65535))))
-    s = F.when(quad != "", F.when(quad_value.isNotNull(), F.concat(
-        raw.substr(F.lit(1), F.length(raw) - F.length(quad)), as_groups))).otherwise(raw)
+    return _let(_let(F.lower(host), _embedded_quad_as_groups), _hex_groups)
+
+
+def _hex_groups(s: Column) -> Column:
     gaps = (F.length(s) - F.length(F.replace(s, F.lit("::"), F.lit("")))) / 2
     has_gap = F.instr(s, "::") > 0
     empty = F.array().cast("array<string>")
@@ -61,17 +75,18 @@ def ipv6_to_hex(host: Column) -> Column:
         has_gap & (known <= 7),
         F.concat(head, F.array_repeat(F.lit("0"), 8 - known), tail),
     ).when(~has_gap, F.split(s, ":"))
-    well_formed = (
-        s.rlike("^[0-9a-f:]+$")
-        & ~F.contains(s, F.lit(":::"))
-        & (gaps <= 1)
-        & (F.size(expanded) == 8)
-        & F.forall(expanded, lambda g: g.rlike("^[0-9a-f]{1,4}$"))
-    )
-    return F.when(
-        well_formed,
-        F.array_join(F.transform(expanded, lambda g: F.lpad(g, 4, "0")), ""),
-    )
+
+    def finish(groups: Column) -> Column:
+        well_formed = (
+            s.rlike("^[0-9a-f:]+$")
+            & ~F.contains(s, F.lit(":::"))
+            & (gaps <= 1)
+            & (F.size(groups) == 8)
+            & F.forall(groups, lambda g: g.rlike("^[0-9a-f]{1,4}$"))
+        )
+        return F.when(well_formed, F.array_join(F.transform(groups, lambda g: F.lpad(g, 4, "0")), ""))
+
+    return _let(expanded, finish)
 
 
 def cidr_address(network: Column) -> Column:
