@@ -110,9 +110,14 @@ def _samples(documents, documents_each, chars):
     """Sample text by language: the starts of the documents with the smallest id hashes."""
     known = documents.where("lang is not null and text is not null and doc_id is not null").withColumn(
         "draw", F.xxhash64("doc_id"))
-    share = known.groupBy("lang").agg(F.count("*").alias("n")).withColumn(
-        "reach", F.lit(-2.0 ** 63) + F.lit(2.0 ** 64) * F.least(F.lit(1.0), 4 * documents_each / F.col("n")))
-    near = known.join(share, "lang").where("draw <= reach").select("lang", "draw", F.substring("text", 1, chars).alias("text"))
+    # One row per language: there are as many automata later.
+    counts = known.groupBy("lang").count().collect()
+    if not counts:
+        return {}
+    reach = F.create_map(*(F.lit(x) for row in counts for x in (
+        row.lang, -2.0 ** 63 + 2.0 ** 64 * min(1.0, 4 * documents_each / row["count"]))))
+    near = known.where(F.col("draw") <= F.try_element_at(reach, "lang")).select(
+        "lang", "draw", F.substring("text", 1, chars).alias("text"))
     first = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
     rows = near.withColumn("rank", first).where(F.col("rank") <= documents_each).orderBy("lang", "rank").collect()
     samples = {}
