@@ -28,9 +28,10 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with a mark in the place of every secret."""
-    found = secret_scan.secret_spans(docs)
-    clean = secret_scan.redact(F.col("text"), F.col("spans"))
-    return found.withColumn("text", clean).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    found = secret_scan.secret_spans(docs.select("text", F.struct("*").alias("row")))
+    clean = found.select("row", secret_scan.redact(F.col("text"), F.col("spans")).alias("text"))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return clean.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -70,7 +70,7 @@ def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``documents`` whose text holds no passage of a test item."""
     text = F.xxhash64(documents["text"])
     leaky = leaks(documents.select(text.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("leaky")).distinct()
-    return documents.join(leaky, text == F.col("leaky"), "left_anti")
+    return documents.join(leaky, text == leaky["leaky"], "left_anti")
 
 
 def leaked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

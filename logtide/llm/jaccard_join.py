@@ -170,7 +170,7 @@ def first_of_each_class(documents: DataFrame) -> DataFrame:
     Rows without a ``doc_id`` are compared with none and stay.
     """
     others = near_duplicates(documents).where("doc_id != class_id").select(F.col("doc_id").alias("other"))
-    return documents.join(others, F.col("other") == documents["doc_id"], "left_anti")
+    return documents.join(others, others["other"] == documents["doc_id"], "left_anti")
 
 
 def joined_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

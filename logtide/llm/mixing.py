@@ -74,9 +74,9 @@ def mix(documents: DataFrame, seed: int = 0) -> DataFrame:
     """
     copies = (sampled(documents, seed).groupBy("doc_id", "text_hash").agg(F.min("copies").cast("int").alias("copies"))
               .where("copies > 0"))
-    same = documents["doc_id"].eqNullSafe(copies["doc_id"]) & (F.xxhash64(documents["text"]) == copies["text_hash"])
-    repeat = F.explode(F.array_repeat(F.lit(1), copies["copies"]))
-    return documents.join(copies, same).select(*(documents[c] for c in documents.columns), repeat.alias("_")).drop("_")
+    rows = documents.select(F.struct("*").alias("row"))
+    same = F.col("row.doc_id").eqNullSafe(copies["doc_id"]) & (F.xxhash64("row.text") == copies["text_hash"])
+    return rows.join(copies, same).select(F.explode(F.array_repeat("row", F.col("copies"))).alias("row")).select("row.*")
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
