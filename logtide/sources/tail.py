@@ -9,13 +9,16 @@ byte ranges, so the files must be on storage every executor can read.
 * Only complete lines are emitted; a partial last line waits for its LF.
 * A restart resumes from the checkpointed offsets after the last complete line.
 * Rotation (same name, new identity) reads the rest of the old file, found by
-  its identity among its siblings, then the new file from its beginning.
-  Truncation (same identity, shorter file) restarts the file from its beginning.
+  its identity among its siblings, then the new file from its beginning. That
+  holds for files rotated between planning and reading a batch, too.
+  Truncation restarts the file from its beginning. It shows by a shorter file, or
+  by other bytes before the last offset if the file has grown again.
 
 Lines split on LF only; a CR before it stays in the line.
 """
 
 import glob
+import hashlib
 import os
 import sys
 
@@ -46,9 +49,16 @@ def _complete_end(path: str, size: int) -> int:
     return 0
 
 
+def _mark(path: str, end: int) -> str:
+    """Digest of the last bytes before ``end``, to tell whether a file was written anew."""
+    with open(path, "rb") as f:
+        f.seek(max(0, end - 256))
+        return hashlib.sha256(f.read(min(end, 256))).hexdigest()
+
+
 class FileRange(InputPartition):
-    def __init__(self, path: str, start: int, end: int, whole: bool = False):
-        self.path, self.start, self.end, self.whole = path, start, end, whole
+    def __init__(self, path: str, ident: str, start: int, end: int, whole: bool = False):
+        self.path, self.ident, self.start, self.end, self.whole = path, ident, start, end, whole
 
 
 class TailReader(DataSourceStreamReader):
@@ -65,7 +75,8 @@ class TailReader(DataSourceStreamReader):
                 st = os.stat(path)
             except FileNotFoundError:
                 continue
-            state[path] = {"id": _identity(st), "end": _complete_end(path, st.st_size)}
+            end = _complete_end(path, st.st_size)
+            state[path] = {"id": _identity(st), "end": end, "mark": _mark(path, end)}
         return state
 
     def latestOffset(self) -> dict:
@@ -77,20 +88,28 @@ class TailReader(DataSourceStreamReader):
             before = start.get(path)
             if before is None:
                 if now["end"] > 0:
-                    parts.append(FileRange(path, 0, now["end"]))
+                    parts.append(FileRange(path, now["id"], 0, now["end"]))
             elif before["id"] != now["id"]:
                 old = self._find_rotated(path, before["id"])
                 if old is not None:
-                    parts.append(FileRange(old, before["end"], os.stat(old).st_size, whole=True))
+                    parts.append(FileRange(old, before["id"], before["end"], os.stat(old).st_size, whole=True))
                 if now["end"] > 0:
-                    parts.append(FileRange(path, 0, now["end"]))
-            elif now["end"] < before["end"]:
+                    parts.append(FileRange(path, now["id"], 0, now["end"]))
+            elif now["end"] < before["end"] or self._rewritten(path, before, now):
                 if now["end"] > 0:
-                    parts.append(FileRange(path, 0, now["end"]))
+                    parts.append(FileRange(path, now["id"], 0, now["end"]))
             elif now["end"] > before["end"]:
-                parts.append(FileRange(path, before["end"], now["end"]))
+                parts.append(FileRange(path, now["id"], before["end"], now["end"]))
         return parts
 
+    def _rewritten(self, path: str, before: dict, now: dict) -> bool:
+        if "mark" not in before or before["end"] == 0:
+            return False
+        if now["end"] == before["end"]:
+            return now["mark"] != before["mark"]
+        found = path if _identity(os.stat(path)) == now["id"] else self._find_rotated(path, now["id"])
+        return found is not None and _mark(found, before["end"]) != before["mark"]
+
     @staticmethod
     def _find_rotated(path: str, ident: str):
         folder = os.path.dirname(path)
@@ -104,16 +123,23 @@ class TailReader(DataSourceStreamReader):
         return None
 
     def read(self, partition: FileRange):
-        with open(partition.path, "rb") as f:
+        f = open(partition.path, "rb") if os.path.exists(partition.path) else None
+        if f is None or _identity(os.fstat(f.fileno())) != partition.ident:
+            if f is not None:
+                f.close()
+            moved = self._find_rotated(partition.path, partition.ident)
+            if moved is None:
+                raise FileNotFoundError(f"{partition.path} was replaced before its lines were read")
+            f = open(moved, "rb")
+        with f:
             f.seek(partition.start)
-            data = f.read(partition.end - partition.start)
-        lines = data.split(b"\n")
-        if lines and lines[-1] == b"":
-            lines.pop()
-        elif lines and not partition.whole:
-            lines.pop()
-        for raw in lines:
-            yield (partition.path, raw.decode("utf-8", errors="replace"))
+            left = partition.end - partition.start
+            while left > 0:
+                raw = f.readline(left)
+                left -= len(raw)
+                if not raw or not (raw.endswith(b"\n") or partition.whole):
+                    break
+                yield (partition.path, raw.removesuffix(b"\n").decode("utf-8", errors="replace"))
 
     def commit(self, end: dict) -> None:
         pass
