@@ -27,16 +27,12 @@ DEDUPE_BUCKETS = 256
 def _dedupe_fn(horizon_us: int):
     """Per hash bucket: keep each value's first arriving copy, vectorised with pandas."""
     def fn(key, batches, state):
-        watermark_us = state.getCurrentWatermarkMs() * 1000
         seen = {}
         if state.exists:
             digests, firsts = state.get
-            seen = {bytes(d): f for d, f in zip(digests, firsts) if f + horizon_us >= watermark_us}
-        if state.hasTimedOut:
-            pdf = None
-        else:
-            pdf = pd.concat(list(batches), ignore_index=True)
-        if pdf is not None and len(pdf):
+            seen = {bytes(d): f for d, f in zip(digests, firsts)}
+        pdf = pd.concat(list(batches), ignore_index=True)
+        if len(pdf):
             pdf["_digest"] = pdf["_digest"].map(bytes)
             firsts = (pdf.sort_values(["_arrival_us", "partition", "offset"])
                       .drop_duplicates("_digest", keep="first"))
@@ -48,35 +44,36 @@ def _dedupe_fn(horizon_us: int):
                                     "partition": fresh["partition"].astype("int32").values,
                                     "offset": fresh["offset"].astype("int64").values,
                                     "value": fresh["value_text"].values})
+        # Partitions may lag behind each other, so values are remembered for twice the horizon.
         if seen:
+            oldest = max(seen.values()) - 2 * horizon_us
+            seen = {d: f for d, f in seen.items() if f >= oldest}
             state.update((list(seen.keys()), list(seen.values())))
-            state.setTimeoutTimestamp(int((min(seen.values()) + horizon_us) // 1000) + 1)
-        elif state.exists:
-            state.remove()
     return fn
 
 
-def dedupe_redelivered(records: DataFrame, horizon_us: int = 3_600_000_000, delay: str = "1 minute",
+def dedupe_redelivered(records: DataFrame, horizon_us: int = 3_600_000_000,
                        buckets: int = DEDUPE_BUCKETS) -> DataFrame:
     """First arriving copy of each non-null value; copies within the horizon after it dropped.
 
+    A value not seen before is never dropped, however late its partition lags.
+
     State is kept per hash bucket of the value's SHA-256 digest, holding the
     digests first seen within the horizon; each call deduplicates a whole bucket
-    of the micro-batch at once. Entries expire once the watermark on arrival time
-    passes their first arrival plus the horizon.
+    of the micro-batch at once. Entries expire once the bucket holds an arrival
+    two horizons later.
     """
     digest = F.unhex(F.sha2(F.col("value"), 256))
     staged = (records.where(F.col("value").isNotNull())
               .withColumn("_arrival_us", F.unix_micros("timestamp"))
               .withColumn("_digest", digest)
               .withColumn("_bucket", F.pmod(F.xxhash64("_digest"), F.lit(buckets)))
-              .withColumn("value_text", F.make_valid_utf8(F.col("value").cast("string")))
-              .withWatermark("timestamp", delay))
+              .withColumn("value_text", F.make_valid_utf8(F.col("value").cast("string"))))
     return (staged.select("_bucket", "_digest", "topic", "partition", "offset", "_arrival_us",
                           "value_text", "timestamp")
             .groupBy("_bucket")
             .applyInPandasWithState(_dedupe_fn(horizon_us), DEDUPE_OUTPUT, DEDUPE_STATE, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+                                    GroupStateTimeout.NoTimeout))
 
 
 SESSION_OUTPUT = "host string, start_us bigint, end_us bigint, requests bigint, deleted boolean"

@@ -160,7 +160,8 @@ def test_dedupe_across_micro_batches(spark, tmp_path):
     t = datetime(2026, 3, 2, 10)
     first = [(0, 1, t, "a", t, 200), (0, 2, t + timedelta(seconds=5), "b", t, 200)]
     later = [(0, 3, t + timedelta(minutes=20), "a", t, 200), (1, 1, t + timedelta(minutes=21), "c", t, 200),
-             (0, 4, t + timedelta(minutes=22), "b", t, 200)]
+             (0, 4, t + timedelta(minutes=22), "b", t, 200),
+             (2, 1, t - timedelta(hours=3), "from a partition that lags", t, 200)]
     inbox = str(tmp_path / "in")
     _located_records(spark, first, f"{inbox}/part=1")
     _located_records(spark, later, f"{inbox}/part=2")
@@ -171,7 +172,7 @@ def test_dedupe_across_micro_batches(spark, tmp_path):
         lambda df, i: write_idempotent(df, out, i)), str(tmp_path / "ck"))
     assert query.lastProgress is not None
     got = sorted((r.partition, r.offset) for r in read_appended(spark, out).collect())
-    assert got == [(0, 1), (0, 2), (1, 1)]
+    assert got == [(0, 1), (0, 2), (1, 1), (2, 1)]
     batches = {r._batch_id for r in spark.read.parquet(out).collect()}
     assert len(batches) >= 2
 
