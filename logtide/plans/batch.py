@@ -1,5 +1,7 @@
 """Batch enrichment jobs: log folders and topic ranges into the located table."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,15 +24,16 @@ def enrich_file_lines(lines: DataFrame, index: geo.GeoIndex,
     return enrich.with_event_date(located), bad
 
 
-def run_file_enrichment(lines: DataFrame, index: geo.GeoIndex, out_dir: str) -> DataFrame:
+def run_file_enrichment(lines: DataFrame, index: geo.GeoIndex, out_dir: str, source: str) -> DataFrame:
     """Writes located rows (partitioned by event_date) and the quarantine; returns the located table.
 
-    Dynamic partition overwrite makes a rerun replace the dates it writes
-    instead of adding rows twice.
+    Both tables keep the rows of each ``source`` (the folder and kind of files read) in a
+    folder of their own, so a rerun replaces what it wrote before and nothing else.
     """
     located, bad = enrich_file_lines(lines, index)
-    sink.replace_partitions(located, f"{out_dir}/located", ["event_date"])
-    sink.replace_partitions(bad, f"{out_dir}/quarantine", [])
+    own = f"input={hashlib.sha256(source.encode()).hexdigest()[:16]}"
+    located.write.mode("overwrite").partitionBy("event_date").parquet(f"{out_dir}/located/{own}")
+    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine/{own}")
     return located.sparkSession.read.parquet(f"{out_dir}/located").select(*LOCATED_COLUMNS)
 
 
@@ -41,7 +44,7 @@ def enrich_log_files_batch(spark: SparkSession, tables_dir: str, root: str = LOG
     from logtide.sources.files import select_log_files
     chosen = select_log_files(lines, root, ".log")
     return run_file_enrichment(chosen, geo_index(spark, tables_dir),
-                               out_dir or scratch_dir(spark, "enrich-files"))
+                               out_dir or scratch_dir(spark, "enrich-files"), f"logs {root}")
 
 
 def backfill_rotated_log_files(spark: SparkSession, tables_dir: str, root: str = LOG_ROOT,
@@ -51,7 +54,7 @@ def backfill_rotated_log_files(spark: SparkSession, tables_dir: str, root: str =
     from logtide.sources.files import select_archive_files
     chosen = select_archive_files(lines, root)
     return run_file_enrichment(chosen, geo_index(spark, tables_dir),
-                               out_dir or scratch_dir(spark, "backfill"))
+                               out_dir or scratch_dir(spark, "backfill"), f"archives {root}")
 
 
 def enrich_records(records: DataFrame, index: geo.GeoIndex, lenient_dates: bool = False):
