@@ -25,7 +25,6 @@ PROTOCOL = "HTTP/1.0"
 SIZE_MEAN, SIZE_STDDEV = 5000.0, 50.0
 GAP_MIN, GAP_MAX = 30, 300
 AGENT_WEIGHTS = [0.5, 0.3, 0.1, 0.05, 0.05]
-SERVERS = ["example1", "example2"]
 
 # Word pools for made-up paths and referrer addresses.
 WORDS = ["about", "archive", "blog", "data", "docs", "files", "help", "home", "images", "info",
@@ -41,13 +40,15 @@ BLOCK = 1 << 20
 
 
 def url_paths(seed: int, count: int = 10) -> list:
-    """``count`` text-file paths of depth 0 to 2, fixed by the seed."""
+    """``count`` different text-file paths of depth 0 to 2, fixed by the seed."""
     rng = random.Random(f"{seed}:urls")
     paths = []
-    for _ in range(count):
+    while len(paths) < count:
         depth = rng.randint(0, 2)
         folders = "".join(f"/{rng.choice(WORDS)}" for _ in range(depth))
-        paths.append(f"{folders}/{rng.choice(WORDS)}.{rng.choice(TEXT_EXTENSIONS)}")
+        path = f"{folders}/{rng.choice(WORDS)}.{rng.choice(TEXT_EXTENSIONS)}"
+        if path not in paths:
+            paths.append(path)
     return paths
 
 
@@ -77,10 +78,11 @@ def random_ipv4(seed, row_id: Column) -> Column:
 
 
 def random_referrer(seed, row_id: Column) -> Column:
+    """A made-up address; its last part comes from the row id, so no two rows share one."""
     scheme = _pick(seed, "ref.scheme", row_id, ["http", "https"])
     return F.concat(scheme, F.lit("://www."), _pick(seed, "ref.domain", row_id, DOMAINS), F.lit("."),
                     _pick(seed, "ref.tld", row_id, TLDS), F.lit("/"),
-                    _pick(seed, "ref.path", row_id, WORDS), F.lit("/"))
+                    _pick(seed, "ref.path", row_id, WORDS), F.lit("/"), F.lower(F.hex(row_id)), F.lit("/"))
 
 
 def assign_weighted(df: DataFrame, row_key: Column, out: str, values: list, weights=None,
@@ -138,10 +140,11 @@ def event_times(df: DataFrame, row_key: Column, block: list, order: list, start:
 
 
 def synthesize_logs(ids: DataFrame, seed: int, start: datetime, step: float | None = None,
-                    id_col: str = "id", host: Column | None = None) -> DataFrame:
+                    id_col: str = "id", host: Column | None = None, overrides: dict | None = None) -> DataFrame:
     """Synthetic access events for the rows of ``ids`` (a bigint ``id`` column).
 
-    ``host`` replaces the random IPv4 client address when given.
+    ``host`` replaces the random IPv4 client address when given. ``overrides`` maps names of
+    output columns to expressions over them that replace the drawn values.
     """
     rid = F.col(id_col)
     urls, agents = url_paths(seed), user_agents(seed)
@@ -163,8 +166,9 @@ def synthesize_logs(ids: DataFrame, seed: int, start: datetime, step: float | No
         df = event_times(df, F.col("id"), ["_block"], ["id"], start, step, seed, position="id")
     else:
         df = event_times(df, F.col("id"), ["_block"], ["id"], start, None, seed)
-    return df.select("id", "host", "user_id", F.col("event_time").alias("datetime"), "req_method",
-                     "req_url", "req_protocol", "status", "bytes", "referrer", "user_agent")
+    df = df.select("id", "host", "user_id", F.col("event_time").alias("datetime"), "req_method",
+                   "req_url", "req_protocol", "status", "bytes", "referrer", "user_agent")
+    return df.withColumns(overrides) if overrides else df
 
 
 def synthesize_ids(spark: SparkSession, n: int, partitions: int | None = None) -> DataFrame:

@@ -21,7 +21,7 @@ def test_synthetic_distributions(spark):
     status = {r.status: r["count"] / n for r in rows.groupBy("status").count().collect()}
     for value, weight in zip(synth.STATUSES, synth.STATUS_WEIGHTS):
         assert abs(status[value] - weight) < 0.005
-    assert rows.select("req_url").distinct().count() <= 10
+    assert rows.select("req_url").distinct().count() == 10
     assert rows.select("user_agent").distinct().count() == 5
     first = rows.where("id = 0").first()
     assert first.datetime == datetime(2026, 3, 2, 0, 0, 1)
