@@ -13,7 +13,7 @@ MONTHS = {
 }
 
 LENIENT_WHEN = (
-    r"^(\d{1,2})/([A-Za-z]+)/(\d{4}):(\d{1,2}):(\d{1,2}):(\d{1,2})\s([+\-])(\d{2})(\d{2})$"
+    r"^(\d{1,2})/([A-Za-z]+)/(\d{4}):(\d{1,2}):(\d{1,2}):(\d{1,2})\s([+\-])(\d{2})(\d{2})\z"
 )
 
 

@@ -40,7 +40,8 @@ CLF_DATE_FORMAT = "d/MMM/yyyy:HH:mm:ss Z"
 
 def pack_groups(line: Column) -> Column:
     """One regex pass: the packed groups of a matching line, else the line itself."""
-    return F.regexp_replace(line, ACCESS_LOG_PATTERN, _PACKED_GROUPS)
+    # In Java, $ also matches before a last line end such as U+0085; \z does not.
+    return F.regexp_replace(line, ACCESS_LOG_PATTERN.removesuffix("$") + r"\z", _PACKED_GROUPS)
 
 
 def unpack_groups(packed: Column) -> Column:

@@ -85,5 +85,5 @@ def _iterate(y, step, hint, reliable, tolerance, max_iterations, steps_per_job):
         y.unpersist()
         y = new
         if change < tolerance:
-            break
-    return y
+            return y
+    raise RuntimeError(f"link ranks still change by {change:.2g} after {done} iterations")

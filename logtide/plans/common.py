@@ -38,6 +38,7 @@ def geo_index(spark: SparkSession, tables_dir: str) -> GeoIndex:
     stamp = os.path.getmtime(local) if os.path.exists(local) else None
     key = (spark.sparkContext.applicationId, path, stamp)
     if stamp is None or key not in _INDEXES:
+        spark.catalog.refreshByPath(path)
         _INDEXES[key] = build_geo_index(table(spark, tables_dir, "geo_networks"))
     return _INDEXES[key]
 

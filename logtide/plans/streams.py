@@ -61,13 +61,19 @@ def enrich_topic_to_table_stream(spark: SparkSession, tables_dir: str) -> DataFr
     return read_appended(spark, f"{work}/located").select(*ENRICHED_COLUMNS, "event_date")
 
 
+def current_table(spark: SparkSession, path: str) -> DataFrame:
+    """The table as it is now: what Spark cached of files since replaced is dropped first."""
+    spark.catalog.refreshByPath(path)
+    return spark.read.parquet(path)
+
+
 def refresh_geo_ranges_in_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enrichment that reads the location table again for every micro-batch."""
     use_utc(spark)
     work = scratch_dir(spark, "enrich-refresh")
     networks = table_path(tables_dir, "geo_networks")
     handler = stream_enrich.TopicEnrichment(
-        stream_enrich.refreshing_index(lambda: spark.read.parquet(networks)),
+        stream_enrich.refreshing_index(lambda: current_table(spark, networks)),
         quarantine_path=f"{work}/quarantine", values_path=f"{work}/values")
     records = table_stream(spark, table_path(tables_dir, "http_log_records"))
     run_until_caught_up(records.writeStream.foreachBatch(handler), f"{work}/checkpoint")
@@ -149,11 +155,10 @@ class _SyntheticBatches:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        try:
+        before = 0
+        if batch_id:
             progress = spark.read.parquet(f"{self.work}/progress")
             before = progress.where(F.col("_batch_id") < batch_id).agg(F.sum("n")).first()[0] or 0
-        except Exception:
-            before = 0
         rows = batch.select("topic", "partition", "offset").withColumn(
             "_block", F.floor(F.col("offset") / synth.BLOCK))
         rows = synth.prefix_sum(rows, ["topic", "partition", "_block"], ["offset"], F.lit(1), "_pos")
