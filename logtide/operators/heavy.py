@@ -1,47 +1,26 @@
 """Heavy hitters: values holding at least a given share of all rows.
 
-Two passes keep the shuffle small when most values are rare (long query strings
-make nearly every URL distinct). A value with a global share of at least
-``support`` has at least that share inside some partition, so each task lists
-its locally frequent values (pandas value counts on Arrow batches). The
-candidates are then counted exactly: rows are kept only when their value is a
-candidate, and those rows are aggregated partially before the exchange.
+Every value belongs to one of a few parts, and each part is one frequent-items
+sketch. Tasks fill the sketches of their own rows, so only sketches are shuffled
+and a value with a large share of the rows costs no more than any other.
 """
 
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-MAX_BROADCAST_CANDIDATES = 1_000_000
+import math
 
-
-def _local_candidates(column: str, support: float):
-    """Per task: its locally frequent values, plus one null-valued row carrying its row count."""
-    def per_partition(batches):
-        counts = None
-        total = 0
-        for pdf in batches:
-            vc = pdf[column].value_counts()
-            total += len(pdf)
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        frequent = [] if counts is None else list(counts[counts >= support * total].index)
-        yield pd.DataFrame({column: frequent + [None], "_rows": [0] * len(frequent) + [total]})
-    return per_partition
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 
-def heavy_hitters(df: DataFrame, column: str, support: float) -> DataFrame:
-    """Values of ``column`` (nulls ignored) with share >= support, and their exact counts.
+def heavy_hitters(df: DataFrame, column: str, support: float, error: float = 0.05, parts: int = 16) -> DataFrame:
+    """Values of ``column`` (nulls ignored) with share >= support, and their ``count``.
 
-    The candidate list is small and is cached once; its row count is the size
-    check for broadcasting it into the counting pass.
+    No such value is missed. A count is never too low, and at most ``error * support`` of
+    all rows too high; with fewer distinct values than a sketch holds, counts are exact.
     """
-    values = df.select(column).where(F.col(column).isNotNull())
-    schema = f"`{column}` {values.schema[column].dataType.simpleString()}, _rows bigint"
-    local = values.mapInPandas(_local_candidates(column, support), schema).cache()
-    total = local.agg(F.sum("_rows")).first()[0] or 0
-    candidates = local.where(F.col(column).isNotNull()).select(column).distinct()
-    if candidates.count() <= MAX_BROADCAST_CANDIDATES:
-        candidates = F.broadcast(candidates)
-    counted = (values.join(candidates, column, "left_semi").groupBy(column)
-               .agg(F.count("*").alias("count")))
-    return counted.where(F.col("count") >= F.lit(support * total))
+    held = math.ceil(3 / (error * support))
+    top = F.call_function("approx_top_k", F.col(column), F.lit(math.ceil(1 / support) + 1), F.lit(held))
+    sketches = (df.where(F.col(column).isNotNull()).groupBy(F.pmod(F.xxhash64(column), F.lit(parts)).alias("_part"))
+                .agg(F.count("*").alias("_rows"), top.alias("_top")))
+    total = F.sum("_rows").over(Window.partitionBy(F.lit(0)))
+    return (sketches.select(total.alias("_total"), F.col("_top")).select("_total", F.inline("_top"))
+            .where(F.col("count") >= support * F.col("_total")).select(F.col("item").alias(column), "count"))

@@ -9,45 +9,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logtide.functions.text import decode_utf8
 from logtide.schemas import ENRICHED_COLUMNS, ENRICHED, TOPIC_ID_COLUMNS
 
 UTC_MILLIS_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z$"
 UTC_MILLIS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSX"
 
-# The JSON layout: the enriched record with ``datetime`` read as text first.
+# The JSON layout: the enriched record with ``datetime`` read as text first, as a member of
+# another object. Text after the record's end then spoils the whole, or ``whole`` is missing.
 JSON_SCHEMA = T.StructType([
-    T.StructField(f.name, T.StringType() if f.name == "datetime" else f.dataType)
-    for f in ENRICHED.fields
+    T.StructField("record", T.StructType([
+        T.StructField(f.name, T.StringType() if f.name == "datetime" else f.dataType)
+        for f in ENRICHED.fields])),
+    T.StructField("whole", T.BooleanType()),
 ])
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+TEXT_COLUMNS = [f.name for f in ENRICHED.fields if isinstance(f.dataType, T.StringType)]
+# A text field with a value that isn't text, which Spark would turn into text.
+NOT_TEXT = rf'"({"|".join(TEXT_COLUMNS)})"\s*:\s*[^"\s]'
 
 
 def parse_enriched_json(records: DataFrame, value: str = "value") -> DataFrame:
     """Adds the 21 enriched columns and ``landed`` (true when the record decodes)."""
-    text = decode_utf8(F.col(value))
-    parsed = records.withColumn("_j", F.from_json(text, JSON_SCHEMA))
-    when = F.col("_j.datetime")
-    instant = F.when(when.rlike(UTC_MILLIS_PATTERN), F.try_to_timestamp(when, F.lit(UTC_MILLIS_FORMAT)))
-    fields = [instant.alias(c) if c == "datetime" else F.col(f"_j.{c}").alias(c) for c in ENRICHED_COLUMNS]
+    text = F.col(value).cast("string")
+    whole = F.when(F.is_valid_utf8(text), F.concat(F.lit('{"record":'), text, F.lit(',"whole":true}')))
     keep = [c for c in records.columns if c not in ENRICHED_COLUMNS]
-    out = parsed.select(*keep, *fields)
+    row = F.struct(*(F.col(f"`{c}`") for c in keep), F.from_json(whole, JSON_SCHEMA, JSON_OPTIONS).alias("_json"),
+                   F.regexp_extract_all(text, F.lit(NOT_TEXT), F.lit(1)).alias("_wrong"))
+    # Passing the row through a generator keeps filters on the fields above the parser,
+    # which would run once more for each.
+    parsed = records.select(F.inline(F.array(row)))
+    when = F.when(F.col("_json.whole"), F.col("_json.record.datetime"))
+    fields = {c: F.col(f"_json.record.{c}") for c in ENRICHED_COLUMNS}
+    fields |= {c: F.when(~F.array_contains("_wrong", c), fields[c]) for c in TEXT_COLUMNS}
+    fields["datetime"] = F.when(when.rlike(UTC_MILLIS_PATTERN), F.try_to_timestamp(when, F.lit(UTC_MILLIS_FORMAT)))
+    out = parsed.select(*keep, *(column.alias(c) for c, column in fields.items()))
     return out.withColumn("landed", F.col("datetime").isNotNull())
 
 
-def landed_records(records: DataFrame, distinct_values: bool = True) -> DataFrame:
-    """The 21 enriched columns of every landed record.
+def landed_records(records: DataFrame, columns=ENRICHED_COLUMNS) -> DataFrame:
+    """The given columns of every landed record; byte-identical values count once.
 
-    With ``distinct_values`` byte-identical values count once (redeliveries of an
-    at-least-once sink). Rows are deduplicated on the SHA-256 digest of the raw
-    value after parsing, so the shuffle carries the 32-byte digest and only the
-    parsed columns a query goes on to use, not the JSON text.
+    Redeliveries of an at-least-once sink repeat a value. Rows are told apart by the
+    SHA-256 digest of the value, so the shuffle carries the digest and the columns
+    a query goes on to use, not the JSON text.
     """
-    values = records.select("value").where(F.col("value").isNotNull())
-    parsed = parse_enriched_json(values).where("landed")
-    if distinct_values:
-        parsed = (parsed.withColumn("_digest", F.unhex(F.sha2(F.col("value"), 256)))
-                  .dropDuplicates(["_digest"]))
-    return parsed.select(*ENRICHED_COLUMNS)
+    values = records.where(F.col("value").isNotNull()).select(
+        "value", F.unhex(F.sha2(F.col("value"), 256)).alias("_digest"))
+    landed = parse_enriched_json(values).where("landed")
+    return landed.select("_digest", *columns).distinct().select(*columns)
 
 
 def landed_with_ids(records: DataFrame) -> DataFrame:

@@ -1,72 +1,73 @@
 """Client visits: runs of requests with no gap above a threshold.
 
-A plain ``Window.partitionBy(host)`` would sort all of a client's requests in one
-task, and one crawler can send a tenth of all traffic. Instead requests are cut
-into fixed time buckets per client: sessions are found inside each (client,
-bucket) with a window, and stitched across buckets using one summary row per
-(client, bucket). Only the summaries, bounded by the covered time span, are
-ordered per client.
+Requests are first summed up per client and time bucket. A bucket is no wider than
+the gap, so all its requests belong to one visit, and a crawler with a tenth of
+the traffic is aggregated like everyone else. Only the buckets, whose number is
+bounded by the time covered, are put in order per client and joined into visits.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtide.functions.timeparts import utc_date
-from logtide.sinks.tables import materialize
 
 
-def sessionize(events: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 3600,
+def join_spans(spans: DataFrame, gap_seconds: int = 1800, key: str = "host") -> DataFrame:
+    """``spans`` with ``session_start``: the first time of the visit that each belongs to.
+
+    ``spans`` has ``first`` and ``last`` times, and no two spans of a key overlap. A visit goes
+    on while the next span starts at most ``gap_seconds`` after the last one ended.
+    """
+    in_order = Window.partitionBy(key).orderBy("first")
+    idle = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    opens = F.when(F.coalesce(idle > gap_seconds * 1_000_000, F.lit(True)), F.col("first"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (spans.withColumn("_opens", opens)
+            .withColumn("session_start", F.last("_opens", ignorenulls=True).over(so_far)).drop("_opens"))
+
+
+def stream_sessions(spans: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """One row per session of the spans that a stream keeps: host, session_start, session_end, requests."""
+    return (join_spans(spans.where(F.col("host").isNotNull()), gap_seconds).groupBy("host", "session_start")
+            .agg(F.max("last").alias("session_end"), F.sum("requests").alias("requests")))
+
+
+def _bucketed(events, gap_seconds, bucket_seconds, key, ts):
+    """Events with their bucket, and the buckets with their visit."""
+    width = min(bucket_seconds or gap_seconds, gap_seconds) * 1_000_000
+    events = events.where(F.col(key).isNotNull()).withColumn("_bucket", F.floor(F.unix_micros(ts) / width))
+    spans = events.groupBy(key, "_bucket").agg(
+        F.min(ts).alias("first"), F.max(ts).alias("last"), F.count("*").alias("requests"), F.sum("bytes").alias("bytes"))
+    return events, join_spans(spans, gap_seconds, key)
+
+
+def _summed(spans, key):
+    return spans.groupBy(key, "session_start").agg(
+        F.max("last").alias("session_end"), F.sum("requests").alias("requests"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes"))
+
+
+def visits(events: DataFrame, gap_seconds: int = 1800, key: str = "host", ts: str = "datetime") -> DataFrame:
+    """One row per session without its URLs: key, session_start, session_end, requests, bytes."""
+    return _summed(_bucketed(events, gap_seconds, None, key, ts)[1], key)
+
+
+def sessionize(events: DataFrame, gap_seconds: int = 1800, bucket_seconds: int | None = None,
                key: str = "host", ts: str = "datetime") -> DataFrame:
     """One row per session: key, session_start, session_end, requests, distinct_urls, bytes.
 
     A session starts at a key's first request and at every request more than
     ``gap_seconds`` after the previous one; a gap of exactly ``gap_seconds``
-    continues the session and equal times never split one.
+    continues the session and equal times never split one. Requests without a key
+    are left out. Buckets are as wide as the gap unless ``bucket_seconds`` is less.
     """
-    gap = gap_seconds * 1_000_000
-    ev = events.select(F.col(key).alias("_k"), F.col(ts).alias("_t"), "req_url", "bytes")
-    ev = ev.withColumn("_b", F.floor(F.unix_micros("_t") / (bucket_seconds * 1_000_000)))
-    in_bucket = Window.partitionBy("_k", "_b").orderBy("_t")
-    prev = F.lag("_t").over(in_bucket)
-    ev = ev.withColumn("_new", F.when(
-        prev.isNull() | ((F.unix_micros("_t") - F.unix_micros(prev)) > gap), 1).otherwise(0))
-    ev = ev.withColumn("_local", F.sum("_new").over(
-        in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - 1)
-
-    # The one pass over the requests: a row per (key, bucket, piece, url), small
-    # next to the requests and stored once; everything after reads only it.
-    pieces = materialize(ev.groupBy("_k", "_b", "_local", "req_url").agg(
-        F.min("_t").alias("_ls"), F.max("_t").alias("_le"),
-        F.count("*").alias("_n"), F.sum("bytes").alias("_bytes")))
-    local = pieces.groupBy("_k", "_b", "_local").agg(
-        F.min("_ls").alias("_ls"), F.max("_le").alias("_le"),
-        F.sum("_n").alias("_n"), F.sum("_bytes").alias("_bytes"))
-    buckets = local.groupBy("_k", "_b").agg(
-        F.min("_ls").alias("_first"), F.max("_le").alias("_last"),
-        F.count("*").alias("_pieces"), F.max_by("_ls", "_local").alias("_last_start"))
-    by_bucket = Window.partitionBy("_k").orderBy("_b")
-    prev_last = F.lag("_last").over(by_bucket)
-    buckets = buckets.withColumn("_continues", prev_last.isNotNull() & (
-        (F.unix_micros("_first") - F.unix_micros(prev_last)) <= gap))
-    own_open = F.when((F.col("_pieces") > 1) | ~F.col("_continues"), F.col("_last_start"))
-    buckets = buckets.withColumn("_open", F.last(own_open, ignorenulls=True).over(
-        by_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    buckets = buckets.withColumn("_inherited", F.lag("_open").over(by_bucket))
-
-    mapping = local.join(buckets.select("_k", "_b", "_continues", "_inherited"), ["_k", "_b"])
-    mapping = mapping.withColumn("session_start", F.when(
-        (F.col("_local") == 0) & F.col("_continues"), F.col("_inherited")).otherwise(F.col("_ls")))
-    sessions = mapping.groupBy("_k", "session_start").agg(
-        F.max("_le").alias("session_end"), F.sum("_n").alias("requests"),
-        F.coalesce(F.sum("_bytes"), F.lit(0)).cast("bigint").alias("bytes"))
-
-    urls = (pieces.where(F.col("req_url").isNotNull()).select("_k", "_b", "_local", "req_url")
-            .join(mapping.select("_k", "_b", "_local", "session_start"), ["_k", "_b", "_local"])
-            .groupBy("_k", "session_start").agg(F.countDistinct("req_url").alias("distinct_urls")))
-    out = sessions.join(urls, ["_k", "session_start"], "left")
-    return out.select(
-        F.col("_k").alias(key), "session_start", "session_end", F.col("requests").cast("bigint"),
-        F.coalesce("distinct_urls", F.lit(0)).cast("bigint").alias("distinct_urls"), "bytes")
+    events, spans = _bucketed(events, gap_seconds, bucket_seconds, key, ts)
+    urls = (events.where(F.col("req_url").isNotNull()).select(key, "_bucket", "req_url").distinct()
+            .join(spans.select(key, "_bucket", "session_start"), [key, "_bucket"])
+            .groupBy(key, "session_start").agg(F.countDistinct("req_url").alias("distinct_urls")))
+    return _summed(spans, key).join(urls, [key, "session_start"], "left").select(
+        key, "session_start", "session_end", "requests",
+        F.coalesce("distinct_urls", F.lit(0)).alias("distinct_urls"), "bytes")
 
 
 def session_stats(sessions: DataFrame) -> DataFrame:

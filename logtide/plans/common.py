@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logtide.operators.geo import GeoIndex, build_geo_index
 from logtide.operators.landed import landed_records, landed_with_ids
+from logtide.schemas import ENRICHED_COLUMNS
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -43,10 +44,10 @@ def geo_index(spark: SparkSession, tables_dir: str) -> GeoIndex:
     return _INDEXES[key]
 
 
-def landed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed located records, byte-identical values once."""
+def landed(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Landed located records, byte-identical values once: the given columns, or all."""
     use_utc(spark)
-    return landed_records(table(spark, tables_dir, "located_records"))
+    return landed_records(table(spark, tables_dir, "located_records"), columns or ENRICHED_COLUMNS)
 
 
 def landed_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:

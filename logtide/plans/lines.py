@@ -49,12 +49,18 @@ def type_log_fields_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse.parse_access_log(_lines(spark, tables_dir), "value", lenient_dates=True)
 
 
-def validate_logs_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse.quarantine_rows(parse.validate_records(_records(spark, tables_dir)))
+def validate_logs_quarantine(spark: SparkSession, tables_dir: str, out: str | None = None,
+                             strict: bool = False) -> DataFrame:
+    """Writes the malformed records with their reason to a table of their own and returns it."""
+    out = out or scratch_dir(spark, "quarantine")
+    checked = parse.validate_records(_records(spark, tables_dir), strict=strict)
+    parse.quarantine_rows(checked).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
-def validate_logs_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse.quarantine_rows(parse.validate_records(_records(spark, tables_dir), strict=True))
+def validate_logs_strict(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """The same, with a missing or oversized status or size as one more reason."""
+    return validate_logs_quarantine(spark, tables_dir, out, strict=True)
 
 
 def parse_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +88,7 @@ def duplicate_value_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _records(spark, tables_dir).groupBy("topic").agg(
         F.count("*").alias("records"),
         F.count(F.when(F.col("value").isNull(), 1)).alias("null_values"),
-        F.countDistinct("value").alias("distinct_values"))
+        F.countDistinct(F.unhex(F.sha2("value", 256))).alias("distinct_values"))
     return out.withColumn("repeated", F.col("records") - F.col("null_values") - F.col("distinct_values"))
 
 

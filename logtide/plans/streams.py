@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.operators import synth
+from logtide.operators import sessions, synth
 from logtide.operators.landed import parse_enriched_json
 from logtide.plans.common import geo_index, scratch_dir, table_path, use_utc
 from logtide.plans.synthetic import DEFAULT_START
@@ -29,9 +29,9 @@ def _landed_stream(spark, tables_dir):
     return parse_enriched_json(records).where("landed")
 
 
-def _run_changelog(spark, stream: DataFrame, keys, name, deleted=None) -> DataFrame:
+def _run_changelog(spark, stream: DataFrame, keys, name) -> DataFrame:
     work = scratch_dir(spark, name)
-    sink = ChangelogTable(f"{work}/table", keys, deleted, stream.schema)
+    sink = ChangelogTable(f"{work}/table", keys, schema=stream.schema)
     run_until_caught_up(stream.writeStream.outputMode("update").foreachBatch(sink.write),
                         f"{work}/checkpoint")
     return sink.read(spark)
@@ -129,8 +129,9 @@ def stream_hourly_rollup_upsert(spark: SparkSession, tables_dir: str) -> DataFra
 
 def session_windows_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    stream = stateful.client_sessions(_landed_stream(spark, tables_dir))
-    return _run_changelog(spark, stream, ["host", "session_start"], "sessions", deleted="deleted")
+    stream = windows.client_spans(_landed_stream(spark, tables_dir))
+    spans = _run_changelog(spark, stream, ["host", "window_start"], "sessions")
+    return sessions.stream_sessions(spans)
 
 
 def stream_dedupe_redelivered(spark: SparkSession, tables_dir: str) -> DataFrame:

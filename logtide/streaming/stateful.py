@@ -1,19 +1,10 @@
-"""Custom stateful stream operators on ``applyInPandasWithState``.
+"""First-copy deduplication of a stream, on ``applyInPandasWithState``.
 
-* ``dedupe_redelivered`` keeps the first arriving copy of each value and drops
-  copies arriving within a horizon after it; a value's entry expires one
-  horizon after its first arrival. State is grouped by hash bucket so each
-  Python call handles many values at once.
-* ``client_sessions`` keeps each client's open sessions. Every micro-batch
-  emits the sessions it created or changed, and a retraction for a session that
-  merged into an earlier one, so a changelog sink holds every session, open or
-  closed. Sessions are dropped from state once the watermark passes their end
-  plus the gap. Spark's own session windows emit only closed sessions.
-
-Both are keyed, so Spark shuffles rows by key and state is partitioned with them.
+``dedupe_redelivered`` keeps the first arriving copy of each value and drops copies
+arriving within a horizon after it. State is grouped by hash bucket, so each
+Python call handles many values at once.
 """
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,61 +65,3 @@ def dedupe_redelivered(records: DataFrame, horizon_us: int = 3_600_000_000,
             .groupBy("_bucket")
             .applyInPandasWithState(_dedupe_fn(horizon_us), DEDUPE_OUTPUT, DEDUPE_STATE, "append",
                                     GroupStateTimeout.NoTimeout))
-
-
-SESSION_OUTPUT = "host string, start_us bigint, end_us bigint, requests bigint, deleted boolean"
-SESSION_STATE = "starts array<bigint>, ends array<bigint>, counts array<bigint>"
-
-
-def _sessions_fn(gap_us: int):
-    def fn(key, batches, state):
-        host = key[0]
-        if state.hasTimedOut:
-            state.remove()
-            return
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        old = []
-        if state.exists:
-            starts, ends, counts = state.get
-            old = list(zip(starts, ends, counts))
-        times = pd.concat([b["_t_us"] for b in batches], ignore_index=True).to_numpy(dtype="int64")
-        times = np.sort(times[times >= watermark_us])
-        # Runs of this batch's times without a gap above the limit, vectorised;
-        # only these runs and the open sessions are merged one by one.
-        items = list(old)
-        if len(times):
-            cuts = np.flatnonzero(np.diff(times) > gap_us) + 1
-            starts = np.concatenate(([0], cuts))
-            ends = np.concatenate((cuts, [len(times)])) - 1
-            items += [(int(times[a]), int(times[b]), int(b - a + 1)) for a, b in zip(starts, ends)]
-        items.sort()
-        merged = []
-        for s, e, c in items:
-            if merged and s - merged[-1][1] <= gap_us:
-                ps, pe, pc = merged[-1]
-                merged[-1] = (ps, max(pe, e), pc + c)
-            else:
-                merged.append((s, e, c))
-        old_set, new_starts = set(old), {s for s, _, _ in merged}
-        rows = [(host, s, e, c, False) for s, e, c in merged if (s, e, c) not in old_set]
-        rows += [(host, s, e, c, True) for s, e, c in old if s not in new_starts]
-        still_open = [m for m in merged if m[1] + gap_us >= watermark_us]
-        if still_open:
-            state.update(([m[0] for m in still_open], [m[1] for m in still_open],
-                          [m[2] for m in still_open]))
-            state.setTimeoutTimestamp(int((max(m[1] for m in still_open) + gap_us) // 1000) + 1)
-        else:
-            state.remove()
-        if rows:
-            yield pd.DataFrame(rows, columns=["host", "start_us", "end_us", "requests", "deleted"])
-    return fn
-
-
-def client_sessions(landed: DataFrame, gap_us: int = 1_800_000_000, delay: str = "1 hour") -> DataFrame:
-    """Changelog of sessions per host: host, session_start, session_end, requests, deleted."""
-    staged = landed.withWatermark("datetime", delay).select(
-        "host", "datetime", F.unix_micros("datetime").alias("_t_us"))
-    out = staged.groupBy("host").applyInPandasWithState(
-        _sessions_fn(gap_us), SESSION_OUTPUT, SESSION_STATE, "update", GroupStateTimeout.EventTimeTimeout)
-    return out.select("host", F.timestamp_micros("start_us").alias("session_start"),
-                      F.timestamp_micros("end_us").alias("session_end"), "requests", "deleted")

@@ -87,13 +87,13 @@ def test_stream_sessions_and_windows_match_batch(spark, tmp_path):
     from logtide.operators.landed import parse_enriched_json
     landed = parse_enriched_json(table_stream(spark, path)).where("landed")
 
-    table = ChangelogTable(str(tmp_path / "s"), ["host", "session_start"], deleted="deleted")
-    run_until_caught_up(stateful.client_sessions(landed).writeStream.outputMode("update")
+    table = ChangelogTable(str(tmp_path / "s"), ["host", "window_start"])
+    run_until_caught_up(windows.client_spans(landed).writeStream.outputMode("update")
                         .foreachBatch(table.write), str(tmp_path / "ck1"))
     batch = parse_enriched_json(spark.read.parquet(path)).where("landed").withColumn("req_url", F.lit("/"))
     want = {(r.host, r.session_start, r.session_end, r.requests)
             for r in sessions.sessionize(batch).collect()}
-    assert {tuple(r) for r in table.read(spark).collect()} == want
+    assert {tuple(r) for r in sessions.stream_sessions(table.read(spark)).collect()} == want
 
     counts = ChangelogTable(str(tmp_path / "w"), ["window_start"])
     run_until_caught_up(windows.windowed_counts(landed).writeStream.outputMode("update")
@@ -177,7 +177,7 @@ def test_dedupe_across_micro_batches(spark, tmp_path):
     assert len(batches) >= 2
 
 
-def test_sessions_merge_and_retract_across_batches(spark, tmp_path):
+def test_sessions_merge_across_batches(spark, tmp_path):
     t = datetime(2026, 3, 2, 10)
     inbox = str(tmp_path / "in")
     # Batch 1 holds two sessions 50 minutes apart; batch 2 brings a record in the
@@ -187,11 +187,11 @@ def test_sessions_merge_and_retract_across_batches(spark, tmp_path):
     _located_records(spark, [(0, 3, t, "h", t + timedelta(minutes=25), 200)], f"{inbox}/part=2")
     from logtide.operators.landed import parse_enriched_json
     landed = parse_enriched_json(table_stream(spark, inbox, max_files_per_trigger=1)).where("landed")
-    table = ChangelogTable(str(tmp_path / "s"), ["host", "session_start"], deleted="deleted")
-    run_until_caught_up(stateful.client_sessions(landed).writeStream.outputMode("update")
+    table = ChangelogTable(str(tmp_path / "s"), ["host", "window_start"])
+    run_until_caught_up(windows.client_spans(landed).writeStream.outputMode("update")
                         .foreachBatch(table.write), str(tmp_path / "ck"))
-    assert [tuple(r) for r in table.read(spark).collect()] == [("h", t, t + timedelta(minutes=50), 3)]
-    assert spark.read.parquet(str(tmp_path / "s")).where("deleted").count() >= 1
+    got = sessions.stream_sessions(table.read(spark)).collect()
+    assert [tuple(r) for r in got] == [("h", t, t + timedelta(minutes=50), 3)]
 
 
 def test_window_counts_with_late_records(spark, tmp_path):
