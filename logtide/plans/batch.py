@@ -2,14 +2,16 @@
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.operators import enrich, geo, parse
+from logtide.operators.clients import latest_labels
 from logtide.plans.common import geo_index, scratch_dir, table, use_utc
-from logtide.plans.lines import LOG_ROOT
+from logtide.plans.lines import LOG_ROOT, validate_logs_quarantine
 from logtide.schemas import ENRICHED_COLUMNS, TOPIC_ID_COLUMNS
-from logtide.sinks import tables as sink
+from logtide.sources.files import select_archive_files, select_log_files
+from logtide.streaming.sinks import read_appended
 
 LOCATED_COLUMNS = ENRICHED_COLUMNS + ["event_date"]
 
@@ -41,7 +43,6 @@ def enrich_log_files_batch(spark: SparkSession, tables_dir: str, root: str = LOG
                            out_dir: str | None = None) -> DataFrame:
     use_utc(spark)
     lines = table(spark, tables_dir, "log_file_lines")
-    from logtide.sources.files import select_log_files
     chosen = select_log_files(lines, root, ".log")
     return run_file_enrichment(chosen, geo_index(spark, tables_dir),
                                out_dir or scratch_dir(spark, "enrich-files"), f"logs {root}")
@@ -51,26 +52,31 @@ def backfill_rotated_log_files(spark: SparkSession, tables_dir: str, root: str =
                                out_dir: str | None = None) -> DataFrame:
     use_utc(spark)
     lines = table(spark, tables_dir, "log_file_lines")
-    from logtide.sources.files import select_archive_files
     chosen = select_archive_files(lines, root)
     return run_file_enrichment(chosen, geo_index(spark, tables_dir),
                                out_dir or scratch_dir(spark, "backfill"), f"archives {root}")
 
 
-def enrich_records(records: DataFrame, index: geo.GeoIndex, lenient_dates: bool = False):
-    """Topic records to (located JSON values with ids, quarantine rows)."""
+def enrich_records(records: DataFrame, index: geo.GeoIndex) -> DataFrame:
+    """Topic records with their ids and ``value``: located ones as JSON, malformed ones as their line.
+
+    ``error`` is the reason of a malformed record and null for a located one. Both come
+    from one pass; records outside every network are dropped.
+    """
     checked = parse.validate_records(records)
-    bad = parse.quarantine_rows(checked)
-    located = geo.keep_located(enrich.enrich_parsed(parse.accepted(checked), index,
-                                                    extra=TOPIC_ID_COLUMNS))
-    return enrich.to_json_records(located, extra=TOPIC_ID_COLUMNS), bad
+    enriched = enrich.enrich_parsed(checked, index, extra=[*TOPIC_ID_COLUMNS, "line", "error"])
+    bad = F.col("error").isNotNull()
+    kept = enriched.where(bad | F.col("countryCode").isNotNull())
+    out = enrich.to_json_records(kept, extra=[*TOPIC_ID_COLUMNS, "line", "error"])
+    return out.select(*TOPIC_ID_COLUMNS, F.when(bad, F.col("line")).otherwise(F.col("value")).alias("value"), "error")
 
 
 def reprocess_topic_offsets(spark: SparkSession, tables_dir: str,
-                            offsets: dict | None = None) -> DataFrame:
+                            offsets: dict | None = None, out_dir: str | None = None) -> DataFrame:
     """Re-runs the enrichment over offset ranges {(topic, partition): (start, end_exclusive)}.
 
-    By default the whole retained range. The ranges become a small table joined
+    Located values go to ``out_dir/malformed=false`` and are returned, malformed records with
+    their reason to ``out_dir/malformed=true``. By default the whole retained range. The ranges become a small table joined
     on (topic, partition), so the filter costs one broadcast lookup per record.
     """
     use_utc(spark)
@@ -82,8 +88,11 @@ def reprocess_topic_offsets(spark: SparkSession, tables_dir: str,
         records = (records.join(F.broadcast(bounds), ["topic", "partition"])
                    .where((F.col("offset") >= F.col("_from")) & (F.col("offset") < F.col("_until")))
                    .drop("_from", "_until"))
-    values, _ = enrich_records(records, geo_index(spark, tables_dir))
-    return values
+    out_dir = out_dir or scratch_dir(spark, "reprocess")
+    rows = enrich_records(records, geo_index(spark, tables_dir)).withColumn("malformed", F.col("error").isNotNull())
+    rows.write.mode("overwrite").partitionBy("malformed").parquet(out_dir)
+    return (spark.read.schema(rows.schema).parquet(out_dir).where("not malformed")
+            .select(*TOPIC_ID_COLUMNS, "value"))
 
 
 def replay_quarantine(quarantine: DataFrame, index: geo.GeoIndex) -> tuple[DataFrame, DataFrame]:
@@ -102,32 +111,34 @@ def replay_quarantine(quarantine: DataFrame, index: geo.GeoIndex) -> tuple[DataF
     return located, remaining
 
 
+def replay_into_table(spark: SparkSession, index: geo.GeoIndex, quarantine_path: str, located_path: str) -> DataFrame:
+    """Moves replayed records from a quarantine table to a located table, and returns the latter.
+
+    Located rows are appended first, without those that an interrupted run appended before;
+    then the records leave the quarantine. So it can run again at any time. The
+    quarantine that stays is written aside first, as it is read and replaced at one path.
+    """
+    located, remaining = replay_quarantine(spark.read.parquet(quarantine_path), index)
+    located = enrich.with_event_date(located)
+    before = read_appended(spark, located_path, located.schema).select(*TOPIC_ID_COLUMNS)
+    fresh = located.join(before, TOPIC_ID_COLUMNS, "left_anti")
+    fresh.select(*located.columns).write.mode("append").partitionBy("event_date").parquet(located_path)
+    aside = scratch_dir(spark, "quarantine-left")
+    remaining.write.parquet(aside)
+    spark.read.schema(remaining.schema).parquet(aside).write.mode("overwrite").parquet(quarantine_path)
+    return spark.read.schema(located.schema).parquet(located_path)
+
+
 def replay_quarantine_lenient(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replays the topic quarantine: writes the reduced quarantine, appends located rows."""
+    """Quarantines the topics' malformed records, then replays those with odd dates into the located table."""
     use_utc(spark)
     out_dir = out_dir or scratch_dir(spark, "replay")
-    records = table(spark, tables_dir, "http_log_records")
-    quarantine = parse.quarantine_rows(parse.validate_records(records))
-    sink.replace_partitions(quarantine, f"{out_dir}/quarantine", [])
-    located, remaining = replay_quarantine(spark.read.parquet(f"{out_dir}/quarantine"),
-                                           geo_index(spark, tables_dir))
-    located = located.cache()
-    sink.replace_partitions(remaining, f"{out_dir}/quarantine_next", [])
-    enrich.with_event_date(located).write.mode("append").partitionBy("event_date").parquet(
-        f"{out_dir}/located")
-    return located
+    validate_logs_quarantine(spark, tables_dir, f"{out_dir}/quarantine")
+    located = replay_into_table(spark, geo_index(spark, tables_dir), f"{out_dir}/quarantine", f"{out_dir}/located")
+    return located.select(*TOPIC_ID_COLUMNS, *ENRICHED_COLUMNS)
 
 
 def label_latest_per_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each host's current label: the normalised label at its latest labelling, null on disagreement."""
     use_utc(spark)
-    labels = table(spark, tables_dir, "client_labels").withColumn(
-        "label", F.lower(F.btrim(F.col("label"), F.lit(" \t\r\n"))))
-    per_host = Window.partitionBy("host")
-    latest = labels.withColumn("_latest", F.max("labelled_at").over(per_host))
-    summary = labels.groupBy("host").agg(
-        F.count_distinct("label", "labelled_at", "source").alias("labellings"))
-    current = (latest.where(F.col("labelled_at") == F.col("_latest")).groupBy("host")
-               .agg(F.max("labelled_at").alias("labelled_at"),
-                    F.when(F.count_distinct("label") == 1, F.first("label")).alias("label")))
-    return current.join(summary, "host").select("host", "label", "labelled_at", "labellings")
+    return latest_labels(table(spark, tables_dir, "client_labels"))

@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from logtide.operators import sessions, synth
 from logtide.operators.landed import parse_enriched_json
 from logtide.plans.common import geo_index, scratch_dir, table_path, use_utc
+from logtide.plans.lines import LOG_ROOT
 from logtide.plans.synthetic import DEFAULT_START
 from logtide.schemas import ENRICHED_COLUMNS, TOPIC_ID_COLUMNS
+from logtide.sources.files import file_name, select_log_files
+from logtide.sources.topics import publish_records
 from logtide.streaming import enrich as stream_enrich
 from logtide.streaming import stateful, windows
 from logtide.streaming.sinks import ChangelogTable, read_appended, run_until_caught_up, write_idempotent
@@ -80,6 +83,50 @@ def refresh_geo_ranges_in_stream(spark: SparkSession, tables_dir: str) -> DataFr
     return read_appended(spark, f"{work}/values").select(*TOPIC_ID_COLUMNS, "value")
 
 
+def _log_file_stream(spark, tables_dir, root):
+    """Lines of the .log files directly in the server folders, as they arrive in the log-file table."""
+    lines = table_stream(spark, table_path(tables_dir, "log_file_lines"))
+    return select_log_files(lines, root).select("file_path", "value")
+
+
+def _copied(spark, stream, name):
+    """What a stream appends to a table until it has caught up."""
+    work = scratch_dir(spark, name)
+    run_until_caught_up(stream.writeStream.format("parquet").option("path", f"{work}/table"), f"{work}/checkpoint")
+    return spark.read.schema(stream.schema).parquet(f"{work}/table")
+
+
+def ingest_log_files_once(spark: SparkSession, tables_dir: str, root: str = LOG_ROOT) -> DataFrame:
+    """Every line of the log files, taken once across restarts."""
+    use_utc(spark)
+    return _copied(spark, _log_file_stream(spark, tables_dir, root), "ingest")
+
+
+def ship_log_files_to_topic(spark: SparkSession, tables_dir: str, root: str = LOG_ROOT,
+                            key: str | None = None) -> DataFrame:
+    """The log files' lines as records of a table standing in for the raw topic."""
+    use_utc(spark)
+    return _copied(spark, publish_records(_log_file_stream(spark, tables_dir, root), "value", key), "ship")
+
+
+def tail_growing_log_files(spark: SparkSession, tables_dir: str, root: str = LOG_ROOT) -> DataFrame:
+    """Lines appended to the servers' access.log files, each once."""
+    use_utc(spark)
+    lines = _log_file_stream(spark, tables_dir, root)
+    return _copied(spark, lines.where(file_name(F.col("file_path")) == "access.log"), "tail")
+
+
+def enrich_log_files_stream(spark: SparkSession, tables_dir: str, root: str = LOG_ROOT) -> DataFrame:
+    """The log files enriched as they arrive, into a table partitioned by event date."""
+    use_utc(spark)
+    work = scratch_dir(spark, "enrich-files-stream")
+    index = geo_index(spark, tables_dir)
+    handler = stream_enrich.FileEnrichment(lambda: index, f"{work}/located", f"{work}/quarantine")
+    lines = _log_file_stream(spark, tables_dir, root)
+    run_until_caught_up(lines.writeStream.foreachBatch(handler), f"{work}/checkpoint")
+    return read_appended(spark, f"{work}/located").select(*ENRICHED_COLUMNS, "event_date")
+
+
 def land_located_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The output topic landed into a table partitioned by event date; bad records quarantined."""
     use_utc(spark)

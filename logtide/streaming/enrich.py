@@ -9,12 +9,13 @@ Kafka output is at-least-once, as Kafka's sink is.
 
 from typing import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.operators import enrich, geo, parse
 from logtide.operators.landed import parse_enriched_json
 from logtide.schemas import ENRICHED_COLUMNS, TOPIC_ID_COLUMNS
+from logtide.sources.topics import read_topic
 from logtide.streaming.sinks import write_idempotent
 
 IndexSource = Callable[[], geo.GeoIndex]
@@ -39,18 +40,20 @@ class TopicEnrichment:
     Writes quarantined records (topic, partition, offset, line as ``value``,
     ``error``) to ``quarantine_path`` and located records either as JSON values
     to a Kafka topic, as JSON values to ``values_path``, or as typed rows
-    partitioned by event date to ``table_path``.
+    partitioned by event date to ``table_path``. With ``strict`` a missing or
+    oversized status or size is an error too.
     """
 
     def __init__(self, index: IndexSource, quarantine_path: str, values_path: str | None = None,
                  table_path: str | None = None, brokers: str | None = None,
-                 output_topic: str | None = None):
+                 output_topic: str | None = None, strict: bool = False):
+        self.strict = strict
         self.index, self.quarantine_path = index, quarantine_path
         self.values_path, self.table_path = values_path, table_path
         self.brokers, self.output_topic = brokers, output_topic
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        checked = parse.validate_records(batch).persist()
+        checked = parse.validate_records(batch, strict=self.strict).persist()
         try:
             write_idempotent(parse.quarantine_rows(checked), self.quarantine_path, batch_id)
             located = geo.keep_located(enrich.enrich_parsed(
@@ -117,7 +120,7 @@ class Landing:
 def enrich_stream(records: DataFrame, networks: DataFrame, checkpoint: str, quarantine_path: str,
                   brokers: str | None = None, output_topic: str | None = None,
                   values_path: str | None = None, table_path: str | None = None,
-                  trigger: dict | None = None):
+                  trigger: dict | None = None, strict: bool = False):
     """Starts the continuous enrichment of topic records; returns the running query.
 
     Located records go to a Kafka topic, a table of JSON values and/or a table of
@@ -125,13 +128,23 @@ def enrich_stream(records: DataFrame, networks: DataFrame, checkpoint: str, quar
     ``checkpoint`` after a restart.
     """
     handler = TopicEnrichment(static_index(networks), quarantine_path, values_path, table_path,
-                              brokers, output_topic)
+                              brokers, output_topic, strict)
     writer = records.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
 
 
+def enrich_topics(spark: SparkSession, brokers: str, topics: str | list, output_topic: str | None, networks_path: str,
+                  checkpoint: str, quarantine_path: str, **outputs):
+    """Starts the whole job from names: input topics, output topic, location table and folders.
+
+    ``outputs`` are further arguments of ``enrich_stream``. Returns the running query.
+    """
+    return enrich_stream(read_topic(spark, brokers, topics), spark.read.parquet(networks_path), checkpoint,
+                         quarantine_path, brokers=brokers, output_topic=output_topic, **outputs)
+
+
 def land_enriched(records: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
                   trigger: dict | None = None):
     """Starts landing output-topic JSON into a date-partitioned table; returns the query."""

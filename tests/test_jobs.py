@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logtide.operators import profiles
 from logtide.operators.landed import landed_with_ids, parse_enriched_json
-from logtide.plans import batch, models, render, reports, synthetic
+from logtide.plans import batch, lines, models, render, reports, synthetic
 
 
 def test_assign_weighted_matches_md5(spark, sf001):
@@ -77,15 +77,33 @@ def test_labels_and_samples(spark, sf001):
     assert sample.exceptAll(again).count() == 0
 
 
-def test_replay_quarantine(spark, sf001, tmp_path):
+def test_replay_shrinks_the_quarantine_and_can_run_again(spark, sf001, tmp_path):
     out = str(tmp_path / "replay")
-    located = batch.replay_quarantine_lenient(spark, sf001, out)
-    before = spark.read.parquet(f"{out}/quarantine")
-    after = spark.read.parquet(f"{out}/quarantine_next")
-    replayed_ids = located.select("topic", "partition", "offset")
-    assert after.join(replayed_ids, ["topic", "partition", "offset"]).count() == 0
+    located = batch.replay_quarantine_lenient(spark, sf001, out).cache()
+    before = lines.validate_logs_quarantine(spark, sf001)
+    after = spark.read.parquet(f"{out}/quarantine").cache()
+    ids = ["topic", "partition", "offset"]
+    assert located.count() > 0 and after.join(located.select(ids), ids).count() == 0
     assert after.where("error <> 'bad_timestamp'").count() == before.where("error <> 'bad_timestamp'").count()
-    assert spark.read.parquet(f"{out}/located").count() == located.count()
+    left = after.count()
+    index = batch.geo_index(spark, sf001)
+    # As if the first run had stopped between its two writes.
+    before.write.mode("overwrite").parquet(f"{out}/quarantine")
+    for _ in range(2):
+        assert batch.replay_into_table(spark, index, f"{out}/quarantine", f"{out}/located").count() == located.count()
+        assert spark.read.schema(before.schema).parquet(f"{out}/quarantine").count() == left
+
+
+def test_reprocessing_writes_values_and_quarantine(spark, sf001, tmp_path):
+    out = str(tmp_path / "again")
+    ids = ["topic", "partition", "offset"]
+    values = batch.reprocess_topic_offsets(spark, sf001, {("access_raw", 0): (0, 10 ** 9)}, out)
+    bad = spark.read.parquet(out).where("malformed = 'true'").select(*ids, "value", "error")
+    mine = "topic = 'access_raw' and partition = 0"
+    want = lines.validate_logs_quarantine(spark, sf001).where(mine)
+    assert bad.count() == want.count() > 0 and bad.exceptAll(want).count() == 0
+    assert values.count() > 0 and values.where(f"not ({mine})").count() == 0
+    assert json.loads(values.first().value)["countryCode"]
 
 
 def test_network_traffic_shares(spark, sf001):
