@@ -7,8 +7,6 @@ similarity sought meet with the recall asked for. All shingles of the candidates
 are then compared.
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
