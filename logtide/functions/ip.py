@@ -125,6 +125,25 @@ def hex_network_bounds(hex32: Column, length: Column) -> tuple[Column, Column]:
     return start, end
 
 
+def _carried(address: Column, full: str, empty: str, digits: str, stepped: str) -> Column:
+    """Steps the last digit that isn't ``full`` and sets those after it to ``empty``."""
+    head = F.rtrim(address, F.lit(full))
+    last = F.length(head)
+    return F.when(last > 0, F.concat(
+        F.substring(head, F.lit(1), last - 1), F.translate(F.substring(head, last, F.lit(1)), digits, stepped),
+        F.call_function("repeat", F.lit(empty), F.length(address) - last)))
+
+
+def next_hex(address: Column) -> Column:
+    """The address after one of hex digits; null after the last."""
+    return _carried(address, "f", "0", "0123456789abcde", "123456789abcdef")
+
+
+def previous_hex(address: Column) -> Column:
+    """The address before one of hex digits; null before the first."""
+    return _carried(address, "0", "f", "123456789abcdef", "0123456789abcde")
+
+
 def is_private_ipv4(address: Column) -> Column:
     """10.0.0.0/8, 172.16.0.0/12 or 192.168.0.0/16."""
     return (

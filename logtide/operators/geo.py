@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from logtide.functions.ip import (
     IPV4_CIDR_SHAPE, IPV6_CIDR_SHAPE, cidr_address, cidr_length, hex_network_bounds,
-    ipv4_block_size, ipv4_network_start, ipv4_to_long, ipv6_to_hex)
+    ipv4_block_size, ipv4_network_start, ipv4_to_long, ipv6_to_hex, next_hex, previous_hex)
 from logtide.schemas import GEO_COLUMNS, GEO_POINT_COLUMNS, GEO_STRING_COLUMNS
 from logtide.sinks.tables import materialize
 
@@ -58,7 +58,18 @@ def ipv6_networks(networks: DataFrame) -> DataFrame:
 
 
 def load_geo_ranges(networks: DataFrame) -> DataFrame:
-    """Disjoint inclusive IPv4 ranges, one per maximal run owned by one network.
+    """Disjoint inclusive IPv4 ranges, one per maximal run owned by one network."""
+    return _disjoint_ranges(ipv4_networks(networks), ipv4_network_start, lambda a: a + 1, lambda a: a - 1)
+
+
+def load_ipv6_ranges(networks: DataFrame) -> DataFrame:
+    """Disjoint inclusive IPv6 ranges, as ``load_geo_ranges``; addresses are 32 hex digits."""
+    return _disjoint_ranges(ipv6_networks(networks), lambda a, length: hex_network_bounds(a, length)[0],
+                            next_hex, previous_hex)
+
+
+def _disjoint_ranges(nets: DataFrame, network_start, following, preceding) -> DataFrame:
+    """Ranges of parsed networks; the functions mask an address to a prefix length and step by one.
 
     CIDR blocks either nest or are disjoint. Each network's parent is the deepest
     network strictly containing it, found by an equi-join on the network's start
@@ -67,17 +78,16 @@ def load_geo_ranges(networks: DataFrame) -> DataFrame:
     a window over the children of one parent (never over the whole table).
     The parsed networks and the parent links are each computed once.
     """
-    nets = ipv4_networks(networks)
     # Two rows naming the same block (host bits set): the smallest name owns it.
     nets = (nets.withColumn("_rank", F.row_number().over(
         Window.partitionBy("start", "length").orderBy("network")))
         .where(F.col("_rank") == 1).drop("_rank")).cache()
     blocks = nets.select("start", "end", "length")
 
-    shorter = blocks.select(
+    shorter = blocks.where("length > 0").select(
         F.col("start").alias("c_start"), F.col("end").alias("c_end"), F.col("length").alias("c_len"),
         F.explode(F.sequence(F.lit(0), F.col("length") - 1)).alias("p_len"))
-    shorter = shorter.withColumn("p_start", ipv4_network_start(F.col("c_start"), F.col("p_len")))
+    shorter = shorter.withColumn("p_start", network_start(F.col("c_start"), F.col("p_len")))
     parents = (shorter.join(blocks.select(F.col("start").alias("p_start"), F.col("length").alias("p_len")),
                             ["p_start", "p_len"])
                .groupBy("c_start", "c_len", "c_end")
@@ -89,13 +99,13 @@ def load_geo_ranges(networks: DataFrame) -> DataFrame:
     children = children.join(parent_blocks, ["p_start", "p_len"]).cache()
 
     by_parent = Window.partitionBy("p_start", "p_len").orderBy("c_start")
-    before = children.select(
+    before = children.withColumn("c_before", F.lag("c_end").over(by_parent)).select(
         F.col("p_start").alias("o_start"), F.col("p_len").alias("o_len"),
-        F.coalesce(F.lag("c_end").over(by_parent) + 1, F.col("p_start")).alias("ip_start"),
-        (F.col("c_start") - 1).alias("ip_end"))
+        F.coalesce(following(F.col("c_before")), F.col("p_start")).alias("ip_start"),
+        preceding(F.col("c_start")).alias("ip_end"))
     after = children.groupBy("p_start", "p_len", "p_end").agg(F.max("c_end").alias("last_end")).select(
         F.col("p_start").alias("o_start"), F.col("p_len").alias("o_len"),
-        (F.col("last_end") + 1).alias("ip_start"), F.col("p_end").alias("ip_end"))
+        following(F.col("last_end")).alias("ip_start"), F.col("p_end").alias("ip_end"))
     childless = blocks.join(
         children.select(F.col("p_start").alias("start"), F.col("p_len").alias("length")).distinct(),
         ["start", "length"], "left_anti").select(

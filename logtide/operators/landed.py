@@ -46,8 +46,8 @@ def parse_enriched_json(records: DataFrame, value: str = "value") -> DataFrame:
     return out.withColumn("landed", F.col("datetime").isNotNull())
 
 
-def landed_records(records: DataFrame, columns=ENRICHED_COLUMNS) -> DataFrame:
-    """The given columns of every landed record; byte-identical values count once.
+def landed_by_digest(records: DataFrame, columns=ENRICHED_COLUMNS) -> DataFrame:
+    """``_digest`` and the given columns of every landed record; byte-identical values count once.
 
     Redeliveries of an at-least-once sink repeat a value. Rows are told apart by the
     SHA-256 digest of the value, so the shuffle carries the digest and the columns
@@ -56,7 +56,12 @@ def landed_records(records: DataFrame, columns=ENRICHED_COLUMNS) -> DataFrame:
     values = records.where(F.col("value").isNotNull()).select(
         "value", F.unhex(F.sha2(F.col("value"), 256)).alias("_digest"))
     landed = parse_enriched_json(values).where("landed")
-    return landed.select("_digest", *columns).distinct().select(*columns)
+    return landed.select("_digest", *columns).distinct()
+
+
+def landed_records(records: DataFrame, columns=ENRICHED_COLUMNS) -> DataFrame:
+    """The given columns of every landed record; byte-identical values count once."""
+    return landed_by_digest(records, columns).select(*columns)
 
 
 def landed_with_ids(records: DataFrame) -> DataFrame:

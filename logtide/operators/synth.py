@@ -144,7 +144,8 @@ def synthesize_logs(ids: DataFrame, seed: int, start: datetime, step: float | No
     """Synthetic access events for the rows of ``ids`` (a bigint ``id`` column).
 
     ``host`` replaces the random IPv4 client address when given. ``overrides`` maps names of
-    output columns to expressions over them that replace the drawn values.
+    output columns to expressions that replace the drawn values. They may use the output columns
+    and, as fields of the struct ``given``, the columns of ``ids``.
     """
     rid = F.col(id_col)
     urls, agents = url_paths(seed), user_agents(seed)
@@ -160,15 +161,17 @@ def synthesize_logs(ids: DataFrame, seed: int, start: datetime, step: float | No
         draws.normal_draw(seed, "bytes", rid, SIZE_MEAN, SIZE_STDDEV).cast("bigint").alias("bytes"),
         random_referrer(seed, rid).alias("referrer"),
         draws.weighted_pick(draws.uniform_draw(seed, "agent", rid), agents, AGENT_WEIGHTS).alias("user_agent"),
+        *([F.struct("*").alias("given")] if overrides else []),
     )
     df = df.withColumn("_block", F.floor(F.col("id") / BLOCK))
     if step is not None:
         df = event_times(df, F.col("id"), ["_block"], ["id"], start, step, seed, position="id")
     else:
         df = event_times(df, F.col("id"), ["_block"], ["id"], start, None, seed)
-    df = df.select("id", "host", "user_id", F.col("event_time").alias("datetime"), "req_method",
-                   "req_url", "req_protocol", "status", "bytes", "referrer", "user_agent")
-    return df.withColumns(overrides) if overrides else df
+    df = df.withColumnRenamed("event_time", "datetime")
+    return (df.withColumns(overrides) if overrides else df).select(
+        "id", "host", "user_id", "datetime", "req_method", "req_url", "req_protocol", "status", "bytes",
+        "referrer", "user_agent")
 
 
 def synthesize_ids(spark: SparkSession, n: int, partitions: int | None = None) -> DataFrame:

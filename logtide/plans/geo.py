@@ -19,6 +19,11 @@ def load_geo_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo.load_geo_ranges(table(spark, tables_dir, "geo_networks"))
 
 
+def ipv6_geo_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The IPv6 networks as disjoint ranges of addresses, each with the location of its deepest network."""
+    return geo.load_ipv6_ranges(table(spark, tables_dir, "geo_networks"))
+
+
 def join_geolocation(spark: SparkSession, tables_dir: str) -> DataFrame:
     located = geo.locate(_hosts(spark, tables_dir), F.col("host"), geo_index(spark, tables_dir))
     return located.select("host", "network", *GEO_COLUMNS)

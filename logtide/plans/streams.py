@@ -18,6 +18,7 @@ from logtide.plans.common import geo_index, scratch_dir, table_path, use_utc
 from logtide.plans.lines import LOG_ROOT
 from logtide.plans.synthetic import DEFAULT_START
 from logtide.schemas import ENRICHED_COLUMNS, TOPIC_ID_COLUMNS
+from logtide.sinks.compaction import CompactedTable
 from logtide.sources.files import file_name, select_log_files
 from logtide.sources.topics import publish_records
 from logtide.streaming import enrich as stream_enrich
@@ -127,14 +128,26 @@ def enrich_log_files_stream(spark: SparkSession, tables_dir: str, root: str = LO
     return read_appended(spark, f"{work}/located").select(*ENRICHED_COLUMNS, "event_date")
 
 
-def land_located_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The output topic landed into a table partitioned by event date; bad records quarantined."""
+def _land(spark, tables_dir):
+    """Lands the output topic; returns the folder of the table."""
     use_utc(spark)
     work = scratch_dir(spark, "landing")
     handler = stream_enrich.Landing(f"{work}/located", f"{work}/quarantine")
     records = table_stream(spark, table_path(tables_dir, "located_records"))
     run_until_caught_up(records.writeStream.foreachBatch(handler), f"{work}/checkpoint")
-    return read_appended(spark, f"{work}/located").select(*ENRICHED_COLUMNS, "event_date")
+    return f"{work}/located"
+
+
+def land_located_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The output topic landed into a table partitioned by event date; bad records quarantined."""
+    return read_appended(spark, _land(spark, tables_dir)).select(*ENRICHED_COLUMNS, "event_date")
+
+
+def located_table_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed table with one set of files per event date in place of one per micro-batch."""
+    located = CompactedTable(spark, _land(spark, tables_dir), scratch_dir(spark, "compacted"))
+    located.compact()
+    return located.read().select(*ENRICHED_COLUMNS, "event_date")
 
 
 def write_topic(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from logtide.functions import draws
 from logtide.functions.ip import long_to_ipv4
 from logtide.operators import geo, render, synth
+from logtide.operators.landed import landed_by_digest
 from logtide.plans.common import ensure_checkpoint_dir, scratch_dir, table, use_utc
 from logtide.sinks.tables import materialize
 from logtide.sources import files
 
 DEFAULT_START = datetime(2026, 3, 2, tzinfo=timezone.utc)
 BROADCAST_LOOKUP_ROWS = 4_000_000
+REQUEST_COLUMNS = ["req_method", "req_url", "req_protocol", "status", "bytes"]
 
 
 def _topic_key():
@@ -96,3 +98,22 @@ def synthesize_traffic_for_networks(spark: SparkSession, tables_dir: str, n: int
         (F.col("_u") >= F.col("_from")) & (F.col("_u") < F.col("_upto")))
     placed = placed.withColumn("_addr", long_to_ipv4(F.col("ip_start") + F.col("_u") - F.col("_from")))
     return synth.synthesize_logs(placed.select("id", "_addr"), seed, start, host=F.col("_addr"))
+
+
+def synthesize_observed_traffic(spark: SparkSession, tables_dir: str, seed: int = 0, start: datetime = DEFAULT_START,
+                                step: float | None = None) -> DataFrame:
+    """As many synthetic events as records have landed, with requests like theirs from invented clients.
+
+    Each event copies method, URL, protocol, status and size together from one landed record, drawn
+    with replacement. Records are numbered in order of their digests, so the draw doesn't depend on
+    how they are stored.
+    """
+    use_utc(spark)
+    path = scratch_dir(spark, "observed-requests")
+    landed_by_digest(table(spark, tables_dir, "located_records"), REQUEST_COLUMNS).write.parquet(path)
+    seen = spark.read.parquet(path).withColumn("_block", F.substring("_digest", 1, 2))
+    n = seen.count()
+    numbered = synth.prefix_sum(seen, ["_block"], ["_digest"], F.lit(1), "_place").select("_place", *REQUEST_COLUMNS)
+    drawn = F.floor(draws.uniform_draw(seed, "request", F.col("id")) * n).cast("bigint") + 1
+    ids = synth.synthesize_ids(spark, n).withColumn("_place", drawn).join(numbered, "_place")
+    return synth.synthesize_logs(ids, seed, start, step, overrides={c: F.col(f"given.{c}") for c in REQUEST_COLUMNS})

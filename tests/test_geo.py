@@ -116,3 +116,23 @@ def test_fill_defaults(spark):
     r = got["1.1.1.3"]
     assert not r.hit and r.countryCode is None and r.city is None and (r.latitude, r.longitude) == (0.0, 0.0)
     assert geo.keep_located(geo.fill_geo_defaults(df)).count() == 2
+
+
+def test_ipv6_ranges_match_brute_force(spark):
+    nets = ["::/0", "2001:db8::/32", "2001:DB8:1::/48", "2001:db8:1:2::/64", "2001:db8:1:3::/64", "2001:db8:ffff::/48",
+            "::/128", "::1/128", "ffff:ffff:ffff:ffff:ffff:ffff:ffff:fffe/127", "ffff::/16", "fe80::/10", "fe80::/11", "8000::/3"]
+    for chosen in (nets, nets[1:]):
+        parsed = {n: ipaddress.ip_network(n) for n in chosen}
+        edges = sorted({int(n[0]) for n in parsed.values()} | {int(n[-1]) + 1 for n in parsed.values()})
+        want = []
+        for a, b in zip(edges, edges[1:]):
+            owner = max((n for n in chosen if int(parsed[n][0]) <= a <= int(parsed[n][-1])),
+                        key=lambda n: parsed[n].prefixlen, default=None)
+            if want and want[-1][2] == owner and want[-1][1] == a - 1:
+                a = want.pop()[0]
+            want.append((a, b - 1, owner))
+        rows = _networks(spark, [(n, n[:2]) for n in chosen] + [("10.0.0.0/8", "x"), ("1::2::/3", "x"), ("1::/129", "x")])
+        got = geo.load_ipv6_ranges(rows).orderBy("ip_start").collect()
+        assert [(r.ip_start, r.ip_end, r.network) for r in got] == [
+            (f"{a:032x}", f"{b:032x}", n) for a, b, n in want if n]
+        assert all(r.countryCode == r.network[:2] for r in got)

@@ -5,6 +5,8 @@ from datetime import datetime, timezone
 from pyspark.sql import functions as F
 
 from logtide.operators import synth
+from logtide.operators.landed import landed_records
+from logtide.plans import synthetic
 from logtide.sources import files
 
 START = datetime(2026, 3, 2, tzinfo=timezone.utc)
@@ -103,3 +105,19 @@ def test_strftime_patterns():
     import pytest
     with pytest.raises(ValueError):
         spark_date_pattern("%Q")
+
+
+def test_observed_requests_come_together(spark, sf001, tmp_path):
+    landed = landed_records(spark.read.parquet(f"{sf001}/located_records.parquet"))
+    n, columns = landed.count(), synthetic.REQUEST_COLUMNS
+    rows = synthetic.synthesize_observed_traffic(spark, sf001, seed=3).cache()
+    assert rows.count() == n and rows.agg(F.min("id"), F.max("id"), F.countDistinct("id")).first()[:] == (0, n - 1, n)
+    assert rows.select(*columns).distinct().exceptAll(landed.select(*columns).distinct()).isEmpty()
+    share = lambda df: {(r.req_method, r.status): r["count"] / n for r in df.groupBy("req_method", "status").count().collect()}
+    want, got = share(landed), share(rows)
+    assert all(abs(got.get(k, 0) - p) <= 5 * (p / n) ** 0.5 + 5 / n for k, p in want.items())
+    # The other fields are those of the plain generator, and the order of the records doesn't matter.
+    plain = synth.synthesize_logs(spark.range(n), 3, synthetic.DEFAULT_START).drop(*columns)
+    assert rows.drop(*columns).exceptAll(plain).isEmpty()
+    spark.read.parquet(f"{sf001}/located_records.parquet").orderBy("value").write.parquet(str(tmp_path / "located_records.parquet"))
+    assert rows.exceptAll(synthetic.synthesize_observed_traffic(spark, str(tmp_path), seed=3)).isEmpty()
