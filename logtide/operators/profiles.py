@@ -1,67 +1,50 @@
 """A client profile table merged one batch of arrivals at a time.
 
-Tables under ``table_dir``:
+Tables under ``table_dir``, each with one partition per batch:
 
-* ``profiles/batch=<date>``: the whole profile table after merging that batch;
-* ``seen/batch=<date>``: SHA-256 digests of the values first merged by that batch.
+* ``changes``: what the batch adds to the profile of each host it holds;
+* ``seen``: digests of the values that the batch counted.
 
-Merging batch D reads the newest profile snapshot older than D and the digests
-of older batches, so rerunning D rebuilds the same partitions: the merge is
-idempotent per batch. A value merged by an earlier batch is not counted again.
+A merge writes only its own batch, and a host's profile is the sum of its changes. Merging
+a batch again replaces what it wrote before, also when later batches are in the table
+already. A value that another batch has counted is not counted again.
 """
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-PROFILE_COLUMNS = ["host", "first_seen", "last_seen", "requests", "last_batch"]
 
-
-def _older(spark: SparkSession, path: str, batch_date) -> DataFrame | None:
+def _counted_elsewhere(spark: SparkSession, path: str, batch_date) -> DataFrame | None:
     try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
+        return spark.read.parquet(path).where(F.col("batch") != F.lit(batch_date)).select("digest")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    return df.where(F.col("batch") < F.lit(batch_date))
 
 
 def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame, batch_date) -> None:
-    """Merges ``batch`` (landed rows with ``value``) as the batch of ``batch_date``."""
-    rows = batch.withColumn("digest", F.sha2(F.col("value"), 256)).dropDuplicates(["digest"])
-    seen = _older(spark, f"{table_dir}/seen", batch_date)
-    fresh = rows if seen is None else rows.join(seen.select("digest"), "digest", "left_anti")
-    fresh = fresh.cache()
-    delta = fresh.groupBy("host").agg(
-        F.min("datetime").alias("d_first"), F.max("datetime").alias("d_last"),
-        F.count("*").alias("d_requests"))
-    present = rows.select("host").distinct().withColumn("d_batch", F.lit(batch_date).cast("date"))
-    delta = delta.join(present, "host", "full")
-    old = _older(spark, f"{table_dir}/profiles", batch_date)
-    if old is not None:
-        newest = old.agg(F.max("batch")).first()[0]
-        old = old.where(F.col("batch") == F.lit(newest)).drop("batch") if newest is not None else None
-    if old is None:
-        merged = delta.select(
-            "host", F.col("d_first").alias("first_seen"), F.col("d_last").alias("last_seen"),
-            F.coalesce("d_requests", F.lit(0)).alias("requests"), F.col("d_batch").alias("last_batch"))
-    else:
-        j = old.join(delta, "host", "full")
-        merged = j.select(
-            "host",
-            F.least("first_seen", "d_first").alias("first_seen"),
-            F.greatest("last_seen", "d_last").alias("last_seen"),
-            (F.coalesce("requests", F.lit(0)) + F.coalesce("d_requests", F.lit(0))).alias("requests"),
-            F.greatest("last_batch", "d_batch").alias("last_batch"))
-    day = F.lit(batch_date).cast("date")
-    (merged.withColumn("batch", day).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch").parquet(f"{table_dir}/profiles"))
-    (fresh.select("digest").withColumn("batch", day).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{table_dir}/seen"))
-    fresh.unpersist()
+    """Merges ``batch`` (``digest`` of the value, ``host``, ``datetime``) as the batch of ``batch_date``."""
+    rows = batch.select("digest", "host", "datetime").distinct()
+    counted = _counted_elsewhere(spark, f"{table_dir}/seen", batch_date)
+    new = F.lit(True)
+    if counted is not None:
+        rows = rows.join(counted.withColumn("_counted", F.lit(True)), "digest", "left")
+        new = F.col("_counted").isNull()
+    rows = rows.withColumn("_new", new).cache()
+    # A host whose values were all counted before still has this batch as a sighting.
+    changes = rows.groupBy("host").agg(
+        F.min(F.when(F.col("_new"), F.col("datetime"))).alias("first_seen"),
+        F.max(F.when(F.col("_new"), F.col("datetime"))).alias("last_seen"), F.count_if("_new").alias("requests"))
+    for name, table in (("changes", changes), ("seen", rows.where("_new").select("digest"))):
+        (table.withColumn("batch", F.lit(batch_date).cast("date")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{table_dir}/{name}"))
+    rows.unpersist()
 
 
 def read_profiles(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest profile snapshot."""
-    snaps = spark.read.parquet(f"{table_dir}/profiles")
-    newest = snaps.agg(F.max("batch")).first()[0]
-    return snaps.where(F.col("batch") == F.lit(newest)).select(*PROFILE_COLUMNS)
+    """One row per host: first_seen, last_seen, requests, last_batch."""
+    return spark.read.parquet(f"{table_dir}/changes").groupBy("host").agg(
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+        F.sum("requests").alias("requests"), F.max("batch").alias("last_batch"))

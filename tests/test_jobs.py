@@ -47,9 +47,12 @@ def test_profiles_merge_is_idempotent_and_exact(spark, sf001, tmp_path):
     recs = recs.withColumn("_day", F.to_date("timestamp")).cache()
     days = [r[0] for r in recs.select("_day").distinct().orderBy("_day").collect()]
     table_dir = str(tmp_path / "profiles")
-    for day in days:
-        profiles.merge_batch(spark, table_dir, recs.where(F.col("_day") == day), day)
-    profiles.merge_batch(spark, table_dir, recs.where(F.col("_day") == days[-1]), days[-1])
+    recs = recs.withColumn("digest", F.unhex(F.sha2("value", 256)))
+    merge = lambda day, rows: profiles.merge_batch(spark, table_dir, rows.where(F.col("_day") == day), day)
+    # The first day comes in part at first, and again in full after the others.
+    merge(days[0], recs.where("offset % 2 = 0"))
+    for day in [*days[1:], days[-1], days[0]]:
+        merge(day, recs)
     got = {tuple(r) for r in profiles.read_profiles(spark, table_dir).collect()}
     distinct = recs.dropDuplicates(["value"])
     want = distinct.groupBy("host").agg(F.min("datetime"), F.max("datetime"), F.count("*")).join(
