@@ -14,7 +14,7 @@ from logtide.plans.common import table
 BLANK = " \t\n\x0b\f\r"
 # Any run of 13 words with at most two changed still shows one of these masks unchanged.
 MASKS = ((0, 1, 3, 4, 5, 6), (0, 1, 2, 6, 7, 9))
-WINDOW, CHANGES, SEEDS = 13, 2, 1_000_000
+WINDOW, CHANGES, LEAST, SEEDS = 13, 2, 10, 1_000_000
 
 
 def _words(text):
@@ -33,16 +33,18 @@ def leaks(documents: DataFrame, benchmark: DataFrame, seeds: int = SEEDS) -> Dat
     document where the item's first word falls, negative if the item's start is cut off) and
     ``n_same`` (how many of the item's words are the same there), for the best place of each pair.
 
-    Items of fewer than 10 words show no whole mask and are never found. Null texts have no words.
+    Items of fewer than 10 words are left out: other texts hold such phrases by chance. Null texts have no words.
     Rows that repeat a ``doc_id`` or ``item_id`` are compared each by itself and reported as one.
 
     The items are broadcast in blocks of at most ``seeds`` seeds, so a document is read once per
     block and never shuffled.
     """
-    items = benchmark.where("text is not null").select("item_id", _words("text").alias("item"))
+    items = (benchmark.where("text is not null").select("item_id", _words("text").alias("item"))
+             .where(F.size("item") >= LEAST))
+    last = F.get(F.array(*(F.lit(mask[-1]) for mask in MASKS)), F.col("mask"))
     planted = (items.select("item_id", "item", F.posexplode_outer("item").alias("item_at", "word"))
-               .where(F.col("item_at") + max(m[-1] for m in MASKS) < F.size("item"))
-               .select("item_id", "item", "item_at", F.explode(_seeds(F.col("item"), F.col("item_at"))).alias("seed")))
+               .select("item_id", "item", "item_at", F.posexplode(_seeds(F.col("item"), F.col("item_at"))).alias("mask", "seed"))
+               .where(F.col("item_at") + last < F.size("item")).drop("mask"))
     blocks = 1 + planted.count() // seeds
 
     texts = documents.where("text is not null").select("doc_id", _words("text").alias("words"))
