@@ -2,12 +2,13 @@
 
 Long tokens go through three tests against random text in their alphabet: an even use of
 its letters (chi-squared), the number of runs above and below its middle, and the
-correlation of neighbours. Long words without digits show how often plain language
-passes, by length; a token counts as a secret only where such false discoveries
-stay below the rate asked for.
+correlation of neighbours. Those that pass are weighed against plain language: how much
+likelier random text is to spell them than the words of all texts, letter after letter.
+A token counts as a secret only where false discoveries stay below the rate asked for.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from logtide.plans.common import table
 
@@ -17,7 +18,11 @@ KINDS = {
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
-TOKEN, LEAST, RATE, GRADES = r"[A-Za-z0-9+/_=-]{16,}", 20, 0.05, 50
+TOKEN, LEAST, RATE = r"[A-Za-z0-9+/_=-]{16,}", 20, 0.05
+# Random text fails the three tests with the chance LEVEL. Odds are told apart up to 2 ** MOST_BITS.
+LEVEL, MOST_BITS = 0.01, 60
+# Longer words that mix letters and digits say nothing about plain language.
+LETTERS, MOST_MIXED = "0123456789abcdefghijklmnopqrstuvwxyz", 7
 ALPHABETS = {"0123456789abcdef": "^[0-9a-f]+$", "0123456789ABCDEF": "^[0-9A-F]+$",
              "abcdefghijklmnopqrstuvwxyz0123456789": "^[a-z0-9]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789": "^[A-Z0-9]+$",
              "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/": None}
@@ -88,48 +93,67 @@ def randomness(token: Column) -> Column:
                                          lambda codes: tests(codes, F.length(a).cast("double"))))
 
 
-def _band(token: Column) -> Column:
-    return F.floor(4 * F.log2(F.length(token))).cast("int")
-
-
 def _coded(token: Column) -> Column:
     return F.rlike(token, F.lit("[0-9]")) & F.rlike(token, F.lit("[A-Za-z]")) & (F.length(token) >= LEAST)
 
 
-def random_limits(texts: DataFrame, rate: float = RATE) -> dict:
-    """The least randomness that counts as a discovery, by band of length.
+def letter_costs(texts: DataFrame) -> list:
+    """How many bits plain language needs for each letter after each other one, as a flat square table.
 
-    Of words as long as the token or shorter (they are harder to tell from random text), the share
-    that looks at least as random is the token's chance under plain language. The
-    Benjamini-Hochberg rule turns these chances into one limit per band. The
-    table that comes back has a row per band at most.
+    Capitals count as small letters; place 0 stands for all that is neither letter nor digit, and
+    follows itself half of the time. A tenth of the chance is spread evenly, so rare pairs
+    cost 8.5 bits at most, and without any text nearly all cost the same.
+    """
+    word = F.col("word")
+    words = (texts.select(F.explode(F.split(F.lower("text"), "[^a-z0-9]+")).alias("word"))
+             .where((word != "") & ((F.length(word) <= MOST_MIXED) | ~F.rlike(word, F.lit("[0-9]")) | ~F.rlike(word, F.lit("[a-z]"))))
+             .groupBy("word").agg(F.count("*").alias("n")))
+    closed = F.concat(F.lit(" "), word, F.lit(" "))
+    pairs = words.select("n", F.explode(F.transform(F.sequence(F.lit(1), F.length(word) + 1), lambda i: F.substring(closed, i, F.lit(2)))).alias("pair"))
+    seen = np.ones((len(LETTERS) + 1,) * 2)
+    for r in pairs.groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        seen[tuple(LETTERS.find(letter) + 1 for letter in r.pair)] += r.n
+    seen[0, 0] = seen[0, 1:].sum()
+    return (-np.log2(0.9 * seen / seen.sum(1, keepdims=True) + 0.1 / len(seen))).ravel().tolist()
+
+
+def _odds(token: Column, costs: Column) -> Column:
+    """Bits by which random text is likelier than plain language to spell the token; 0 if it fails the tests."""
+    k = len(LETTERS) + 1
+    hexadecimal = F.rlike(token, F.lit("^([0-9a-f]+|[0-9A-F]+)$"))
+    spelt = lambda at: F.aggregate(F.transform(at, lambda b, i: F.get(
+        costs, F.coalesce(F.get(at, i - 1), F.lit(0)) * k + b)), F.lit(0.0), lambda total, bits: total + bits)
+    bits = (_let(F.transform(F.split(F.lower(token), ""), lambda c: F.instr(F.lit(LETTERS), c)), spelt)
+            - F.length(token) * F.when(hexadecimal, 4.0).otherwise(float(np.log2(k))) - 1)
+    return _let(bits, lambda b: F.when((b >= 1) & (randomness(token) >= LEVEL), F.least(F.floor(b), F.lit(MOST_BITS)))
+                .otherwise(0).cast("int"))
+
+
+def least_odds(texts: DataFrame, costs: Column, rate: float = RATE) -> int | None:
+    """The least odds, in bits, that count as a discovery; none if no token is one.
+
+    Plain language spells a token with odds of ``b`` bits or more with a chance of 2 ** -b at most,
+    however many ordinary tokens there are to one secret. The Benjamini-Hochberg rule
+    turns these chances into one limit.
     """
-    token = F.col("token")
-    plain, coded = F.rlike(token, F.lit("^[A-Za-z]+$")), _coded(token)
-    tokens = texts.select(F.explode(F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0))).alias("token")).where(plain | coded)
-    grades = (tokens.groupBy(_band(token).alias("band"), F.floor(randomness(token) * GRADES).alias("grade"))
-              .agg(F.count_if(plain).alias("words"), F.count_if(coded).alias("tokens")))
-    bands = grades.where("tokens > 0").select("band").distinct()
-    shorter = (bands.join(grades.withColumnRenamed("band", "of"), F.col("of") <= F.col("band"))
-               .groupBy("band", "grade").agg(F.sum("words").alias("words"), F.sum(
-                   F.when(F.col("of") == F.col("band"), F.col("tokens")).otherwise(0)).alias("tokens")))
-    every = Window.partitionBy("band")
-    up = every.orderBy(F.desc("grade"))
-    chance = (1 + F.sum("words").over(up)) / (1 + F.sum("words").over(every))
-    fits = chance * F.sum("tokens").over(every) <= rate * F.sum("tokens").over(up)
-    judged = shorter.select("band", "grade", "tokens", fits.alias("fits")).where("fits and tokens > 0")
-    return {r.band: r.grade / GRADES for r in judged.groupBy("band").agg(F.min("grade").alias("grade")).collect()}
-
-
-def _random_spans(text: Column, base: Column, limits: dict) -> Column:
-    if not limits:
+    tokens = texts.select(F.explode(F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0))).alias("token"))
+    grades = tokens.where(_coded(F.col("token"))).groupBy(_odds(F.col("token"), costs).alias("bits")).count().collect()
+    every, above, limit = sum(r["count"] for r in grades), 0, None
+    for r in sorted(grades, key=lambda r: -r.bits):
+        above += r["count"]
+        if every * 2.0 ** -r.bits <= rate * above:
+            limit = r.bits
+    return limit
+
+
+def _random_spans(text: Column, base: Column, costs: Column, limit: int | None) -> Column:
+    if limit is None:
         return F.array().cast(_SPAN)
-    limit = F.create_map(*(F.lit(x) for pair in limits.items() for x in pair))
 
     def secret(span):
         free = ~F.exists(base, lambda s: (s["start"] < span["end"]) & (span["start"] < s["end"]))
         return free & _let(F.substring(text, span["start"] + 1, span["end"] - span["start"]), lambda token: F.when(
-            _coded(token), F.coalesce(randomness(token) >= F.try_element_at(limit, _band(token)), F.lit(False))).otherwise(False))
+            _coded(token), _odds(token, costs) >= limit).otherwise(False))
 
     return F.filter(_matches(text, TOKEN, "random", len(KINDS)), secret)
 
@@ -143,10 +167,11 @@ def secret_spans(documents: DataFrame, rate: float = RATE) -> DataFrame:
     text counts as empty. Every row is searched by itself, whatever its ``doc_id``. Columns of
     ``documents`` that have these names already are replaced.
     """
-    limits = random_limits(documents, rate)
+    costs = F.lit(letter_costs(documents))
+    limit = least_odds(documents, costs, rate)
     return (documents.withColumn("text", F.coalesce("text", F.lit("")))
             .withColumn("base", pattern_spans(F.col("text")))
-            .withColumn("spans", F.array_sort(F.concat("base", _random_spans(F.col("text"), F.col("base"), limits)))))
+            .withColumn("spans", F.array_sort(F.concat("base", _random_spans(F.col("text"), F.col("base"), costs, limit)))))
 
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
