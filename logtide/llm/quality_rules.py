@@ -72,6 +72,20 @@ class IsolationForest:
         return 2.0 ** (-total / len(self.feature) / self.scale)
 
 
+def _extremes(counts: DataFrame) -> np.ndarray:
+    """The least and the largest value of each ratio over all rows of ``counts``."""
+    def ends(batches):
+        for batch in batches:
+            if batch.num_rows:
+                rows = ratios(batch)
+                yield pa.record_batch([pa.array([i]) for i in (*rows.min(0), *rows.max(0))], names)
+
+    n = ratios(counts.limit(0).toArrow()).shape[1]
+    names = [f"{end}{i}" for end in ("low", "high") for i in range(n)]
+    found = counts.mapInArrow(ends, ", ".join(f"{name} double" for name in names))
+    return np.array(found.agg(*map(F.min, names[:n]), *map(F.max, names[n:])).first(), float).reshape(2, n)
+
+
 def judge(documents: DataFrame, labels: DataFrame, good_loss: float = GOOD_LOSS) -> DataFrame:
     """Rule counts and a verdict for every document.
 
@@ -81,9 +95,9 @@ def judge(documents: DataFrame, labels: DataFrame, good_loss: float = GOOD_LOSS)
     threshold is the lowest that loses at most ``good_loss`` of the labelled good
     documents which pass the rules.
 
-    The forest sees bounded samples: at most 25,600 documents labelled good, and as many
-    of all, those with the smallest hashes of their ids. Without the former it rejects nothing
-    and ``anomaly`` is 0. Null texts count as empty and fail; rows that repeat a
+    The forest grows on at most 25,600 documents labelled good, those with the smallest hashes
+    of their ids; how far its splits reach comes from all documents. Without good ones it rejects
+    nothing and ``anomaly`` is 0. Null texts count as empty and fail; rows that repeat a
     ``doc_id`` are judged each by its own text; a document labelled both good and
     bad counts as bad.
     """
@@ -92,11 +106,8 @@ def judge(documents: DataFrame, labels: DataFrame, good_loss: float = GOOD_LOSS)
     quality = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     good = counts.where("not base_failed").join(quality.where("quality = 1"), "doc_id", "left_semi")
 
-    def sample(rows):
-        return ratios(rows.orderBy(F.xxhash64("doc_id"), *rows.columns).limit(TREES * SAMPLE).toArrow())
-
-    like = sample(good)
-    forest = IsolationForest(like, np.concatenate([like, sample(counts)])) if len(like) else None
+    like = ratios(good.orderBy(F.xxhash64("doc_id"), *good.columns).limit(TREES * SAMPLE).toArrow())
+    forest = IsolationForest(like, _extremes(counts)) if len(like) else None
 
     def score(batches):
         for batch in batches:
