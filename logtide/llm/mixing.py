@@ -70,13 +70,19 @@ def sampled(documents: DataFrame, seed: int = 0, cell: int = CELL, **weighting)
 def mix(documents: DataFrame, seed: int = 0) -> DataFrame:
     """The mixed rows: ``documents`` with every row as often as it is taken.
 
-    Equal rows (in ``doc_id`` and text) are each taken as often as the least taken of them.
+    Rows equal in ``doc_id``, ``source`` and text are together taken as often as ``sampled`` says.
+    Their counts differ by one at most, so the first few of them are taken once more than the others.
     """
-    copies = (sampled(documents, seed).groupBy("doc_id", "text_hash").agg(F.min("copies").cast("int").alias("copies"))
-              .where("copies > 0"))
-    rows = documents.select(F.struct("*").alias("row"))
-    same = F.col("row.doc_id").eqNullSafe(copies["doc_id"]) & (F.xxhash64("row.text") == copies["text_hash"])
-    return rows.join(copies, same).select(F.explode(F.array_repeat("row", F.col("copies"))).alias("row")).select("row.*")
+    key = lambda text_hash: F.struct("doc_id", "source", text_hash.alias("text_hash")).alias("key")
+    copies = (sampled(documents, seed).groupBy(key(F.col("text_hash")))
+              .agg(F.min("copies").alias("least"), (F.sum("copies") - F.count("*") * F.min("copies")).alias("more"))
+              .where("least + more > 0"))
+    rows = documents.select(key(F.xxhash64("text")), F.struct("*").alias("row")).join(copies, "key")
+    # Only equal rows need an order, and only by what else they hold.
+    others = [F.col("row")[c] for c, kind in documents.dtypes if c not in ("doc_id", "source", "text") and "map<" not in kind]
+    place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.lit(0), *others)))
+    times = (F.col("least") + (F.col("place") <= F.col("more")).cast("int")).cast("int")
+    return rows.withColumn("place", place).select(F.explode(F.array_repeat("row", times)).alias("row")).select("row.*")
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
