@@ -151,7 +151,8 @@ def _compared(members, texts, size, percent):
         a, b = (np.concatenate(x) for x in zip(*found))
         return pa.table({"a": a, "b": b})
 
-    once = members.join(texts, "place").groupBy("place", "root", "side", "block", F.xxhash64("text")).agg(F.first("text").alias("text"))
+    # Sorted and merged whatever the sizes, so that no list of documents is ever broadcast.
+    once = members.join(texts.hint("merge"), "place").groupBy("place", "root", "side", "block", F.xxhash64("text")).agg(F.first("text").alias("text"))
     return once.groupBy("block").applyInArrow(compare, "a long, b long")
 
 
