@@ -1,38 +1,41 @@
-"""The access-log line grammar, evaluated with a single regex pass per line.
+"""The access-log line grammar, evaluated with a single regex pass per line, in linear time.
 
 ``ACCESS_LOG_PATTERN`` is the accepted line: Common Log Format, optionally followed
 by a quoted referrer and user agent. The whole trimmed line must match.
 
-Spark has no "all capture groups" function, and eleven ``regexp_extract`` calls
-would run the pattern eleven times. Instead ``regexp_replace`` rewrites a matching
-line into its groups joined by separators no group can contain, so the expensive
+The request has up to three words, and its closing quote is the last character of the third,
+second or first word after the opening one, whichever lets the rest of the line match,
+tried in that order. So the pattern names the three cases, and every other part takes all it
+can and gives nothing back. No line, however long or odd, is split in many ways.
+
+Spark has no "all capture groups" function, and one ``regexp_extract`` per field
+would run the pattern ten times. Instead ``regexp_replace`` rewrites a matching
+line into its fields joined by separators no field can contain, so the expensive
 match runs once and the fields come out with cheap splits:
 
-* groups 10 and 11 (referrer, agent) exclude the double quote, so they go first,
-  each ended by a quote;
-* groups 1 to 3 and 5 to 9 contain no whitespace, so they are joined by LF;
-* group 4 (date and offset) holds exactly one whitespace character and goes last,
-  taken whole by a split limit.
+* referrer and agent exclude the double quote, so they go first, each ended by a quote;
+* the fields without whitespace are joined by LF;
+* date and offset hold exactly one whitespace character and go last, taken whole by a split limit.
 
 A leading U+0001 marks a match: a trimmed line cannot start with it, and
-``regexp_replace`` returns a non-matching line unchanged. Unmatched optional groups
+``regexp_replace`` returns a non-matching line unchanged. Groups that take no part in the match
 come out empty, which is the required value for referrer and agent, and is mapped
-to null for URL and protocol (those groups are never empty when they match).
+to null for URL and protocol (those are never empty when they are there).
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The accepted access-log line (Java regex, ASCII classes, leftmost backtracking):
-# host, ident, user, [date offset], "method url protocol", status, size, then an
-# optional referrer and agent.
+# The accepted access-log line (Java regex, ASCII classes): host, ident, user, [date offset],
+# "method url protocol", status, size, then an optional referrer and agent.
 ACCESS_LOG_PATTERN = (
-    r'^(\S+) (\S+) (\S+) \[([\w:/]+\s[+\-]\d{4})\] "(\S+)\s?(\S+)?\s?(\S+)?" '
-    r'(\d{3}|-) (\d+|-)\s?"?([^"]*)"?\s?"?([^"]*)?"?$'
+    r'^(\S++) (\S++) (\S++) \[([\w:/]++\s[+\-]\d{4})\] '
+    r'"(?:(\S++)\s(\S*+)\s(\S*)|(\S++)\s(\S*)|(\S+))" '
+    r'(\d{3}|-) (\d++|-)\s?+"?+([^"]*+)"?+\s?+"?+([^"]*+)"?+\z'
 )
 
 MATCH_MARK = "\u0001"
-_PACKED_GROUPS = MATCH_MARK + '$10"$11"$1\n$2\n$3\n$5\n$6\n$7\n$8\n$9\n$4'
+_PACKED_GROUPS = MATCH_MARK + '$13"$14"$1\n$2\n$3\n$5$8$10\n$6$9\n$7\n$11\n$12\n$4'
 
 # Date and offset of group 4, strict: day, English month abbreviation in any case.
 CLF_DATE_FORMAT = "d/MMM/yyyy:HH:mm:ss Z"
@@ -40,8 +43,7 @@ CLF_DATE_FORMAT = "d/MMM/yyyy:HH:mm:ss Z"
 
 def pack_groups(line: Column) -> Column:
     """One regex pass: the packed groups of a matching line, else the line itself."""
-    # In Java, $ also matches before a last line end such as U+0085; \z does not.
-    return F.regexp_replace(line, ACCESS_LOG_PATTERN.removesuffix("$") + r"\z", _PACKED_GROUPS)
+    return F.regexp_replace(line, ACCESS_LOG_PATTERN, _PACKED_GROUPS)
 
 
 def unpack_groups(packed: Column) -> Column:
