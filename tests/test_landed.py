@@ -22,6 +22,17 @@ def test_only_whole_json_objects_land(spark):
     assert got[0].host == "a" and got[8].region is None
 
 
+def test_types_are_those_of_the_field_itself(spark):
+    # Made-up values with fields of other types, at the top and inside others.
+    values = ['{"host":"1.2.3.4",%s,"extra":{"host":5,"city":[1]}}', '{"host":5,"extra":{"host":"1.2.3.4"},%s}',
+              '{"host":true,"city":"\\"host\\":5","region":"5",%s}', '{"host":["a"],"city":1.5,"region":null,%s}']
+    rows = [(i, bytearray((v % WHEN).encode())) for i, v in enumerate(values)] + [(4, bytearray(b'{"host":"a","datetime":5}'))]
+    got = {r.i: (r.landed, r.host, r.city, r.region) for r in
+           parse_enriched_json(spark.createDataFrame(rows, "i int, value binary")).collect()}
+    assert got == {0: (True, "1.2.3.4", None, None), 1: (True, None, None, None), 2: (True, None, '"host":5', "5"),
+                   3: (True, None, None, None), 4: (False, "a", None, None)}
+
+
 def test_reports_parse_once_without_sorting(spark, sf001, capsys):
     records = spark.read.parquet(f"{sf001}/located_records.parquet")
     landed_records(records, ["host", "countryCode"]).groupBy("countryCode").agg(F.countDistinct("host")).explain()
