@@ -165,10 +165,15 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, shingl
 def first_of_each_class(documents: DataFrame) -> DataFrame:
     """``documents`` with one row of each class: that of its smallest doc_id.
 
-    Rows without a ``doc_id`` are compared with none and stay.
+    If any row lacks a ``doc_id`` or repeats one, rows are told apart by a hash of ``doc_id`` and text instead. Then
+    equal rows count once, and which row of a class stays is open.
     """
-    others = near_duplicates(documents).where("doc_id != class_id").select(F.col("doc_id").alias("other"))
-    return documents.join(others, others["other"] == documents["doc_id"], "left_anti")
+    key = F.col("doc_id")
+    if not documents.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        documents, key = documents.dropDuplicates(["doc_id", "text"]), F.xxhash64("doc_id", "text")
+    found = near_duplicates(documents.select(key.alias("doc_id"), "text"))
+    others = found.where("doc_id != class_id").select(F.col("doc_id").alias("other"))
+    return documents.join(others, others["other"] == key, "left_anti")
 
 
 def joined_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from logtide.llm.words import Words, text_slices
 from logtide.plans.common import table
 
-DOCUMENTS, CHARS, SEGMENT, LETTERS = 60, 400, 256, 62
-GAP = 1
+DOCUMENTS, CHARS, SEGMENT = 60, 400, 256
+#: Letters have codes from GAP + 1 on. If there are more than SYMBOLS, all but the FREQUENT ones take three codes each.
+GAP, SYMBOLS, FREQUENT = 1, 62, 40
 _END = np.uint32(1 << 31)
 
 
@@ -49,7 +50,7 @@ def suffix_automaton(symbols):
 class CrossParser:
     """Counts the phrases that texts need in each language.
 
-    Every automaton is a table of next states by (state, letter). Where a phrase
+    Every automaton is a table of next states by (state, code). Where a phrase
     can't go on, the entry holds the state that starts the next one, with a mark.
     """
 
@@ -59,10 +60,17 @@ class CrossParser:
         for text in samples.values():
             for c in text.lower():
                 seen[c] = seen.get(c, 0) + c.isalpha()
-        letters = sorted((c for c in seen if seen[c]), key=lambda c: (-seen[c], c))[:LETTERS]
-        code = {c: i + 2 for i, c in enumerate(letters)}
-        self.width = len(letters) + 2
-        self.code = np.array([code.get(chr(i).lower(), 0) if chr(i).isalpha() else GAP for i in range(1 << 16)], np.uint8)
+        letters = sorted((c for c in seen if seen[c]), key=lambda c: (-seen[c], c))
+        self.width = min(len(letters), SYMBOLS) + GAP + 1
+        code = {c: codes for c, codes in zip(letters, self._codes(len(letters)))}
+        # One row of codes for every code point; letters that no sample holds have code 0, which ends any phrase.
+        self.code = np.zeros((0x110000, 3), np.uint8)
+        self.size = np.ones(0x110000, np.uint8)
+        for i in range(0x110000):
+            if not chr(i).isalpha():
+                self.code[i, 0] = GAP
+            elif codes := code.get(chr(i).lower()):
+                self.code[i, :len(codes)], self.size[i] = codes, len(codes)
         tables, self.roots, size = [], [], 0
         for name in self.languages:
             points = np.frombuffer(samples[name].encode("utf-32-le"), np.uint32)
@@ -80,12 +88,26 @@ class CrossParser:
             tables.append(own)
         self.next = np.concatenate(tables).ravel()
 
+    @staticmethod
+    def _codes(count):
+        """The codes of ``count`` letters, the most frequent first."""
+        first = GAP + 1
+        if count <= SYMBOLS:
+            return [(first + i,) for i in range(count)]
+        rare = range(count - FREQUENT)
+        return [(first + i,) for i in range(FREQUENT)] + [
+            (first + FREQUENT + i // SYMBOLS ** 2, first + i // SYMBOLS % SYMBOLS, first + i % SYMBOLS) for i in rare]
+
     def encode(self, points, offsets):
         """Letter codes of the texts that lie end to end in ``points``, each gap once, and their new offsets."""
-        codes = self.code[np.where(points < 1 << 16, points, 0)]
+        codes = self.code[points, 0]
         stay = codes != GAP
         stay[1:] |= codes[:-1] != GAP
-        return codes[stay], np.concatenate(([0], np.cumsum(stay)))[offsets]
+        sizes = self.size[points] * stay
+        offsets = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))[offsets]
+        if self.width < GAP + 1 + SYMBOLS or sizes.max(initial=0) < 2:
+            return codes[stay], offsets
+        return self.code[points][np.arange(3) < sizes[:, None]], offsets
 
     def phrases(self, codes, offsets):
         """Phrases per language (rows) and text (columns); texts are cut into segments parsed side by side."""
@@ -107,7 +129,7 @@ class CrossParser:
 
 
 def _samples(documents, documents_each, chars):
-    """Sample text by language: the starts of the documents with the smallest id hashes."""
+    """Sample text by language: a stretch from anywhere in each of the documents with the smallest id hashes."""
     known = documents.where("lang is not null and text is not null and doc_id is not null").withColumn(
         "draw", F.xxhash64("doc_id"))
     # One row per language: there are as many automata later.
@@ -116,8 +138,9 @@ def _samples(documents, documents_each, chars):
         return {}
     reach = F.create_map(*(F.lit(x) for row in counts for x in (
         row.lang, -2.0 ** 63 + 2.0 ** 64 * min(1.0, 4 * documents_each / row["count"]))))
+    start = 1 + F.pmod(F.xxhash64("draw"), F.greatest(F.lit(1), F.length("text") - chars + 1))
     near = known.where(F.col("draw") <= F.try_element_at(reach, "lang")).select(
-        "lang", "draw", F.substring("text", 1, chars).alias("text"))
+        "lang", "draw", F.substring("text", start, F.lit(chars)).alias("text"))
     first = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
     rows = near.withColumn("rank", first).where(F.col("rank") <= documents_each).orderBy("lang", "rank").collect()
     samples = {}
@@ -130,7 +153,7 @@ def identify(documents: DataFrame, learn: DataFrame, documents_each: int = DOCUM
     """``doc_id``, ``lang_pred`` and ``score`` of every document, by its whole text.
 
     ``learn`` holds the rows (``doc_id``, ``text``, ``lang``) to learn from, of which a bounded
-    sample is used: the first ``chars`` characters of ``documents_each`` documents per language.
+    sample is used: ``chars`` characters in a row from ``documents_each`` documents per language.
     ``score`` compares the two best languages: 0.5 for a tie, towards 1 the
     fewer phrases the winner needs. A text that is null or has no letter is
     ``und`` with score 0, and so is every text if nothing could be learnt. Ties

@@ -127,9 +127,17 @@ def judge(documents: DataFrame, labels: DataFrame, good_loss: float = GOOD_LOSS)
 
 
 def passing(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``documents`` that are kept; rows with one ``doc_id`` stay or go together."""
-    failed = judge(documents, labels).where("not kept").select(F.col("doc_id").alias("failed")).distinct()
-    return documents.join(failed, documents["doc_id"].eqNullSafe(failed["failed"]), "left_anti")
+    """The rows of ``documents`` that are kept, each judged by its own text.
+
+    Rows are told apart by a hash of ``doc_id`` and text, so rows without or with a repeated ``doc_id``
+    don't take others with them.
+    """
+    row = F.xxhash64(documents["doc_id"], documents["text"])
+    marks = (documents.select("doc_id", row.alias("row")).join(labels.select("doc_id", "quality"), "doc_id")
+             .select(F.col("row").alias("doc_id"), "quality"))
+    failed = judge(documents.select(row.alias("doc_id"), "text"), marks).where("not kept")
+    failed = failed.select(F.col("doc_id").alias("failed")).distinct()
+    return documents.join(failed, row == failed["failed"], "left_anti")
 
 
 def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
