@@ -26,12 +26,6 @@ def join_spans(spans: DataFrame, gap_seconds: int = 1800, key: str = "host") ->
             .withColumn("session_start", F.last("_opens", ignorenulls=True).over(so_far)).drop("_opens"))
 
 
-def stream_sessions(spans: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """One row per session of the spans that a stream keeps: host, session_start, session_end, requests."""
-    return (join_spans(spans.where(F.col("host").isNotNull()), gap_seconds).groupBy("host", "session_start")
-            .agg(F.max("last").alias("session_end"), F.sum("requests").alias("requests")))
-
-
 def _bucketed(events, gap_seconds, bucket_seconds, key, ts):
     """Events with their bucket, and the buckets with their visit."""
     width = min(bucket_seconds or gap_seconds, gap_seconds) * 1_000_000

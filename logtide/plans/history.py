@@ -1,5 +1,7 @@
 """Jobs over the landed history: search documents, shared copies, refreshed locations, suspicious travel."""
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -55,7 +57,7 @@ def pseudonym(text: Column, secret: str) -> Column:
     """HMAC-SHA-256 of ``text`` under ``secret``, in lower-case hexadecimal."""
     key = secret.encode()
     if len(key) > 64:
-        raise ValueError("the secret must not exceed 64 bytes")
+        key = hashlib.sha256(key).digest()
     inner, outer = (F.lit(bytes(b ^ pad for b in key.ljust(64, b"\0"))) for pad in (0x36, 0x5C))
     return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, F.encode(text, "UTF-8")), 256))), 256)
 

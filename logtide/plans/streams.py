@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.operators import sessions, synth
+from logtide.operators import synth
 from logtide.operators.landed import parse_enriched_json
 from logtide.plans.common import geo_index, scratch_dir, table_path, use_utc
 from logtide.plans.lines import LOG_ROOT
@@ -188,10 +188,13 @@ def stream_hourly_rollup_upsert(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def session_windows_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Client sessions kept by the stream: closed ones, and those still open at its end."""
     use_utc(spark)
-    stream = windows.client_spans(_landed_stream(spark, tables_dir))
-    spans = _run_changelog(spark, stream, ["host", "window_start"], "sessions")
-    return sessions.stream_sessions(spans)
+    work = scratch_dir(spark, "sessions")
+    changes = stateful.session_changes(_landed_stream(spark, tables_dir))
+    sink = ChangelogTable(f"{work}/table", ["host", "session_start"], "merged", changes.schema, last="closed")
+    run_until_caught_up(changes.writeStream.outputMode("update").foreachBatch(sink.write), f"{work}/checkpoint")
+    return sink.read(spark).drop("closed")
 
 
 def stream_dedupe_redelivered(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,19 +41,21 @@ class ChangelogTable:
 
     Each micro-batch appends its changed rows; the current table is the row of
     the latest batch for each key, with rows flagged ``deleted`` dropped. Only
-    changed keys are written, so a batch costs what it changes.
+    changed keys are written, so a batch costs what it changes. If a batch has several
+    rows of a key, that with the largest ``last`` column holds.
     """
 
     def __init__(self, path: str, keys: list, deleted: str | None = None,
-                 schema: StructType | None = None):
+                 schema: StructType | None = None, last: str | None = None):
         self.path, self.keys, self.deleted, self.schema = path, list(keys), deleted, schema
+        self.order = [F.desc(c) for c in (BATCH_COLUMN, last) if c]
 
     def write(self, changes: DataFrame, batch_id: int) -> None:
         write_idempotent(changes, self.path, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         log = _read_log(spark, self.path, self.schema)
-        latest = Window.partitionBy(*self.keys).orderBy(F.desc(BATCH_COLUMN))
+        latest = Window.partitionBy(*self.keys).orderBy(*self.order)
         current = log.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") == 1)
         if self.deleted:
             current = current.where(~F.col(self.deleted)).drop(self.deleted)

@@ -1,67 +1,148 @@
-"""First-copy deduplication of a stream, on ``applyInPandasWithState``.
+"""Stream operators with state of their own, on ``transformWithState``.
 
-``dedupe_redelivered`` keeps the first arriving copy of each value and drops copies
-arriving within a horizon after it. State is grouped by hash bucket, so each
-Python call handles many values at once.
+Both keep their entries in Spark's state store and set timers on the stream's own clock, the watermark,
+so an entry goes when its time is over whether or not more rows of its key come. Such state needs the
+RocksDB store, which both choose for the session.
 """
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-DEDUPE_OUTPUT = "topic string, partition int, offset bigint, value string"
-DEDUPE_STATE = "digests array<binary>, firsts array<bigint>"
-DEDUPE_BUCKETS = 256
-
-
-def _dedupe_fn(horizon_us: int):
-    """Per hash bucket: keep each value's first arriving copy, vectorised with pandas."""
-    def fn(key, batches, state):
-        seen = {}
-        if state.exists:
-            digests, firsts = state.get
-            seen = {bytes(d): f for d, f in zip(digests, firsts)}
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if len(pdf):
-            pdf["_digest"] = pdf["_digest"].map(bytes)
-            firsts = (pdf.sort_values(["_arrival_us", "partition", "offset"])
-                      .drop_duplicates("_digest", keep="first"))
-            fresh = firsts[~firsts["_digest"].isin(seen.keys())]
-            for d, f in zip(fresh["_digest"], fresh["_arrival_us"]):
-                seen[d] = int(f)
-            if len(fresh):
-                yield pd.DataFrame({"topic": fresh["topic"].values,
-                                    "partition": fresh["partition"].astype("int32").values,
-                                    "offset": fresh["offset"].astype("int64").values,
-                                    "value": fresh["value_text"].values})
-        # Partitions may lag behind each other, so values are remembered for twice the horizon.
-        if seen:
-            oldest = max(seen.values()) - 2 * horizon_us
-            seen = {d: f for d, f in seen.items() if f >= oldest}
-            state.update((list(seen.keys()), list(seen.values())))
-    return fn
-
-
-def dedupe_redelivered(records: DataFrame, horizon_us: int = 3_600_000_000,
-                       buckets: int = DEDUPE_BUCKETS) -> DataFrame:
-    """First arriving copy of each non-null value; copies within the horizon after it dropped.
-
-    A value not seen before is never dropped, however late its partition lags.
-
-    State is kept per hash bucket of the value's SHA-256 digest, holding the
-    digests first seen within the horizon; each call deduplicates a whole bucket
-    of the micro-batch at once. Entries expire once the bucket holds an arrival
-    two horizons later.
+from pyspark.sql.streaming import StatefulProcessor
+
+KEPT = "topic string, partition int, offset bigint, value string"
+SESSION_CHANGES = ("host string, session_start timestamp, session_end timestamp, requests bigint, "
+                   "closed boolean, merged boolean")
+BUCKETS = 256
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_MINUTE = 60_000
+
+
+def _use_keyed_state(spark: SparkSession) -> None:
+    """New queries of the session keep their state in RocksDB; restarted ones stay with what they had."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
+
+
+class _FirstCopies(StatefulProcessor):
+    """Per hash bucket, one state entry for each value seen within the horizon.
+
+    ``due`` lists the values to forget by the minute their time is over.
+    """
+
+    def __init__(self, horizon_ms: int):
+        self.horizon_ms = horizon_ms
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.seen = handle.getMapState("seen", "digest binary", "arrival_ms bigint")
+        self.due = handle.getMapState("due", "at_ms bigint", "digests array<binary>")
+
+    def handleInputRows(self, key, rows, timerValues):
+        batch = pd.concat(list(rows), ignore_index=True)
+        batch["digest"] = batch["digest"].map(bytes)
+        batch = batch.sort_values(["arrival_ms", "partition", "offset"]).drop_duplicates("digest")
+        new = batch[[not self.seen.containsKey((digest,)) for digest in batch["digest"]]]
+        for digest, arrival in zip(new["digest"], new["arrival_ms"]):
+            self.seen.updateValue((digest,), (int(arrival),))
+        for at, digests in new.groupby(-(-(new["arrival_ms"] + self.horizon_ms + 1) // _MINUTE) * _MINUTE)["digest"]:
+            before = self.due.getValue((int(at),)) if self.due.containsKey((int(at),)) else ([],)
+            self.due.updateValue((int(at),), ([*before[0], *digests],))
+            self.handle.registerTimer(int(at))
+        yield new[["topic", "partition", "offset", "value"]].astype({"partition": "int32"})
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+        at = (expiredTimerInfo.getExpiryTimeInMs(),)
+        for digest in self.due.getValue(at)[0] if self.due.containsKey(at) else ():
+            self.seen.removeKey((bytes(digest),))
+        self.due.removeKey(at)
+        return iter(())
+
+    def close(self) -> None:
+        pass
+
+
+def dedupe_redelivered(records: DataFrame, horizon: str = "1 hour", lag: str = "0 seconds", buckets: int = BUCKETS) -> DataFrame:
+    """First arriving copy of each non-null value; copies within ``horizon`` after it dropped.
+
+    A value is forgotten, to the minute, once the stream has reached ``horizon`` after its first arrival. If
+    topic partitions lag behind each other, copies are recognised for ``lag`` longer. A value not
+    seen before is never dropped, however late its partition is.
+    """
+    _use_keyed_state(records.sparkSession)
+    digest = F.unhex(F.sha2("value", 256))
+    # The time column sets the watermark and is then left out: Spark would drop late rows by it.
+    staged = (records.where(F.col("value").isNotNull()).withWatermark("timestamp", lag)
+              .select(F.pmod(F.xxhash64(digest), F.lit(buckets)).alias("bucket"), digest.alias("digest"),
+                      "topic", "partition", "offset", F.unix_millis("timestamp").alias("arrival_ms"),
+                      F.make_valid_utf8(F.col("value").cast("string")).alias("value")))
+    horizon_ms = int(pd.Timedelta(horizon).total_seconds() * 1000)
+    return staged.groupBy("bucket").transformWithStateInPandas(_FirstCopies(horizon_ms), KEPT, "Append", "eventTime")
+
+
+class _Sessions(StatefulProcessor):
+    """Per client, its open sessions: first and last request in microseconds, and their number."""
+
+    def __init__(self, gap_us: int):
+        self.gap_us = gap_us
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.open = handle.getValueState("open", "sessions array<struct<first: bigint, last: bigint, requests: bigint>>")
+
+    def _change(self, key, session, closed, merged):
+        first, last, requests = session
+        time = lambda us: pd.Timestamp(us, unit="us", tz="UTC")
+        return key[0], time(first), time(last), requests, closed, merged
+
+    @staticmethod
+    def _changes(rows):
+        names = ["host", "session_start", "session_end", "requests", "closed", "merged"]
+        return iter([pd.DataFrame(rows, columns=names)] if rows else [])
+
+    def _load(self):
+        return [tuple(s) for s in self.open.get()[0]] if self.open.exists() else []
+
+    def handleInputRows(self, key, rows, timerValues):
+        before = self._load()
+        spans = list(before)
+        for frame in rows:
+            times = frame["at_us"].sort_values()
+            visit = (times.diff() > self.gap_us).cumsum()
+            spans += times.groupby(visit).agg(["min", "max", "size"]).itertuples(index=False, name=None)
+        now = []
+        for first, last, requests in sorted(spans):
+            if now and first - now[-1][1] <= self.gap_us:
+                now[-1] = (now[-1][0], max(now[-1][1], int(last)), now[-1][2] + int(requests))
+            else:
+                now.append((int(first), int(last), int(requests)))
+        self.open.update((now,))
+        for _, last, _ in now:
+            self.handle.registerTimer((last + self.gap_us) // 1000 + 1)
+        starts = {s[0] for s in now}
+        return self._changes([self._change(key, s, False, False) for s in now if s not in before]
+                             + [self._change(key, s, False, True) for s in before if s[0] not in starts])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+        now = self._load()
+        over = [s for s in now if (s[1] + self.gap_us) // 1000 < expiredTimerInfo.getExpiryTimeInMs()]
+        left = [s for s in now if s not in over]
+        self.open.update((left,)) if left else self.open.clear()
+        return self._changes([self._change(key, s, True, False) for s in over])
+
+    def close(self) -> None:
+        pass
+
+
+def session_changes(landed: DataFrame, gap_seconds: int = 1800, delay: str = "1 hour") -> DataFrame:
+    """Changes to client sessions: a row whenever a session starts, grows, closes or is merged into an earlier one.
+
+    A session is closed once the stream has reached ``gap_seconds`` after its last request, with ``delay``
+    for late ones; requests later than that are left out. The last row of each ``host`` and
+    ``session_start`` holds; if it is ``merged``, the session is part of one that starts earlier. Rows
+    without a host are left out.
     """
-    digest = F.unhex(F.sha2(F.col("value"), 256))
-    staged = (records.where(F.col("value").isNotNull())
-              .withColumn("_arrival_us", F.unix_micros("timestamp"))
-              .withColumn("_digest", digest)
-              .withColumn("_bucket", F.pmod(F.xxhash64("_digest"), F.lit(buckets)))
-              .withColumn("value_text", F.make_valid_utf8(F.col("value").cast("string"))))
-    return (staged.select("_bucket", "_digest", "topic", "partition", "offset", "_arrival_us",
-                          "value_text", "timestamp")
-            .groupBy("_bucket")
-            .applyInPandasWithState(_dedupe_fn(horizon_us), DEDUPE_OUTPUT, DEDUPE_STATE, "append",
-                                    GroupStateTimeout.NoTimeout))
+    _use_keyed_state(landed.sparkSession)
+    staged = (landed.where(F.col("host").isNotNull()).withWatermark("datetime", delay)
+              .select("host", "datetime", F.unix_micros("datetime").alias("at_us")))
+    return staged.groupBy("host").transformWithStateInPandas(
+        _Sessions(gap_seconds * 1_000_000), SESSION_CHANGES, "Update", "eventTime")

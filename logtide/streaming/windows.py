@@ -40,18 +40,6 @@ def hot_clients(landed: DataFrame, width: str = "10 minutes", limit: int = 100,
             .select(F.col("window.start").alias("window_start"), "host", "requests"))
 
 
-def client_spans(landed: DataFrame, gap_seconds: int = 1800, delay: str = "1 hour") -> DataFrame:
-    """Per host and window as wide as the gap: first and last request, and their number.
-
-    Requests in one such window belong to one session; ``operators.sessions`` joins
-    the windows into sessions when the table is read.
-    """
-    return (landed.withWatermark("datetime", delay)
-            .groupBy(F.window("datetime", f"{gap_seconds} seconds"), "host")
-            .agg(F.min("datetime").alias("first"), F.max("datetime").alias("last"), F.count("*").alias("requests"))
-            .select("host", F.col("window.start").alias("window_start"), "first", "last", "requests"))
-
-
 def hourly_rollup(landed: DataFrame) -> DataFrame:
     """Running totals per UTC hour and country; no watermark, so late records still count."""
     return (landed.groupBy(utc_hour(F.col("datetime")).alias("hour"), "countryCode")

@@ -84,3 +84,9 @@ def test_model_quality_has_a_row_per_class(spark, sf001):
     assert rows.keys() == {"human", "crawler", "scanner"}
     hosts, correct = (sum(r[c] for r in rows.values()) for c in ("hosts", "correct"))
     assert all(r.accuracy == pytest.approx(correct / hosts) and (r.recall is None) == (r.hosts == 0) for r in rows.values())
+
+
+def test_long_secrets_are_hashed_first(spark):
+    secret = "made-up key " * 20
+    got = spark.range(1).select(history.pseudonym(F.lit("10.0.0.1"), secret)).first()[0]
+    assert got == hmac.new(secret.encode(), b"10.0.0.1", hashlib.sha256).hexdigest()

@@ -78,6 +78,51 @@ def test_dedupe_keeps_first_arrival(spark, tmp_path):
     assert got == [(0, 7), (0, 9), (2, 1)]
 
 
+def _run_sessions(landed, folder):
+    changes = stateful.session_changes(landed)
+    table = ChangelogTable(str(folder / "sessions"), ["host", "session_start"], "merged", last="closed")
+    run_until_caught_up(changes.writeStream.outputMode("update").foreachBatch(table.write), str(folder / "sessions-ck"))
+    return table
+
+
+def test_sessions_close_after_the_gap_across_restarts(spark, tmp_path):
+    t, inbox = datetime(2026, 3, 2, 10), str(tmp_path / "in")
+    at = lambda m: t + timedelta(minutes=m)
+    from logtide.operators.landed import parse_enriched_json
+
+    def run(part, *requests):
+        _located_records(spark, [(0, i, t, host, at(m), 200) for i, (host, m) in enumerate(requests)], f"{inbox}/part={part}")
+        landed = parse_enriched_json(table_stream(spark, inbox, max_files_per_trigger=1)).where("landed")
+        rows = _run_sessions(landed, tmp_path).read(spark).collect()
+        return {(r.host, r.session_start, r.session_end, r.requests, r.closed) for r in rows}
+
+    assert run(1, ("a", 0), ("a", 20), ("b", 10)) == {("a", t, at(20), 2, False), ("b", at(10), at(10), 1, False)}
+    # The stream has reached 10:45 with an hour for late requests: b's visit is over, a's goes on to 10:50.
+    assert run(2, ("c", 105), ("d", 105)) >= {("a", t, at(20), 2, False), ("b", at(10), at(10), 1, True)}
+    # A late request of a is on time, one of b is not; then a's visit is over too, without a further request.
+    assert run(3, ("a", 46), ("b", 30), ("c", 180)) >= {("a", t, at(46), 3, True), ("b", at(10), at(10), 1, True)}
+
+
+def test_seen_values_are_forgotten_after_the_horizon(spark, tmp_path):
+    t, inbox, out = datetime(2026, 3, 2, 10), str(tmp_path / "in"), str(tmp_path / "out")
+
+    def run(part, *arrivals):
+        rows = [(0, 100 * part + i, t + timedelta(minutes=m), host, t, 200) for i, (host, m) in enumerate(arrivals)]
+        _located_records(spark, rows, f"{inbox}/part={part}")
+        kept = stateful.dedupe_redelivered(table_stream(spark, inbox, max_files_per_trigger=1), buckets=1)
+        query = run_until_caught_up(kept.writeStream.outputMode("append").foreachBatch(
+            lambda df, i: write_idempotent(df, out, i)), str(tmp_path / "ck"))
+        entries = query.lastProgress["stateOperators"][0]["numRowsTotal"]
+        return sorted(r.offset for r in read_appended(spark, out).collect()), entries
+
+    kept, entries = run(1, *((f"h{i}", 0) for i in range(20)))
+    assert len(kept) == 20
+    assert run(2, ("h3", 60), ("new", 59))[0] == [*kept, 201]
+    # Nothing but the clock moves on; the values of 10:00 go, that of 10:59 stays.
+    kept, left = run(3, ("other", 62))
+    assert left < entries / 3 and run(4, ("h3", 63), ("new", 64))[0] == [*kept, 400]
+
+
 def test_stream_sessions_and_windows_match_batch(spark, tmp_path):
     t = datetime(2026, 3, 2, 10)
     offsets = [0, 1, 29, 30, 61, 62, 200, 200, 230, 231]
@@ -87,13 +132,11 @@ def test_stream_sessions_and_windows_match_batch(spark, tmp_path):
     from logtide.operators.landed import parse_enriched_json
     landed = parse_enriched_json(table_stream(spark, path)).where("landed")
 
-    table = ChangelogTable(str(tmp_path / "s"), ["host", "window_start"])
-    run_until_caught_up(windows.client_spans(landed).writeStream.outputMode("update")
-                        .foreachBatch(table.write), str(tmp_path / "ck1"))
+    table = _run_sessions(landed, tmp_path)
     batch = parse_enriched_json(spark.read.parquet(path)).where("landed").withColumn("req_url", F.lit("/"))
     want = {(r.host, r.session_start, r.session_end, r.requests)
             for r in sessions.sessionize(batch).collect()}
-    assert {tuple(r) for r in sessions.stream_sessions(table.read(spark)).collect()} == want
+    assert {tuple(r) for r in table.read(spark).drop("closed").collect()} == want
 
     counts = ChangelogTable(str(tmp_path / "w"), ["window_start"])
     run_until_caught_up(windows.windowed_counts(landed).writeStream.outputMode("update")
@@ -187,10 +230,7 @@ def test_sessions_merge_across_batches(spark, tmp_path):
     _located_records(spark, [(0, 3, t, "h", t + timedelta(minutes=25), 200)], f"{inbox}/part=2")
     from logtide.operators.landed import parse_enriched_json
     landed = parse_enriched_json(table_stream(spark, inbox, max_files_per_trigger=1)).where("landed")
-    table = ChangelogTable(str(tmp_path / "s"), ["host", "window_start"])
-    run_until_caught_up(windows.client_spans(landed).writeStream.outputMode("update")
-                        .foreachBatch(table.write), str(tmp_path / "ck"))
-    got = sessions.stream_sessions(table.read(spark)).collect()
+    got = _run_sessions(landed, tmp_path).read(spark).drop("closed").collect()
     assert [tuple(r) for r in got] == [("h", t, t + timedelta(minutes=50), 3)]
 
 
