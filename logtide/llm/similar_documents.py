@@ -151,9 +151,7 @@ def _compared(members, texts, size, percent):
         a, b = (np.concatenate(x) for x in zip(*found))
         return pa.table({"a": a, "b": b})
 
-    # Sorted and merged whatever the sizes, so that no list of documents is ever broadcast.
-    once = members.join(texts.hint("merge"), "place").groupBy("place", "root", "side", "block", F.xxhash64("text")).agg(F.first("text").alias("text"))
-    return once.groupBy("block").applyInArrow(compare, "a long, b long")
+    return members.join(texts, "place").groupBy("block").applyInArrow(compare, "a long, b long")
 
 
 def _confirmed(groups, texts, size, percent):
@@ -218,7 +216,12 @@ def similar_documents(documents: DataFrame, percent: int = PERCENT, shingle: int
     near = components(close)
     groups = (near.union(near.select("root", "root").distinct()).withColumnRenamed("id", "place")
               .join(nodes.select("place", (F.col("n_shingles") + OWN).alias("load")), "place"))
-    linked = components(_confirmed(stored(groups, "groups"), texts.select("place", "text"), shingle, percent))
+    groups = stored(groups, "groups")
+    # All texts are shuffled once, whatever the sizes; from here on only those of the groups are read. Rows
+    # that repeat both place and text count once.
+    held = (texts.select("place", "text").hint("merge").join(groups.select("place"), "place")
+            .groupBy("place", F.xxhash64("text")).agg(F.first("text").alias("text")).select("place", "text"))
+    linked = components(_confirmed(groups, stored(held, "texts"), shingle, percent))
     roots = (firsts.join(linked.withColumnRenamed("id", "place"), "place", "left")
              .select(*copies, F.coalesce("root", "place").alias("root")))
     root = F.coalesce("root", "place")
