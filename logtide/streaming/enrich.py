@@ -9,7 +9,7 @@ Kafka output is at-least-once, as Kafka's sink is.
 
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.operators import enrich, geo, parse
@@ -34,6 +34,10 @@ def refreshing_index(load_networks: Callable[[], DataFrame]) -> IndexSource:
     return lambda: geo.build_geo_index(load_networks())
 
 
+class TooManyRejected(RuntimeError):
+    """A batch has so many malformed records that its feed must be broken."""
+
+
 class TopicEnrichment:
     """``foreachBatch`` handler for topic records.
 
@@ -42,12 +46,19 @@ class TopicEnrichment:
     to a Kafka topic, as JSON values to ``values_path``, or as typed rows
     partitioned by event date to ``table_path``. With ``strict`` a missing or
     oversized status or size is an error too.
+
+    ``report`` is called with the batch id, its records and how many of them were rejected; both are
+    counted while the quarantine is written. If more than ``max_rejected`` of a batch of at least
+    ``min_records`` are rejected, the stream stops with ``TooManyRejected`` before any of that batch is
+    published. A restart takes the batch up again.
     """
 
     def __init__(self, index: IndexSource, quarantine_path: str, values_path: str | None = None,
                  table_path: str | None = None, brokers: str | None = None,
-                 output_topic: str | None = None, strict: bool = False):
+                 output_topic: str | None = None, strict: bool = False, max_rejected: float | None = None,
+                 min_records: int = 100, report: Callable[[int, int, int], None] | None = None):
         self.strict = strict
+        self.max_rejected, self.min_records, self.report = max_rejected, min_records, report
         self.index, self.quarantine_path = index, quarantine_path
         self.values_path, self.table_path = values_path, table_path
         self.brokers, self.output_topic = brokers, output_topic
@@ -55,7 +66,7 @@ class TopicEnrichment:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         checked = parse.validate_records(batch, strict=self.strict).persist()
         try:
-            write_idempotent(parse.quarantine_rows(checked), self.quarantine_path, batch_id)
+            self._quarantine(checked, batch_id)
             located = geo.keep_located(enrich.enrich_parsed(
                 parse.accepted(checked), self.index(), extra=TOPIC_ID_COLUMNS))
             if self.table_path:
@@ -72,6 +83,19 @@ class TopicEnrichment:
             checked.unpersist()
 
 
+    def _quarantine(self, checked: DataFrame, batch_id: int) -> None:
+        counted = Observation()
+        rows = checked.observe(counted, F.count(F.lit(1)).alias("records"), F.count("error").alias("rejected"))
+        write_idempotent(parse.quarantine_rows(rows), self.quarantine_path, batch_id)
+        if self.report is None and self.max_rejected is None:
+            return
+        records, rejected = (counted.get.get(name) or 0 for name in ("records", "rejected"))
+        if self.report:
+            self.report(batch_id, records, rejected)
+        if self.max_rejected is not None and records >= self.min_records and rejected > self.max_rejected * records:
+            raise TooManyRejected(f"{rejected} of {records} records of batch {batch_id} are malformed; see {self.quarantine_path}")
+
+
 class FileEnrichment:
     """``foreachBatch`` handler for log-file lines (``file_path``, ``value``).
 
@@ -120,15 +144,16 @@ class Landing:
 def enrich_stream(records: DataFrame, networks: DataFrame, checkpoint: str, quarantine_path: str,
                   brokers: str | None = None, output_topic: str | None = None,
                   values_path: str | None = None, table_path: str | None = None,
-                  trigger: dict | None = None, strict: bool = False):
+                  trigger: dict | None = None, strict: bool = False, **gate):
     """Starts the continuous enrichment of topic records; returns the running query.
 
     Located records go to a Kafka topic, a table of JSON values and/or a table of
     typed rows; malformed lines go to the quarantine. The query resumes from
-    ``checkpoint`` after a restart.
+    ``checkpoint`` after a restart. ``gate`` takes ``max_rejected``, ``min_records`` and ``report`` of
+    ``TopicEnrichment``.
     """
     handler = TopicEnrichment(static_index(networks), quarantine_path, values_path, table_path,
-                              brokers, output_topic, strict)
+                              brokers, output_topic, strict, **gate)
     writer = records.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)

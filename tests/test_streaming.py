@@ -2,6 +2,7 @@ import os
 import time
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from logtide.operators import geo, parse, sessions
@@ -42,6 +43,31 @@ def test_enrichment_resumes_without_loss_or_repeats(spark, sf001, tmp_path):
     assert bad.count() == parse.quarantine_rows(checked).count()
 
 
+def test_stream_stops_before_a_broken_batch(spark, sf001, tmp_path):
+    # Made-up records: the second batch is mostly malformed.
+    networks = spark.read.parquet(f"{sf001}/geo_networks.parquet")
+    line = '%s - - [02/Mar/2026:10:00:00 +0000] "GET / HTTP/1.1" 200 5'
+    host = networks.where("network like '%.%'").selectExpr("substring_index(network, '/', 1)").first()[0]
+    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    for part, bad in enumerate((1, 15)):
+        rows = [(None, bytearray((("broken " if i < bad else "") + line % host).encode()), "access_raw", 0, 20 * part + i,
+                 datetime(2026, 3, 2), 0) for i in range(20)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / f"in/part={part}"))
+        time.sleep(1.1)
+    index, seen = stream_enrich.static_index(networks), []
+
+    def run(limit):
+        handler = stream_enrich.TopicEnrichment(index, str(tmp_path / "bad"), table_path=str(tmp_path / "good"), max_rejected=limit,
+                                                min_records=10, report=lambda *counts: seen.append(counts))
+        run_until_caught_up(table_stream(spark, str(tmp_path / "in"), 1).writeStream.foreachBatch(handler), str(tmp_path / "ck"))
+
+    with pytest.raises(Exception, match="15 of 20 records of batch 1"):
+        run(0.1)
+    assert seen == [(0, 20, 1), (1, 20, 15)] and read_appended(spark, str(tmp_path / "good")).count() == 19
+    run(0.9)
+    assert seen[2:] == [(1, 20, 15)] and read_appended(spark, str(tmp_path / "good")).count() == 24
+
+
 def test_changelog_keeps_latest_per_key(spark, tmp_path):
     table = ChangelogTable(str(tmp_path / "t"), ["k"], deleted="gone")
     table.write(spark.createDataFrame([("a", 1, False), ("b", 1, False)], "k string, v int, gone boolean"), 0)
