@@ -8,12 +8,14 @@ holding an address the longest prefix wins. Two structures serve the lookup:
   each range is listed under every /16 bucket it touches and the join runs on the
   bucket, with ``BETWEEN`` as a residual condition: a hash join. Because ranges
   are disjoint, the bucketed table has at most ranges + 65,536 rows.
-* IPv6: one hash join per prefix length present in the database, longest first,
-  on the address masked to that length; the first hit wins.
+* IPv6: disjoint ranges too (``load_ipv6_ranges``). Addresses are too unevenly spread for
+  buckets of equal width, so the sorted ranges are cut into blocks of equal count. An
+  address finds its block by halving the list of boundaries, and one hash join on the
+  block finds its range. Each range starts in one block and is listed there only.
 
 Both joins only find the winning network's name; one more hash join on that
 unique name attaches the location columns. The log side is never shuffled when
-the database fits the broadcast budget (checked from its row count); beyond it
+the database fits the broadcast budget (checked from its size in bytes); beyond it
 the joins fall back to shuffled joins, where adaptive execution splits hot keys.
 """
 
@@ -29,8 +31,10 @@ from logtide.schemas import GEO_COLUMNS, GEO_POINT_COLUMNS, GEO_STRING_COLUMNS
 from logtide.sinks.tables import materialize
 
 BUCKET_BITS = 16
-# Networks above this count are not broadcast; ranges are at most twice as many.
-DEFAULT_BROADCAST_NETWORKS = 2_000_000
+# Databases above this size are not broadcast. A network takes ROW_BYTES besides its texts: it has two ranges at most.
+BROADCAST_BYTES, ROW_BYTES = 512 << 20, 300
+# IPv6 ranges in a block at least, and blocks at most (but for one more in each sorted partition).
+BLOCK_RANGES, BLOCKS = 32, 16_384
 
 
 def ipv4_networks(networks: DataFrame) -> DataFrame:
@@ -121,35 +125,53 @@ def _disjoint_ranges(nets: DataFrame, network_start, following, preceding) -> Da
 class GeoIndex:
     """A location database prepared for lookups.
 
-    ``ranges`` are the disjoint IPv4 ranges, ``v6`` the parsed IPv6 networks,
-    ``v6_lengths`` the IPv6 prefix lengths present (at most 129 values) and
-    ``attributes`` the location columns by network name.
+    ``ranges`` are the disjoint IPv4 ranges, ``ranges6`` the IPv6 ones with their block, ``cuts``
+    the first address of each block, and ``attributes`` the location columns by network name.
+    ``names`` tells sets of networks apart.
     """
 
     ranges: DataFrame
-    v6: DataFrame
-    v6_lengths: list
+    ranges6: DataFrame
+    cuts: list
     attributes: DataFrame
     broadcast: bool
+    names: tuple
 
 
-def build_geo_index(networks: DataFrame, broadcast_limit: int = DEFAULT_BROADCAST_NETWORKS,
-                    with_ipv6: bool = True) -> GeoIndex:
+def build_geo_index(networks: DataFrame, broadcast_bytes: int = BROADCAST_BYTES, previous: GeoIndex | None = None,
+                    block_ranges: int = BLOCK_RANGES) -> GeoIndex:
     """Prepares ``networks`` for ``locate``.
 
-    Counting the networks is the size check for broadcasting (a Parquet count
-    reads only footers). The IPv6 prefix lengths are collected: a bounded list.
-    The disjoint ranges are computed once and checkpointed.
+    One pass measures the table, to decide on broadcasting. The disjoint ranges are computed once and
+    checkpointed. They depend on the networks alone: if ``previous`` was built from the same networks,
+    its ranges are taken over, and only the location columns are new.
     """
-    size = networks.count()
-    use_broadcast = size <= broadcast_limit
-    v6 = ipv6_networks(networks).select("start", "length", "network")
-    lengths = []
-    if with_ipv6:
-        lengths = sorted((r[0] for r in v6.select("length").distinct().collect()), reverse=True)
+    texts = F.octet_length(F.concat_ws("", "network", *(F.col(c).cast("string") for c in GEO_COLUMNS)))
+    size = networks.agg(F.count("*").alias("rows"), F.coalesce(F.sum(texts), F.lit(0)).alias("texts"),
+                        F.sum(F.xxhash64("network").cast("decimal(20,0)")).alias("names")).first()
+    names, small = (size.rows, size.names), size.texts + ROW_BYTES * size.rows <= broadcast_bytes
     attributes = networks.select("network", *GEO_COLUMNS)
-    ranges = materialize(load_geo_ranges(networks))
-    return GeoIndex(ranges, v6, lengths, attributes, use_broadcast)
+    if previous and previous.names == names:
+        return GeoIndex(previous.ranges, previous.ranges6, previous.cuts, attributes, small, names)
+    ranges = materialize(load_geo_ranges(networks).select("ip_start", "ip_end", "network"))
+    ranges6, cuts = _blocks(materialize(load_ipv6_ranges(networks).select("ip_start", "ip_end", "network")),
+                            max(block_ranges, -(-2 * size.rows // BLOCKS)))
+    return GeoIndex(ranges, ranges6, cuts, attributes, small, names)
+
+
+def _blocks(ranges: DataFrame, count: int) -> tuple[DataFrame, list]:
+    """``ranges`` with ``block``, and the first address of every block of ``count`` ranges in order."""
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)  # within the sorted partition
+    starts = ranges.select("ip_start").orderBy("ip_start").withColumn("_place", place)
+    cuts = sorted(r.ip_start for r in starts.where(F.col("_place") % count == 0).collect())
+    return ranges.withColumn("block", _block(F.col("ip_start"), cuts)), cuts
+
+
+def _block(address: Column, cuts: list) -> Column:
+    """The place of the last of the sorted ``cuts`` at or before ``address``, found by halving; -1 if none is."""
+    known = F.split(F.lit(",".join(cuts)), ",")
+    steps = F.array(*(F.lit(1 << i) for i in reversed(range(max(len(cuts).bit_length(), 1)))))
+    return F.aggregate(steps, F.lit(-1), lambda at, step: F.when(F.get(known, at + step) <= address, at + step).otherwise(at))
 
 
 def _maybe_broadcast(df: DataFrame, flag: bool) -> DataFrame:
@@ -169,24 +191,16 @@ def find_network(df: DataFrame, host: Column, index: GeoIndex, out: str = "netwo
             & F.col("_ip4").between(F.col("_r_start"), F.col("_r_end")))
     staged = staged.join(_maybe_broadcast(ranges, index.broadcast), cond, "left").drop(
         "_r_bucket", "_r_start", "_r_end", "_bucket")
-    result = F.col("_net4")
-    if index.v6_lengths:
-        staged = staged.withColumn("_ip6", F.when(F.col("_ip4").isNull(), ipv6_to_hex(host)))
-        found = []
-        for length in index.v6_lengths:
-            nets = index.v6.where(F.col("length") == length).select(
-                F.col("start").alias(f"_k6_{length}"), F.col("network").alias(f"_net6_{length}"))
-            key = hex_network_bounds(F.col("_ip6"), F.lit(length))[0]
-            staged = staged.withColumn(f"_q6_{length}", key).join(
-                _maybe_broadcast(nets, index.broadcast),
-                F.col(f"_q6_{length}") == F.col(f"_k6_{length}"), "left").drop(
-                f"_q6_{length}", f"_k6_{length}")
-            found.append(f"_net6_{length}")
-        result = F.coalesce(result, *[F.col(c) for c in found])
-        staged = staged.withColumn(out, result).drop("_ip6", *found)
-    else:
-        staged = staged.withColumn(out, result)
-    return staged.drop("_ip4", "_net4")
+    if not index.cuts:
+        return staged.withColumn(out, F.col("_net4")).drop("_ip4", "_net4")
+    staged = staged.withColumn("_ip6", F.when(F.col("_ip4").isNull(), ipv6_to_hex(host)))
+    staged = staged.withColumn("_block", F.when(F.col("_ip6").isNotNull(), _block(F.col("_ip6"), index.cuts)))
+    ranges6 = index.ranges6.select(F.col("block").alias("_r_block"), F.col("ip_start").alias("_r_start"),
+                                   F.col("ip_end").alias("_r_end"), F.col("network").alias("_net6"))
+    cond = (F.col("_block") == F.col("_r_block")) & F.col("_ip6").between(F.col("_r_start"), F.col("_r_end"))
+    staged = staged.join(_maybe_broadcast(ranges6, index.broadcast), cond, "left")
+    return staged.withColumn(out, F.coalesce("_net4", "_net6")).drop(
+        "_ip4", "_net4", "_ip6", "_block", "_r_block", "_r_start", "_r_end", "_net6")
 
 
 def locate(df: DataFrame, host: Column, index: GeoIndex, network: str = "network") -> DataFrame:

@@ -65,19 +65,12 @@ def enrich_topic_to_table_stream(spark: SparkSession, tables_dir: str) -> DataFr
     return read_appended(spark, f"{work}/located").select(*ENRICHED_COLUMNS, "event_date")
 
 
-def current_table(spark: SparkSession, path: str) -> DataFrame:
-    """The table as it is now: what Spark cached of files since replaced is dropped first."""
-    spark.catalog.refreshByPath(path)
-    return spark.read.parquet(path)
-
-
 def refresh_geo_ranges_in_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Enrichment that reads the location table again for every micro-batch."""
+    """Enrichment that takes up a replaced location table with the next micro-batch."""
     use_utc(spark)
     work = scratch_dir(spark, "enrich-refresh")
-    networks = table_path(tables_dir, "geo_networks")
     handler = stream_enrich.TopicEnrichment(
-        stream_enrich.refreshing_index(lambda: current_table(spark, networks)),
+        stream_enrich.RefreshingIndex(spark, table_path(tables_dir, "geo_networks")),
         quarantine_path=f"{work}/quarantine", values_path=f"{work}/values")
     records = table_stream(spark, table_path(tables_dir, "http_log_records"))
     run_until_caught_up(records.writeStream.foreachBatch(handler), f"{work}/checkpoint")

@@ -1,25 +1,8 @@
-"""Parquet table writes that stay correct when a job or micro-batch runs again."""
+"""Small derived tables, computed once."""
 
 from pyspark.sql import DataFrame
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list) -> None:
-    """Writes ``df``; only the partitions it holds are replaced (dynamic overwrite)."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_by=()) -> None:
-    """Writes one micro-batch under ``batch=<id>``, replacing an earlier attempt of that batch.
-
-    A micro-batch replayed after a restart lands in the same folder, so the
-    table holds each batch once: the write is idempotent per batch id.
-    """
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path}/batch={batch_id}")
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Computes a small derived table once and cuts its lineage.
 

@@ -22,16 +22,37 @@ IndexSource = Callable[[], geo.GeoIndex]
 
 
 def static_index(networks: DataFrame) -> IndexSource:
-    """The location database prepared once; its ranges are cached for every batch."""
+    """The location database prepared once, for every batch."""
     index = geo.build_geo_index(networks)
-    index.ranges = index.ranges.cache()
     return lambda: index
 
 
-def refreshing_index(load_networks: Callable[[], DataFrame]) -> IndexSource:
-    """The location database read again for every micro-batch, so a replaced table
-    takes effect on the next batch without restarting the query."""
-    return lambda: geo.build_geo_index(load_networks())
+class RefreshingIndex:
+    """The location database, prepared anew when the table at ``path`` was replaced.
+
+    Every batch asks for the names, sizes and times of the table's files. While they stay as they are,
+    the index stays too. After a change, the address ranges are computed again only if networks came
+    or went; new locations of the same networks take effect without that.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        self.version = self.index = None
+
+    def __call__(self) -> geo.GeoIndex:
+        version = files_version(self.spark, self.path)
+        if version != self.version:
+            self.spark.catalog.refreshByPath(self.path)
+            self.index = geo.build_geo_index(self.spark.read.parquet(self.path), previous=self.index)
+            self.version = version
+        return self.index
+
+
+def files_version(spark: SparkSession, path: str) -> tuple:
+    """A value that changes with the files at ``path``; their contents are not read."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+             .select(F.xxhash64("path", "modificationTime", "length").cast("decimal(20,0)").alias("file")))
+    return tuple(files.agg(F.count("*"), F.sum("file")).first())
 
 
 class TooManyRejected(RuntimeError):

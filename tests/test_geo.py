@@ -136,3 +136,33 @@ def test_ipv6_ranges_match_brute_force(spark):
         assert [(r.ip_start, r.ip_end, r.network) for r in got] == [
             (f"{a:032x}", f"{b:032x}", n) for a, b, n in want if n]
         assert all(r.countryCode == r.network[:2] for r in got)
+
+
+def test_ipv6_lookup_is_one_join_whatever_the_prefix_lengths(spark):
+    rng = random.Random(5)
+    nets = ["2001:db8::/32", "2001:DB8:1::/48", "::1/128", "fe80::/10"]
+    for _ in range(400):
+        length = rng.choice([20, 29, 32, 33, 40, 47, 48, 56, 61, 64, 127, 128])
+        address = (0x20010DB8 << 96) | rng.getrandbits(96) if rng.random() < 0.7 else rng.getrandbits(128)
+        nets.append(str(ipaddress.ip_network((address >> (128 - length) << (128 - length), length))))
+    nets = list(dict.fromkeys(nets))
+    parsed = [ipaddress.ip_network(n) for n in nets]
+    edges = [n[i] for n in parsed for i in (0, -1)]
+    hosts = {str(e) for e in edges} | {str(ipaddress.IPv6Address((int(e) + d) % 2 ** 128)) for e in edges for d in (-1, 1)}
+
+    def owner(host):
+        address = ipaddress.ip_address(host)
+        return max(((n.prefixlen, name) for n, name in zip(parsed, nets) if address in n), default=(0, None))[1]
+
+    index = geo.build_geo_index(_networks(spark, [(n, "x") for n in nets]), block_ranges=3)
+    assert len(index.cuts) > 100
+    frame = spark.createDataFrame([(h,) for h in hosts] * 2, "host string")
+    located = geo.find_network(frame, F.col("host"), index)
+    got = located.collect()
+    assert len(got) == 2 * len(hosts) and all(r.network == owner(r.host) for r in got)
+    assert located._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter") == 2
+
+
+def test_large_databases_are_not_broadcast(spark):
+    networks = _networks(spark, NESTED)
+    assert geo.build_geo_index(networks).broadcast and not geo.build_geo_index(networks, broadcast_bytes=1000).broadcast

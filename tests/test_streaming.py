@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logtide.operators import geo, parse, sessions
 from logtide.operators.enrich import enrich_parsed
+from logtide.schemas import GEO_STRING_COLUMNS
 from logtide.sources.tail import tail_log_files
 from logtide.streaming import enrich as stream_enrich
 from logtide.streaming import stateful, windows
@@ -276,3 +277,27 @@ def test_window_counts_with_late_records(spark, tmp_path):
     got = {r.window_start: r.requests for r in counts.read(spark).collect()}
     assert got[t] == 1 and got[t + timedelta(minutes=30)] == 1 and got[t + timedelta(minutes=25)] == 1
     assert got[t + timedelta(minutes=5)] in (1, 2)
+
+
+def test_location_index_is_kept_until_its_table_changes(spark, tmp_path):
+    path = str(tmp_path / "networks")
+    texts = ", ".join(f"'{{0}}' as {c}" for c in GEO_STRING_COLUMNS)
+
+    def replace(place, *networks):
+        rows = spark.createDataFrame([(n,) for n in networks], "network string")
+        rows.selectExpr("network", *texts.format(place).split(", "), "1.0D as latitude", "2.0D as longitude").coalesce(1).write.mode(
+            "overwrite").parquet(path)
+
+    def country(index, host):
+        return geo.locate(spark.createDataFrame([(host,)], "host string"), F.col("host"), index).first().countryCode
+
+    replace("A", "10.0.0.0/8", "2001:db8::/32")
+    refreshing = stream_enrich.RefreshingIndex(spark, path)
+    first = refreshing()
+    assert refreshing() is first and country(first, "10.1.1.1") == country(first, "2001:db8::7") == "A"
+    replace("B", "10.0.0.0/8", "2001:db8::/32")
+    moved = refreshing()
+    assert moved.ranges is first.ranges and country(moved, "10.1.1.1") == country(moved, "2001:db8::7") == "B"
+    replace("C", "11.0.0.0/8")
+    new = refreshing()
+    assert new.ranges is not first.ranges and country(new, "10.1.1.1") is None and country(new, "11.1.1.1") == "C"
