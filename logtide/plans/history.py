@@ -5,11 +5,11 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logtide.functions.timeparts import utc_date, utc_hour
+from logtide.functions.timeparts import utc_date
 from logtide.operators import geo, parse
 from logtide.operators.enrich import JSON_OPTIONS, with_event_date
 from logtide.operators.landed import parse_enriched_json
-from logtide.operators.synth import prefix_sum
+from logtide.operators.running import running_sum
 from logtide.plans.common import ensure_checkpoint_dir, geo_index, landed, scratch_dir, table, use_utc
 from logtide.plans.lines import LOG_ROOT
 from logtide.schemas import ENRICHED_COLUMNS, GEO_COLUMNS, LOG_COLUMNS
@@ -140,13 +140,13 @@ def merge_server_logs(spark: SparkSession, tables_dir: str, root: str = LOG_ROOT
     out = out or scratch_dir(spark, "merged-log")
     lines = select_archive_files(table(spark, tables_dir, "log_file_lines"), root).select("file_path", "value")
     checked = parse.check_lines(lines, "value").select("file_path", "value", "datetime", "error")
+    parsed = scratch_dir(spark, "parsed-lines")
+    checked.write.parquet(parsed)
+    checked = spark.read.schema(checked.schema).parquet(parsed)
     parse.quarantined(checked).select("file_path", "value", "error").write.parquet(f"{out}/rejected")
-    good = parse.accepted(checked).select(
-        "datetime", "file_path", parse.trim_controls(F.col("value")).alias("line"), utc_hour(F.col("datetime")).alias("_hour"))
-    placed = prefix_sum(good, ["_hour"], ["datetime", "file_path", "line"], F.lit(1), "_place")
-    rows = placed.select((F.col("_place") - 1).cast("bigint").alias("position"), "datetime", "file_path", "line")
-    rows.repartitionByRange("position").sortWithinPartitions("position").write.parquet(f"{out}/positions")
-    merged = spark.read.schema(rows.schema).parquet(f"{out}/positions")
-    (merged.repartitionByRange("position").sortWithinPartitions("position").select("line")
-     .write.option("lineSep", "\n").text(f"{out}/log"))
-    return merged
+    good = parse.accepted(checked).select("datetime", "file_path", parse.trim_controls(F.col("value")).alias("line"))
+    placed = running_sum(good, ["datetime", "file_path", "line"], F.lit(1), "_place")
+    rows = placed.select((F.col("_place") - 1).alias("position"), "datetime", "file_path", "line")
+    rows.write.parquet(f"{out}/positions")
+    placed.select("line").write.option("lineSep", "\n").text(f"{out}/log")
+    return spark.read.schema(rows.schema).parquet(f"{out}/positions")
