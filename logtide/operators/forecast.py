@@ -45,8 +45,10 @@ def forecast_counts(hourly: DataFrame, horizon_hours: int = 24, last: datetime |
                              F.col("last") + F.expr(f"INTERVAL {horizon_hours} HOURS"),
                              F.expr("INTERVAL 1 HOUR"))).alias("hour"))
     future = future.withColumn("_hod", F.hour("hour"))
-    out = future.join(profile, ["countryCode", "_hod"], "left")
-    return out.select("countryCode", "hour",
+    profile = profile.select(F.col("countryCode").alias("_code"), F.col("_hod").alias("_at"), "_mean")
+    same = F.col("countryCode").eqNullSafe(F.col("_code")) & (F.col("_hod") == F.col("_at"))
+    return future.join(profile, same, "left").select(
+        "countryCode", "hour",
                       (F.coalesce(F.col("_mean"), F.lit(0.0)) * F.col("_scale")).alias("forecast_requests"))
 
 

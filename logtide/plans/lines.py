@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logtide.functions.timeparts import utc_hour
 from logtide.operators import parse
 from logtide.plans.common import scratch_dir, table, use_utc
 from logtide.sources import files, topics
@@ -115,3 +116,21 @@ def write_log_files(spark: SparkSession, tables_dir: str, out: str | None = None
     files.write_log_files(_lines(spark, tables_dir), out)
     return spark.read.option("lineSep", "\n").text(out)
 
+
+
+def server_log_completeness(spark: SparkSession, tables_dir: str, root: str = LOG_ROOT) -> DataFrame:
+    """Each server's lines per hour beside what the other servers' traffic suggests, to find lost logs."""
+    use_utc(spark)
+    lines = files.select_archive_files(table(spark, tables_dir, "log_file_lines"), root).select("file_path", "value")
+    good = parse.accepted(parse.check_lines(lines, "value"))
+    counted = good.groupBy(F.element_at(F.split("file_path", "/"), -2).alias("server"), utc_hour(F.col("datetime")).alias("hour")).agg(
+        F.count("*").alias("lines")).cache()
+    # Every server in every hour: one row per server with the hours seen anywhere, a list as long as the time covered.
+    servers = counted.groupBy("server").agg(F.sum("lines").alias("_own"))
+    every = counted.agg(F.collect_set("hour").alias("_hours"), F.sum("lines").alias("_all"))
+    grid = servers.join(F.broadcast(every)).select("server", "_own", "_all", F.explode("_hours").alias("hour"))
+    by_hour = counted.groupBy("hour").agg(F.sum("lines").alias("_in_hour"))
+    rows = grid.join(counted, ["server", "hour"], "left").join(by_hour, "hour")
+    own = F.coalesce("lines", F.lit(0))
+    return rows.select("server", "hour", own.alias("lines"), (F.col("_in_hour") - own).alias("other_lines"),
+                       ((F.col("_in_hour") - own) * F.try_divide("_own", F.col("_all") - F.col("_own"))).alias("expected_lines"))

@@ -48,6 +48,17 @@ SELECT host, user_id, datetime, req_method, req_url, req_protocol, status, bytes
 FROM accepted
 """
 
+SERVER_LOG_COMPLETENESS = parsed_lines(ARCHIVE_FILES) + """
+, counted AS (
+  SELECT regexp_extract(file_path, '([^/]+)/[^/]*$', 1) AS server, date_trunc('hour', datetime) AS hour, count(*) AS lines
+  FROM accepted GROUP BY ALL),
+servers AS (SELECT server, sum(lines) AS own, (SELECT sum(lines) FROM counted) - sum(lines) AS others FROM counted GROUP BY server),
+hours AS (SELECT hour, sum(lines) AS lines FROM counted GROUP BY hour)
+SELECT s.server, h.hour, CAST(coalesce(c.lines, 0) AS BIGINT) AS lines, CAST(h.lines - coalesce(c.lines, 0) AS BIGINT) AS other_lines,
+       (h.lines - coalesce(c.lines, 0)) * (s.own / nullif(s.others, 0)) AS expected_lines
+FROM servers s CROSS JOIN hours h LEFT JOIN counted c ON c.server = s.server AND c.hour = h.hour
+"""
+
 READ_LOG_FILES = f"SELECT file_path, value FROM log_file_lines WHERE {LOG_FILES}"
 
 WRITE_LOG_FILES = "SELECT value FROM log_file_lines"

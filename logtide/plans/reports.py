@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.functions.draws import uniform_draw
-from logtide.operators import heavy, reports, sessions
+from logtide.operators import flow, heavy, reports, sessions
 from logtide.operators.landed import landed_with_ids
 from logtide.plans.common import landed, landed_deliveries, table, use_utc
 
@@ -57,6 +57,11 @@ def session_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.session_stats(sessions.visits(landed(spark, tables_dir, "host", "datetime", "bytes")))
 
 
+def visitor_flow(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Where visits begin, which page follows which, and where visits end."""
+    return flow.page_moves(landed(spark, tables_dir, "host", "datetime", "req_url"), gap_minutes * 60)
+
+
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.late_arrival_report(landed_deliveries(spark, tables_dir))
 

@@ -139,6 +139,18 @@ SELECT CAST(session_start AS DATE) AS day, count(*) AS sessions, avg(requests) A
 FROM sessions GROUP BY ALL
 """
 
+VISITOR_FLOW = SESSIONIZE_CLIENTS[:SESSIONIZE_CLIENTS.index("SELECT host, min(datetime)")].replace(
+    "  FROM landed)", "  FROM landed WHERE host IS NOT NULL AND req_url IS NOT NULL)") + """
+, steps AS (
+  SELECT host, page, lag(page) OVER visit AS previous, lead(page) OVER visit AS following
+  FROM (SELECT host, session_no, datetime, regexp_extract(req_url, '^[^?#]*') AS page FROM numbered)
+  WINDOW visit AS (PARTITION BY host, session_no ORDER BY datetime, page))
+SELECT from_page, to_page, count(*) AS moves, count(DISTINCT host) AS hosts
+FROM (SELECT host, previous AS from_page, page AS to_page FROM steps
+      UNION ALL SELECT host, page, NULL FROM steps WHERE following IS NULL)
+GROUP BY ALL
+"""
+
 GEO_GRID_HEATMAP = LANDED + """
 SELECT CAST(floor(latitude) AS INTEGER) AS lat_cell, CAST(floor(longitude) AS INTEGER) AS lon_cell,
        count(*) AS requests, count(DISTINCT host) AS distinct_hosts

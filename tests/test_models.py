@@ -1,10 +1,13 @@
 import os
 import random
+from collections import Counter
+from datetime import datetime, timedelta, timezone
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from logtide.operators import clients, heavy, linkrank
+from logtide.operators import clients, forecast, heavy, linkrank
 from logtide.plans.common import landed
 
 
@@ -52,3 +55,22 @@ def test_client_classifier_held_out(spark, data_root):
     for cls in ("crawler", "scanner"):
         if support.get(cls, 0) >= 20:
             assert recall[cls] >= 0.65
+
+
+def test_forecast_errors_match_a_plain_count(spark):
+    start = datetime(2026, 3, 2, tzinfo=timezone.utc)
+    draw = random.Random(8)
+    rows = [(draw.choice(["A", "B", None]), start + timedelta(hours=h, minutes=draw.randrange(60)))
+            for h in range(24 * 6) for _ in range(10 + 8 * (h % 24 > 11))] + [("C", start)]
+    frame = spark.createDataFrame(rows, "countryCode string, datetime timestamp")
+    counts = Counter((c, int((t - start).total_seconds() // 3600)) for c, t in rows)
+    cut, got = 24 * 5, {r.countryCode: r for r in forecast.forecast_errors(frame).collect()}
+    made = {(r.countryCode, int((r.hour.astimezone(timezone.utc) - start).total_seconds() // 3600)): r.forecast_requests
+            for r in forecast.hourly_forecast(frame.where(F.col("datetime") < F.lit(start + timedelta(hours=cut)))).collect()}
+    assert got.keys() == {"A", "B", "C", None}
+    for c, r in got.items():
+        held_out = [(counts[c, h], counts[c, h - 24], made.get((c, h), 0)) for h in range(cut, cut + 24)]
+        assert (r.requests, r.repeat_error) == (sum(a for a, _, _ in held_out), sum(abs(a - b) for a, b, _ in held_out))
+        assert r.forecast_error == pytest.approx(sum(abs(a - f) for a, _, f in held_out))
+    assert sum(r.forecast_error for r in got.values()) < 0.9 * sum(r.repeat_error for r in got.values())
+    assert forecast.forecast_errors(frame.limit(0)).count() == 0
