@@ -63,7 +63,8 @@ def publish_sound_hours(records: DataFrame, index: geo.GeoIndex, out_dir: str, m
 
 
 def _replace_hours(rows: DataFrame, path: str) -> None:
-    (rows.repartition("hour", F.pmod(F.col("offset"), F.lit(8))).write.mode("overwrite")
+    """Writes ``rows`` over the hours that they hold. A busy hour is dealt to as many tasks as its size needs."""
+    (rows.hint("rebalance", "hour").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("hour").parquet(path))
 
 

@@ -1,5 +1,7 @@
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from logtide.plans import lines, quality_gate, streams
 
 
@@ -33,3 +35,16 @@ def test_publishing_stops_at_a_broken_hour_and_goes_on_from_there(spark, sf001,
     assert rest.keys() == every.keys() and all(r.passed for r in rest.values())
     assert values() == Counter(r.value for r in streams.enrich_topic_stream(spark, sf001).collect())
     assert spark.read.parquet(f"{out}/quarantine").count() == bad.total()
+
+
+def test_a_busy_hour_is_written_by_as_many_tasks_as_it_needs(spark, tmp_path):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    rows = spark.range(0, 40_000, 1, 20).select(
+        F.lit("2026-03-02 10:00:00").cast("timestamp").alias("hour"), F.col("id").alias("offset"), F.sha2(F.col("id").cast("string"), 256).alias("value"))
+    spark.conf.set(size, "100k")
+    try:
+        quality_gate._replace_hours(rows, str(tmp_path / "values"))
+    finally:
+        spark.conf.unset(size)
+    assert len(list((tmp_path / "values").glob("hour=*/*.parquet"))) > 8
+    assert spark.read.parquet(str(tmp_path / "values")).count() == 40_000
