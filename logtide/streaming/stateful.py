@@ -14,8 +14,10 @@ KEPT = "topic string, partition int, offset bigint, value string"
 SESSION_CHANGES = ("host string, session_start timestamp, session_end timestamp, requests bigint, "
                    "closed boolean, merged boolean")
 BUCKETS = 256
+PARTS = 8  # state entries of a bucket of clients
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _MINUTE = 60_000
+_SPAN = {"host": "object", "first": "int64", "last": "int64", "requests": "int64"}
 
 
 def _use_keyed_state(spark: SparkSession) -> None:
@@ -23,6 +25,11 @@ def _use_keyed_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
 
 
+def _next_minute(ms: int) -> int:
+    """The full minute at or after a time, so that entries of a bucket go together."""
+    return -(-ms // _MINUTE) * _MINUTE
+
+
 class _FirstCopies(StatefulProcessor):
     """Per hash bucket, one state entry for each value seen within the horizon.
 
@@ -80,60 +87,79 @@ def dedupe_redelivered(records: DataFrame, horizon: str = "1 hour", lag: str = "
 
 
 class _Sessions(StatefulProcessor):
-    """Per client, its open sessions: first and last request in microseconds, and their number."""
+    """Per hash bucket of clients, their open sessions: first and last request in microseconds, and their number.
+
+    A state entry holds the sessions of all clients with the same ``part``, so that a large batch is joined with them
+    as a whole, not client by client.
+    """
 
     def __init__(self, gap_us: int):
         self.gap_us = gap_us
 
     def init(self, handle) -> None:
         self.handle = handle
-        self.open = handle.getValueState("open", "sessions array<struct<first: bigint, last: bigint, requests: bigint>>")
+        self.open = handle.getMapState("open", "part int", "hosts array<string>, firsts array<bigint>, "
+                                                           "lasts array<bigint>, requests array<bigint>")
 
-    def _change(self, key, session, closed, merged):
-        first, last, requests = session
-        time = lambda us: pd.Timestamp(us, unit="us", tz="UTC")
-        return key[0], time(first), time(last), requests, closed, merged
+    def _load(self, part):
+        return self._frame(part, self.open.getValue((part,)) if self.open.containsKey((part,)) else ((), (), (), ()))
 
     @staticmethod
-    def _changes(rows):
-        names = ["host", "session_start", "session_end", "requests", "closed", "merged"]
-        return iter([pd.DataFrame(rows, columns=names)] if rows else [])
+    def _frame(part, columns):
+        spans = pd.DataFrame(dict(zip(_SPAN, map(list, columns)))).astype(_SPAN)
+        return spans.assign(part=part)
 
-    def _load(self):
-        return [tuple(s) for s in self.open.get()[0]] if self.open.exists() else []
+    def _store(self, part, spans):
+        self.open.updateValue((part,), tuple(spans[c].tolist() for c in _SPAN))
+
+    def _timer(self, last_us):
+        self.handle.registerTimer(_next_minute((int(last_us) + self.gap_us) // 1000 + 1))
+
+    def _joined(self, spans):
+        """Spans of the same client that are no further apart than the gap, as one."""
+        spans = spans.sort_values(["part", "host", "first"], ignore_index=True)
+        so_far = spans.groupby("host")["last"].cummax().shift()
+        opens = (spans["host"] != spans["host"].shift()) | (spans["first"] - so_far > self.gap_us)
+        return spans.groupby(opens.cumsum()).agg(
+            {"host": "first", "first": "min", "last": "max", "requests": "sum", "part": "first"})
+
+    @staticmethod
+    def _changes(spans, closed, merged):
+        time = lambda us: pd.to_datetime(us, unit="us", utc=True)
+        return pd.DataFrame({"host": spans["host"], "session_start": time(spans["first"]), "session_end": time(spans["last"]),
+                             "requests": spans["requests"], "closed": closed, "merged": merged})
 
     def handleInputRows(self, key, rows, timerValues):
-        before = self._load()
-        spans = list(before)
-        for frame in rows:
-            times = frame["at_us"].sort_values()
-            visit = (times.diff() > self.gap_us).cumsum()
-            spans += times.groupby(visit).agg(["min", "max", "size"]).itertuples(index=False, name=None)
-        now = []
-        for first, last, requests in sorted(spans):
-            if now and first - now[-1][1] <= self.gap_us:
-                now[-1] = (now[-1][0], max(now[-1][1], int(last)), now[-1][2] + int(requests))
-            else:
-                now.append((int(first), int(last), int(requests)))
-        self.open.update((now,))
-        for _, last, _ in now:
-            self.handle.registerTimer((last + self.gap_us) // 1000 + 1)
-        starts = {s[0] for s in now}
-        return self._changes([self._change(key, s, False, False) for s in now if s not in before]
-                             + [self._change(key, s, False, True) for s in before if s[0] not in starts])
+        new = pd.concat([self._joined(frame[["host", "part"]].assign(first=frame["at_us"], last=frame["at_us"], requests=1))
+                         for frame in rows])
+        before = pd.concat([self._load(int(part)) for part in new["part"].unique()])
+        now = self._joined(pd.concat([before, new]))
+        for part, spans in now.groupby("part"):
+            self._store(int(part), spans)
+        self._timer(now["last"].min())
+        index = lambda spans, *columns: pd.MultiIndex.from_frame(spans[["host", "first", *columns]])
+        yield self._changes(now[~index(now, "last", "requests").isin(index(before, "last", "requests"))], False, False)
+        yield self._changes(before[~index(before).isin(index(now))], False, True)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        now = self._load()
-        over = [s for s in now if (s[1] + self.gap_us) // 1000 < expiredTimerInfo.getExpiryTimeInMs()]
-        left = [s for s in now if s not in over]
-        self.open.update((left,)) if left else self.open.clear()
-        return self._changes([self._change(key, s, True, False) for s in over])
+        now, oldest = timerValues.getCurrentWatermarkInMs(), []
+        for (part,), columns in list(self.open.iterator()):
+            spans = self._frame(part, columns)
+            over = (spans["last"] + self.gap_us) // 1000 < now
+            left = spans[~over]
+            if len(left):
+                oldest.append(left["last"].min())
+            if over.any():
+                self._store(part, left) if len(left) else self.open.removeKey((part,))
+                yield self._changes(spans[over], True, False)
+        if oldest:
+            self._timer(min(oldest))
 
     def close(self) -> None:
         pass
 
 
-def session_changes(landed: DataFrame, gap_seconds: int = 1800, delay: str = "1 hour") -> DataFrame:
+def session_changes(landed: DataFrame, gap_seconds: int = 1800, delay: str = "1 hour", buckets: int = BUCKETS) -> DataFrame:
     """Changes to client sessions: a row whenever a session starts, grows, closes or is merged into an earlier one.
 
     A session is closed once the stream has reached ``gap_seconds`` after its last request, with ``delay``
@@ -143,6 +169,7 @@ def session_changes(landed: DataFrame, gap_seconds: int = 1800, delay: str = "1
     """
     _use_keyed_state(landed.sparkSession)
     staged = (landed.where(F.col("host").isNotNull()).withWatermark("datetime", delay)
-              .select("host", "datetime", F.unix_micros("datetime").alias("at_us")))
-    return staged.groupBy("host").transformWithStateInPandas(
+              .select(F.pmod(F.xxhash64("host"), F.lit(buckets)).alias("bucket"), F.pmod(F.crc32("host"), F.lit(PARTS)).cast("int").alias("part"),
+                      "host", "datetime", F.unix_micros("datetime").alias("at_us")))
+    return staged.groupBy("bucket").transformWithStateInPandas(
         _Sessions(gap_seconds * 1_000_000), SESSION_CHANGES, "Update", "eventTime")

@@ -150,6 +150,23 @@ def test_seen_values_are_forgotten_after_the_horizon(spark, tmp_path):
     assert left < entries / 3 and run(4, ("h3", 63), ("new", 64))[0] == [*kept, 400]
 
 
+def _state_entries(spark, tmp_path, operator, mode):
+    """State entries after 200 made-up clients with a value each."""
+    t = datetime(2026, 3, 2, 10)
+    path = _located_records(spark, [(0, i, t, f"h{i}", t, 200) for i in range(200)], str(tmp_path / "in"))
+    out = str(tmp_path / "out")
+    query = run_until_caught_up(operator(table_stream(spark, path)).writeStream.outputMode(mode).foreachBatch(
+        lambda df, i: write_idempotent(df, out, i)), str(tmp_path / "ck"))
+    assert read_appended(spark, out).count() == 200
+    return query.lastProgress["stateOperators"][0]["numRowsTotal"]
+
+
+def test_session_state_is_kept_for_many_clients_at_once(spark, tmp_path):
+    from logtide.operators.landed import parse_enriched_json
+    sessions_of = lambda records: stateful.session_changes(parse_enriched_json(records).where("landed"), buckets=1)
+    assert _state_entries(spark, tmp_path, sessions_of, "update") < 20
+
+
 def test_stream_sessions_and_windows_match_batch(spark, tmp_path):
     t = datetime(2026, 3, 2, 10)
     offsets = [0, 1, 29, 30, 61, 62, 200, 200, 230, 231]
