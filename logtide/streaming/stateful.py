@@ -31,9 +31,11 @@ def _next_minute(ms: int) -> int:
 
 
 class _FirstCopies(StatefulProcessor):
-    """Per hash bucket, one state entry for each value seen within the horizon.
+    """Per hash bucket, the values seen within the horizon.
 
-    ``due`` lists the values to forget by the minute their time is over.
+    A state entry holds all values whose digests start with the same five bits. A large batch so
+    takes a call to the state store for each such group, not for each value; a small one still touches
+    only the entries of its own values.
     """
 
     def __init__(self, horizon_ms: int):
@@ -41,27 +43,40 @@ class _FirstCopies(StatefulProcessor):
 
     def init(self, handle) -> None:
         self.handle = handle
-        self.seen = handle.getMapState("seen", "digest binary", "arrival_ms bigint")
-        self.due = handle.getMapState("due", "at_ms bigint", "digests array<binary>")
+        self.seen = handle.getMapState("seen", "part int", "digests array<binary>, arrivals_ms array<bigint>")
+
+    def _timer(self, arrival_ms):
+        self.handle.registerTimer(_next_minute(int(arrival_ms) + self.horizon_ms + 1))
 
     def handleInputRows(self, key, rows, timerValues):
         batch = pd.concat(list(rows), ignore_index=True)
         batch["digest"] = batch["digest"].map(bytes)
         batch = batch.sort_values(["arrival_ms", "partition", "offset"]).drop_duplicates("digest")
-        new = batch[[not self.seen.containsKey((digest,)) for digest in batch["digest"]]]
-        for digest, arrival in zip(new["digest"], new["arrival_ms"]):
-            self.seen.updateValue((digest,), (int(arrival),))
-        for at, digests in new.groupby(-(-(new["arrival_ms"] + self.horizon_ms + 1) // _MINUTE) * _MINUTE)["digest"]:
-            before = self.due.getValue((int(at),)) if self.due.containsKey((int(at),)) else ([],)
-            self.due.updateValue((int(at),), ([*before[0], *digests],))
-            self.handle.registerTimer(int(at))
-        yield new[["topic", "partition", "offset", "value"]].astype({"partition": "int32"})
+        new = []
+        for first, group in batch.groupby(batch["digest"].str[0] // 8):
+            at = (int(first),)
+            digests, arrivals = self.seen.getValue(at) if self.seen.containsKey(at) else ((), ())
+            group = group[~group["digest"].isin({bytes(d) for d in digests})]
+            if len(group):
+                self.seen.updateValue(at, ([*digests, *group["digest"]], [*arrivals, *group["arrival_ms"].tolist()]))
+                new.append(group)
+        if new:
+            new = pd.concat(new)
+            self._timer(new["arrival_ms"].min())
+            yield new[["topic", "partition", "offset", "value"]].astype({"partition": "int32"})
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        at = (expiredTimerInfo.getExpiryTimeInMs(),)
-        for digest in self.due.getValue(at)[0] if self.due.containsKey(at) else ():
-            self.seen.removeKey((bytes(digest),))
-        self.due.removeKey(at)
+        now, oldest = timerValues.getCurrentWatermarkInMs(), None
+        for at, (digests, arrivals) in list(self.seen.iterator()):
+            left = [(d, a) for d, a in zip(digests, arrivals) if _next_minute(a + self.horizon_ms + 1) > now]
+            if not left:
+                self.seen.removeKey(at)
+                continue
+            if len(left) < len(digests):
+                self.seen.updateValue(at, tuple(map(list, zip(*left))))
+            oldest = min(a for _, a in left) if oldest is None else min(oldest, *(a for _, a in left))
+        if oldest is not None:
+            self._timer(oldest)
         return iter(())
 
     def close(self) -> None:

@@ -167,6 +167,10 @@ def test_session_state_is_kept_for_many_clients_at_once(spark, tmp_path):
     assert _state_entries(spark, tmp_path, sessions_of, "update") < 20
 
 
+def test_seen_values_share_state_entries(spark, tmp_path):
+    assert _state_entries(spark, tmp_path, lambda records: stateful.dedupe_redelivered(records, buckets=1), "append") < 50
+
+
 def test_stream_sessions_and_windows_match_batch(spark, tmp_path):
     t = datetime(2026, 3, 2, 10)
     offsets = [0, 1, 29, 30, 61, 62, 200, 200, 230, 231]
