@@ -85,7 +85,9 @@ class TopicEnrichment:
         self.brokers, self.output_topic = brokers, output_topic
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        checked = parse.validate_records(batch, strict=self.strict).persist()
+        checked = parse.validate_records(batch, strict=self.strict)
+        # Only the quarantine needs the text of a line; for accepted ones it would take most of the kept batch.
+        checked = checked.withColumn("line", F.when(F.col("error").isNotNull(), F.col("line"))).persist()
         try:
             self._quarantine(checked, batch_id)
             located = geo.keep_located(enrich.enrich_parsed(

@@ -322,3 +322,20 @@ def test_location_index_is_kept_until_its_table_changes(spark, tmp_path):
     replace("C", "11.0.0.0/8")
     new = refreshing()
     assert new.ranges is not first.ranges and country(new, "10.1.1.1") is None and country(new, "11.1.1.1") == "C"
+
+
+def test_texts_of_accepted_lines_are_not_kept_in_memory(spark, sf001, tmp_path):
+    # Made-up lines with one long address: their texts differ, their fields hardly do.
+    line = '10.0.0.1 - u%d [02/Mar/2026:10:00:00 +0000] "GET /' + "a" * 5000 + ' HTTP/1.1" 200 5'
+    records = spark.createDataFrame([(bytearray((line % i).encode()), "access_raw", 0, i) for i in range(400)],
+                                    "value binary, topic string, partition int, offset bigint").coalesce(1)
+    index = stream_enrich.static_index(spark.read.parquet(f"{sf001}/geo_networks.parquet"))()
+    held = lambda: sum(r.memSize() + r.diskSize() for r in spark.sparkContext._jsc.sc().getRDDStorageInfo())
+    before, kept = held(), []
+
+    def source():
+        kept.append(held() - before)
+        return index
+
+    stream_enrich.TopicEnrichment(source, str(tmp_path / "bad"), values_path=str(tmp_path / "values"))(records, 0)
+    assert 0 < kept[0] < 400 * 5000 / 2
