@@ -33,6 +33,14 @@ def test_page_rank_matches_dense_solution(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
 
 
+def test_page_rank_over_several_tasks_keeps_links_in_place(spark):
+    edges = spark.createDataFrame([(f"/p{i}", f"/p{i * 7 % 20}", 1.0 + i % 3) for i in range(15)], "src string, dst string, w double")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    one, many = ({r.node: r.rank for r in linkrank.page_rank(edges, links_per_task=n).collect()} for n in (100, 5))
+    assert one.keys() == many.keys() and all(abs(one[v] - many[v]) < 1e-12 for v in one)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+
+
 def test_heavy_hitters_are_exact_and_complete(spark):
     rng = random.Random(9)
     values = ["hot"] * 3000 + ["warm"] * 40 + [f"rare{rng.randint(0, 10**6)}" for _ in range(20000)]
